@@ -22,6 +22,10 @@ from mercato.functions.money import (
 )
 from mercato.functions.text import null_if_token
 from mercato.operators.cleaning import QUALITY_FLAGS, add_quality_flags, reviews_canonical
+from mercato.plans.reference_sql import AMOUNT_CENTS as _AMOUNT
+from mercato.plans.reference_sql import NULL_TOKENS_SQL
+from mercato.plans.reference_sql import money as _sql_money
+from mercato.plans.reference_sql import ratio as _sql_ratio
 from mercato.plans.order_facts import (
     customer_states,
     delivery_facts,
@@ -299,3 +303,282 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
                  percent(late, timed).alias("late_pct"),
                  F.when(score_count > 0, F.sum("score_sum") / score_count)
                  .alias("avg_review_score")))
+
+
+# --- The same analyses stated in DuckDB SQL over the raw tables -------------------------
+
+# Canonical review versions: latest creation date, undated first, ties to the last row.
+CANONICAL_REVIEWS_SQL = f"""
+canonical AS (
+  SELECT review_id, order_id, review_score,
+         CASE WHEN review_comment_title IN ({NULL_TOKENS_SQL}) THEN NULL
+              ELSE review_comment_title END AS review_comment_title,
+         CASE WHEN review_comment_message IN ({NULL_TOKENS_SQL}) THEN NULL
+              ELSE review_comment_message END AS review_comment_message,
+         review_creation_date, review_answer_timestamp
+  FROM order_reviews
+  QUALIFY row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY (review_creation_date IS NULL) DESC, review_creation_date DESC, ingest_seq DESC) = 1
+)"""
+
+FLAGS_SQL = """
+flags AS (
+  SELECT coalesce(order_status = 'delivered' AND order_delivered_customer_date IS NULL, FALSE)
+           AS qc_missing_delivered_customer_date,
+         coalesce(order_status IN ('shipped', 'invoiced', 'delivered')
+                  AND order_delivered_carrier_date IS NULL, FALSE) AS qc_missing_carrier_date,
+         order_approved_at IS NULL AS qc_missing_approved_at,
+         coalesce(order_approved_at < order_purchase_timestamp, FALSE)
+           OR coalesce(order_delivered_carrier_date < order_purchase_timestamp, FALSE)
+           OR coalesce(order_delivered_customer_date < order_purchase_timestamp, FALSE)
+           OR coalesce(order_delivered_customer_date < order_delivered_carrier_date, FALSE)
+           OR coalesce(order_estimated_delivery_date < order_delivered_customer_date, FALSE)
+           AS qc_temporal_inconsistency
+  FROM market_orders
+)"""
+
+QUALITY_FLAG_SUMMARY_SQL = f"""
+WITH {FLAGS_SQL.strip()},
+totals AS (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE qc_missing_delivered_customer_date) AS a,
+         count(*) FILTER (WHERE qc_missing_carrier_date) AS b,
+         count(*) FILTER (WHERE qc_missing_approved_at) AS c,
+         count(*) FILTER (WHERE qc_temporal_inconsistency) AS d
+  FROM flags
+)
+SELECT 'qc_missing_delivered_customer_date' AS flag, a::BIGINT AS orders,
+       {_sql_ratio("100 * a", "total", 2, 5)} AS pct FROM totals
+UNION ALL
+SELECT 'qc_missing_carrier_date', b::BIGINT, {_sql_ratio("100 * b", "total", 2, 5)} FROM totals
+UNION ALL
+SELECT 'qc_missing_approved_at', c::BIGINT, {_sql_ratio("100 * c", "total", 2, 5)} FROM totals
+UNION ALL
+SELECT 'qc_temporal_inconsistency', d::BIGINT, {_sql_ratio("100 * d", "total", 2, 5)} FROM totals
+"""
+
+SALES_SEASONALITY_SQL = f"""
+WITH m AS (
+  SELECT year(o.order_purchase_timestamp)::BIGINT AS year,
+         month(o.order_purchase_timestamp)::BIGINT AS month,
+         sum({_AMOUNT}) AS cents
+  FROM order_items i JOIN market_orders o ON i.order_id = o.order_id
+  GROUP BY 1, 2
+),
+w AS (
+  SELECT *, sum(cents) OVER (PARTITION BY year) AS year_cents,
+         rank() OVER (PARTITION BY year ORDER BY cents DESC NULLS LAST) AS rnk
+  FROM m
+)
+SELECT year, month, {_sql_money("cents")} AS revenue,
+       {_sql_ratio("100 * cents", "year_cents", 2, 5)} AS year_share_pct,
+       rnk::BIGINT AS rank_in_year
+FROM w
+ORDER BY 1, 2
+"""
+
+_DELIVERED_WITH_ESTIMATE_SQL = """
+timed AS (
+  SELECT o.order_id, o.customer_id,
+         (o.order_delivered_customer_date::DATE - o.order_estimated_delivery_date::DATE)::BIGINT
+           AS late_days
+  FROM market_orders o
+  WHERE o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL
+    AND o.order_id IN (SELECT order_id FROM order_items)
+)"""
+
+LATE_RATE_BY_STATE_SQL = f"""
+WITH c AS (SELECT DISTINCT customer_id, customer_state FROM customers),
+{_DELIVERED_WITH_ESTIMATE_SQL.strip()}
+SELECT c.customer_state,
+       count(*)::BIGINT AS delivered_orders,
+       count(*) FILTER (WHERE late_days > 0)::BIGINT AS late_orders,
+       {_sql_ratio("100 * count(*) FILTER (WHERE late_days > 0)", "count(*)", 2, 5)} AS late_pct,
+       {_sql_ratio("sum(late_days) FILTER (WHERE late_days > 0)",
+                   "count(*) FILTER (WHERE late_days > 0)", 2, 10)} AS avg_late_days
+FROM timed JOIN c ON timed.customer_id = c.customer_id
+GROUP BY 1
+ORDER BY 1
+"""
+
+SELLER_RESPONSIVENESS_SQL = f"""
+WITH l AS (
+  SELECT i.seller_id, i.order_id, i.shipping_limit_date, o.order_approved_at,
+         o.order_delivered_carrier_date
+  FROM order_items i LEFT JOIN market_orders o ON i.order_id = o.order_id
+),
+so AS (
+  SELECT DISTINCT seller_id, order_id,
+         epoch(order_delivered_carrier_date) - epoch(order_approved_at) AS s
+  FROM l
+),
+a AS (
+  SELECT seller_id, count(*)::BIGINT AS orders,
+         (sum(s) / count(s) / 86400.0)::DOUBLE AS avg_approval_to_carrier_days
+  FROM so GROUP BY 1
+),
+h AS (
+  SELECT seller_id,
+         count(*) FILTER (WHERE order_delivered_carrier_date IS NOT NULL) AS handover,
+         count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date) AS late
+  FROM l GROUP BY 1
+)
+SELECT a.seller_id, a.orders, a.avg_approval_to_carrier_days,
+       h.handover::BIGINT AS handover_lines, h.late::BIGINT AS late_handover_lines,
+       {_sql_ratio("100 * h.late", "h.handover", 2, 5)} AS late_handover_pct
+FROM a JOIN h ON a.seller_id = h.seller_id
+"""
+
+FULFILMENT_STAGE_DURATIONS_SQL = """
+WITH s AS (
+  SELECT epoch(order_approved_at) - epoch(order_purchase_timestamp) AS a,
+         epoch(order_delivered_carrier_date) - epoch(order_approved_at) AS b,
+         epoch(order_delivered_customer_date) - epoch(order_delivered_carrier_date) AS c
+  FROM market_orders
+)
+SELECT 'purchase_to_approval' AS stage, count(a)::BIGINT AS orders,
+       (sum(a) / count(a) / 86400.0)::DOUBLE AS avg_days FROM s
+UNION ALL
+SELECT 'approval_to_carrier', count(b)::BIGINT, (sum(b) / count(b) / 86400.0)::DOUBLE FROM s
+UNION ALL
+SELECT 'carrier_to_customer', count(c)::BIGINT, (sum(c) / count(c) / 86400.0)::DOUBLE FROM s
+"""
+
+REVIEW_SCORE_DISTRIBUTION_SQL = f"""
+WITH {CANONICAL_REVIEWS_SQL.strip()},
+s AS (SELECT review_score, count(*) AS n FROM canonical
+      WHERE review_score IS NOT NULL GROUP BY 1),
+w AS (SELECT *, sum(n) OVER () AS total, sum(review_score * n) OVER () AS score_sum FROM s)
+SELECT review_score, n::BIGINT AS reviews,
+       {_sql_ratio("100 * n", "total", 2, 5)} AS pct,
+       {_sql_ratio("score_sum", "total", 2, 4)} AS mean_score
+FROM w
+ORDER BY 1
+"""
+
+REVIEW_SCORE_BY_LATENESS_SQL = f"""
+WITH {CANONICAL_REVIEWS_SQL.strip()},
+{_DELIVERED_WITH_ESTIMATE_SQL.strip()},
+os AS (SELECT order_id, sum(review_score) / count(review_score) AS score
+       FROM canonical WHERE review_score IS NOT NULL GROUP BY 1)
+SELECT timed.late_days > 0 AS is_late, count(*)::BIGINT AS orders, avg(os.score)::DOUBLE AS avg_score
+FROM timed JOIN os ON timed.order_id = os.order_id
+GROUP BY 1
+ORDER BY 1
+"""
+
+REVIEW_SCORE_BY_CATEGORY_SQL = f"""
+WITH {CANONICAL_REVIEWS_SQL.strip()},
+oc AS (SELECT DISTINCT i.order_id, p.product_category_name AS category
+       FROM order_items i JOIN products p ON i.product_id = p.product_id),
+pairs AS (SELECT DISTINCT c.review_id, oc.category, c.review_score
+          FROM canonical c JOIN oc ON c.order_id = oc.order_id)
+SELECT category, count(*)::BIGINT AS reviews, avg(review_score)::DOUBLE AS avg_score,
+       {_sql_ratio("100 * count(*) FILTER (WHERE review_score <= 2)", "count(*)", 2, 5)}
+         AS low_score_pct
+FROM pairs
+GROUP BY 1
+ORDER BY 1 NULLS LAST
+"""
+
+
+def _reason_sql(reason: str, words: tuple[str, ...]) -> str:
+    match = " OR ".join(f"contains(text, '{w}')" for w in words)
+    count = f"count(*) FILTER (WHERE {match})"
+    return (f"SELECT '{reason}' AS reason, {count}::BIGINT AS reviews, "
+            f"{_sql_ratio('100 * ' + count, 'count(*)', 2, 5)} AS pct FROM low")
+
+
+DISSATISFACTION_REASONS_SQL = f"""
+WITH {CANONICAL_REVIEWS_SQL.strip()},
+low AS (SELECT lower(concat_ws(' ', review_comment_title, review_comment_message)) AS text
+        FROM canonical WHERE review_score <= 2)
+""" + "\nUNION ALL\n".join(_reason_sql(r, w) for r, w in DISSATISFACTION_KEYWORDS.items())
+
+PAYMENT_MIX_SQL = f"""
+WITH p AS (
+  SELECT payment_type, count(*) AS n, count(DISTINCT order_id) AS o,
+         sum(round(payment_value * 100)::BIGINT) AS cents
+  FROM order_payments GROUP BY 1
+)
+SELECT payment_type, n::BIGINT AS payments, o::BIGINT AS orders, {_sql_money("cents")} AS value,
+       {_sql_ratio("100 * cents", "sum(cents) OVER ()", 2, 5)} AS value_pct
+FROM p
+ORDER BY 1 NULLS LAST
+"""
+
+PAYMENT_MIX_BY_STATE_SQL = f"""
+WITH c AS (SELECT DISTINCT customer_id, customer_state FROM customers),
+s AS (SELECT o.order_id, c.customer_state FROM market_orders o
+      JOIN c ON o.customer_id = c.customer_id),
+p AS (
+  SELECT s.customer_state, p.payment_type, count(*) AS n, count(DISTINCT p.order_id) AS o,
+         sum(round(p.payment_value * 100)::BIGINT) AS cents
+  FROM order_payments p JOIN s ON p.order_id = s.order_id
+  GROUP BY 1, 2
+)
+SELECT customer_state, payment_type, n::BIGINT AS payments, o::BIGINT AS orders,
+       {_sql_money("cents")} AS value,
+       {_sql_ratio("100 * cents", "sum(cents) OVER (PARTITION BY customer_state)", 2, 5)}
+         AS value_pct
+FROM p
+ORDER BY 1, 2
+"""
+
+BASKET_BY_INSTALLMENTS_SQL = f"""
+WITH b AS (SELECT order_id, sum({_AMOUNT}) AS basket FROM order_items GROUP BY 1),
+m AS (SELECT order_id, max(payment_installments) AS mi FROM order_payments GROUP BY 1)
+SELECT m.mi::BIGINT AS max_installments, count(*)::BIGINT AS orders,
+       {_sql_money(_sql_ratio("sum(b.basket)", "count(b.basket)", 0, 38))} AS avg_basket
+FROM b JOIN m ON b.order_id = m.order_id
+GROUP BY 1
+ORDER BY 1 NULLS LAST
+"""
+
+ORDER_LEVEL_SUMMARY_SQL = f"""
+WITH c AS (SELECT DISTINCT customer_id, customer_state FROM customers),
+b AS (SELECT order_id, count(*) AS lines, sum({_AMOUNT}) AS basket FROM order_items GROUP BY 1),
+p AS (SELECT order_id, sum(round(payment_value * 100)::BIGINT) AS paid
+      FROM order_payments GROUP BY 1),
+{CANONICAL_REVIEWS_SQL.strip()},
+rs AS (SELECT order_id, sum(review_score) AS ss, count(review_score) AS sc
+       FROM canonical WHERE review_score IS NOT NULL GROUP BY 1)
+SELECT o.order_id, o.order_status, c.customer_state,
+       coalesce(b.lines, 0)::BIGINT AS items,
+       {_sql_money("b.basket")} AS basket,
+       {_sql_money("p.paid")} AS paid,
+       (rs.ss / rs.sc)::DOUBLE AS review_score,
+       (o.order_delivered_customer_date::DATE - o.order_purchase_timestamp::DATE)::BIGINT
+         AS delivery_days,
+       o.order_delivered_customer_date::DATE > o.order_estimated_delivery_date::DATE AS is_late
+FROM market_orders o
+LEFT JOIN c ON o.customer_id = c.customer_id
+LEFT JOIN b ON o.order_id = b.order_id
+LEFT JOIN p ON o.order_id = p.order_id
+LEFT JOIN rs ON o.order_id = rs.order_id
+"""
+
+SELLER_SCORECARD_SQL = f"""
+WITH so AS (SELECT seller_id, order_id, count(*) AS lines, sum({_AMOUNT}) AS cents
+            FROM order_items GROUP BY 1, 2),
+ol AS (SELECT order_id,
+              CASE WHEN order_delivered_customer_date IS NOT NULL
+                    AND order_estimated_delivery_date IS NOT NULL
+                   THEN order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE
+              END AS is_late
+       FROM market_orders),
+{CANONICAL_REVIEWS_SQL.strip()},
+rs AS (SELECT order_id, sum(review_score) AS ss, count(review_score) AS sc
+       FROM canonical WHERE review_score IS NOT NULL GROUP BY 1)
+SELECT so.seller_id, sum(so.lines)::BIGINT AS items_sold, count(*)::BIGINT AS orders,
+       {_sql_money("sum(so.cents)")} AS revenue,
+       {_sql_ratio("100 * count(*) FILTER (WHERE ol.is_late)", "count(ol.is_late)", 2, 5)}
+         AS late_pct,
+       (CASE WHEN sum(rs.sc) > 0 THEN sum(rs.ss) / sum(rs.sc) END)::DOUBLE AS avg_review_score
+FROM so
+LEFT JOIN ol ON so.order_id = ol.order_id
+LEFT JOIN rs ON so.order_id = rs.order_id
+GROUP BY 1
+"""

@@ -98,3 +98,89 @@ def raw_profile(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "audit_foreign_keys": foreign_keys(raw),
         "audit_duplicate_rows": duplicate_rows(raw),
     }
+
+
+# --- Reference statements in DuckDB SQL over the raw tables ---------------------------
+
+_POSITIONED = (T.ORDERS, T.REVIEWS, T.GEOLOCATION)
+
+
+def _surplus_sql(table: str, keys: str) -> str:
+    return (f"(SELECT coalesce(sum(n - 1), 0)::BIGINT FROM "
+            f"(SELECT count(*) AS n FROM {table} GROUP BY {keys}))")
+
+
+AUDIT_KEY_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, "
+    f"{_surplus_sql(t, ', '.join(k))} AS duplicates"
+    for t, k in PRIMARY_KEYS.items())
+
+AUDIT_CRITICAL_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count FROM {t}"
+    for t, cols in CRITICAL_COLUMNS.items() for c in cols)
+
+
+def _duplicates_sql(table: str) -> str:
+    columns = "* EXCLUDE (ingest_seq)" if table in _POSITIONED else "*"
+    return (f"SELECT '{table}' AS table_name, coalesce(sum(n - 1), 0)::BIGINT AS duplicates "
+            f"FROM (SELECT {columns}, count(*) AS n FROM {table} GROUP BY ALL)")
+
+
+AUDIT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(_duplicates_sql(t) for t in T.RAW_TABLES)
+
+_SOURCE_RELATIONS = (
+    ("orders_customers", "market_orders", "customer_id", "customers", "customer_id"),
+    ("items_orders", "order_items", "order_id", "market_orders", "order_id"),
+    ("items_products", "order_items", "product_id", "products", "product_id"),
+)
+
+
+def _found_sql(name: str, child: str, child_key: str, parent: str, parent_key: str) -> str:
+    return (f"SELECT '{name}' AS relation, p.k IS NOT NULL AS found, count(*)::BIGINT AS rows "
+            f"FROM {child} c LEFT JOIN (SELECT DISTINCT {parent_key} AS k FROM {parent}) p "
+            f"ON c.{child_key} = p.k GROUP BY 2")
+
+
+AUDIT_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(_found_sql(*r) for r in _SOURCE_RELATIONS)
+
+_STAR_CHILDREN = """
+WITH line_orders AS (
+  SELECT i.order_id, o.customer_id,
+         (year(o.order_purchase_timestamp) * 10000 + month(o.order_purchase_timestamp) * 100
+          + day(o.order_purchase_timestamp))::BIGINT AS purchase_date_id
+  FROM order_items i LEFT JOIN market_orders o ON i.order_id = o.order_id
+),
+days AS (
+  SELECT order_purchase_timestamp::DATE AS d FROM market_orders
+  UNION SELECT shipping_limit_date::DATE FROM order_items
+),
+calendar AS (SELECT (year(d) * 10000 + month(d) * 100 + day(d))::BIGINT AS date_id
+             FROM days WHERE d IS NOT NULL),
+order_days AS (
+  SELECT (year(order_purchase_timestamp) * 10000 + month(order_purchase_timestamp) * 100
+          + day(order_purchase_timestamp))::BIGINT AS date_id FROM market_orders),
+shipping_days AS (
+  SELECT (year(shipping_limit_date) * 10000 + month(shipping_limit_date) * 100
+          + day(shipping_limit_date))::BIGINT AS date_id FROM order_items)
+"""
+
+_ALL_RELATIONS = _SOURCE_RELATIONS + (
+    ("items_sellers", "order_items", "seller_id", "sellers", "seller_id"),
+    ("reviews_orders", "order_reviews", "order_id", "market_orders", "order_id"),
+    ("items_customers", "line_orders", "customer_id", "customers", "customer_id"),
+    ("orders_dates", "order_days", "date_id", "calendar", "date_id"),
+    ("items_purchase_dates", "line_orders", "purchase_date_id", "calendar", "date_id"),
+    ("items_shipping_dates", "shipping_days", "date_id", "calendar", "date_id"),
+)
+
+
+def _orphans_sql(name: str, child: str, child_key: str, parent: str, parent_key: str) -> str:
+    return (f"SELECT '{name}' AS relation, count(*)::BIGINT AS child_rows, "
+            f"count(*) FILTER (WHERE p.k IS NULL)::BIGINT AS orphan_rows "
+            f"FROM {child} c LEFT JOIN (SELECT DISTINCT {parent_key} AS k FROM {parent}) p "
+            f"ON c.{child_key} = p.k")
+
+
+AUDIT_ALL_FOREIGN_KEYS_SQL = _STAR_CHILDREN + "\nUNION ALL\n".join(
+    _orphans_sql(*r) for r in _ALL_RELATIONS)

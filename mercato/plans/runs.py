@@ -23,6 +23,7 @@ from mercato.plans import audits as AU
 from mercato.plans import kpis as K
 from mercato.plans import layers as L
 from mercato.plans.contracts import PRODUCT_COUNTS
+from mercato.plans.reference_sql import NULL_TOKENS_SQL
 from mercato.session import new_run_dir
 from mercato.sources import csv as CSV
 from mercato.sources import tables as T
@@ -471,3 +472,180 @@ def sql_file_query(spark: SparkSession, folder: str, path: str | None = None) ->
     refresh_warehouse(spark, folder)
     return W.sql_file_query(spark, path or KPI_FILES["monthly_revenue"],
                             database=DEFAULT_DATABASE)
+
+
+# --- Reference statements in DuckDB SQL over the raw tables ---------------------------
+
+_ZIP_NUMBER = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') "
+               "THEN trim({c})::BIGINT END")
+
+GEOLOCATION_DEDUP_SQL = f"""
+WITH g AS (
+  SELECT {_ZIP_NUMBER.format(c="geolocation_zip_code_prefix")} AS zip, *
+  FROM geolocation
+)
+SELECT zip AS geolocation_zip_code_prefix, geolocation_lat, geolocation_lng,
+       geolocation_city, geolocation_state
+FROM g
+QUALIFY row_number() OVER (PARTITION BY zip, geolocation_city, geolocation_state
+                           ORDER BY ingest_seq) = 1
+"""
+
+GEOLOCATION_DEDUP_ROUNDED_SQL = f"""
+WITH g AS (
+  SELECT {_ZIP_NUMBER.format(c="geolocation_zip_code_prefix")} AS zip,
+         round(geolocation_lat, 3) AS lat_3, round(geolocation_lng, 3) AS lng_3, *
+  FROM geolocation
+)
+SELECT zip AS geolocation_zip_code_prefix, geolocation_city, lat_3, lng_3,
+       geolocation_state, geolocation_lat, geolocation_lng
+FROM g
+QUALIFY row_number() OVER (PARTITION BY zip, geolocation_city, lat_3, lng_3
+                           ORDER BY ingest_seq) = 1
+"""
+
+REVIEWS_CANONICAL_SQL = f"""
+WITH {A.CANONICAL_REVIEWS_SQL.strip()}
+SELECT * FROM canonical
+"""
+
+REVIEWS_KEEP_LAST_SQL = REVIEWS_CANONICAL_SQL.replace(
+    "ORDER BY (review_creation_date IS NULL) DESC, review_creation_date DESC, ingest_seq DESC",
+    "ORDER BY ingest_seq DESC")
+
+REVIEWS_MARK_CANONICAL_SQL = """
+SELECT ingest_seq, review_id,
+       row_number() OVER (
+         PARTITION BY review_id
+         ORDER BY (review_creation_date IS NULL) DESC, review_creation_date DESC,
+                  ingest_seq DESC) = 1 AS is_canonical
+FROM order_reviews
+"""
+
+ORDER_QUALITY_FLAGS_SQL = A.FLAGS_SQL.replace("flags AS (\n  SELECT ", "flags AS (\n  SELECT order_id, ")
+ORDER_QUALITY_FLAGS_SQL = f"WITH {ORDER_QUALITY_FLAGS_SQL.strip()}\nSELECT * FROM flags\n"
+
+PRODUCTS_TRANSLATED_SQL = """
+SELECT p.product_id, p.product_category_name, t.product_category_name_english
+FROM products p
+LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+"""
+
+IMPUTE_APPROVAL_SQL = """
+SELECT order_id, coalesce(order_approved_at, order_purchase_timestamp) AS order_approved_at,
+       order_approved_at IS NULL AS approved_at_missing,
+       CASE WHEN order_approved_at IS NULL THEN 'imputed_from_purchase' ELSE 'observed' END
+         AS approved_at_source
+FROM market_orders
+"""
+
+NULL_TOKEN_NORMALISE_SQL = f"""
+SELECT ingest_seq, review_id,
+       CASE WHEN review_comment_title IN ({NULL_TOKENS_SQL}) THEN NULL
+            ELSE review_comment_title END AS review_comment_title,
+       CASE WHEN review_comment_message IN ({NULL_TOKENS_SQL}) THEN NULL
+            ELSE review_comment_message END AS review_comment_message
+FROM order_reviews
+"""
+
+_LENIENT = ("CASE WHEN TRY_CAST(trim({c}) AS DECIMAL(38,10)) = "
+            "floor(TRY_CAST(trim({c}) AS DECIMAL(38,10))) "
+            "THEN TRY_CAST(trim({c}) AS DECIMAL(38,10))::BIGINT END AS {c}")
+
+LENIENT_INT_CAST_SQL = ("SELECT product_id, "
+                        + ", ".join(_LENIENT.format(c=c) for c in PRODUCT_COUNTS)
+                        + " FROM products")
+
+DIM_CUSTOMERS_SQL = """
+SELECT DISTINCT customer_id, customer_city, customer_state FROM customers
+"""
+
+DIM_PRODUCTS_SQL = f"SELECT DISTINCT * FROM ({PRODUCTS_TRANSLATED_SQL})"
+
+DIM_SELLERS_SQL = f"""
+SELECT DISTINCT seller_id, {_ZIP_NUMBER.format(c="seller_zip_code_prefix")}
+         AS seller_zip_code_prefix, seller_city, seller_state
+FROM sellers
+"""
+
+_DAYS_SQL = """
+WITH days AS (
+  SELECT order_purchase_timestamp::DATE AS d FROM market_orders
+  UNION
+  SELECT shipping_limit_date::DATE FROM order_items
+)"""
+
+_CALENDAR_COLUMNS = """(year(d) * 10000 + month(d) * 100 + day(d))::BIGINT AS date_id,
+       d::TIMESTAMP AS date, year(d)::BIGINT AS year, month(d)::BIGINT AS month,
+       day(d)::BIGINT AS day"""
+
+DIM_DATE_SQL = f"""{_DAYS_SQL}
+SELECT {_CALENDAR_COLUMNS}
+FROM days WHERE d IS NOT NULL
+"""
+
+DIM_DATE_EXTENDED_SQL = f"""{_DAYS_SQL}
+SELECT {_CALENDAR_COLUMNS},
+       quarter(d)::BIGINT AS quarter, week(d)::BIGINT AS iso_week, isoyear(d)::BIGINT AS iso_year
+FROM days WHERE d IS NOT NULL
+"""
+
+DIM_DATE_FROM_ORDERS_SQL = """
+WITH firsts AS (
+  SELECT order_purchase_timestamp::DATE AS d,
+         arg_min(order_purchase_timestamp, ingest_seq) AS first_ts
+  FROM market_orders WHERE order_purchase_timestamp IS NOT NULL
+  GROUP BY 1
+)
+SELECT (year(d) * 10000 + month(d) * 100 + day(d))::BIGINT AS date_id, first_ts AS date,
+       year(d)::BIGINT AS year, month(d)::BIGINT AS month, day(d)::BIGINT AS day
+FROM firsts
+"""
+
+_DATE_KEY = "(year({c}) * 10000 + month({c}) * 100 + day({c}))::BIGINT"
+
+FACT_ORDERS_SQL = f"""
+SELECT order_id, customer_id,
+       {_DATE_KEY.format(c="order_purchase_timestamp")} AS purchase_date_id,
+       order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+       order_delivered_customer_date, order_estimated_delivery_date
+FROM market_orders
+"""
+
+FACT_ORDER_ITEMS_SQL = f"""
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, o.customer_id,
+       i.shipping_limit_date, i.price, i.freight_value,
+       {_DATE_KEY.format(c="o.order_purchase_timestamp")} AS purchase_date_id,
+       {_DATE_KEY.format(c="i.shipping_limit_date")} AS shipping_limit_date_id
+FROM order_items i LEFT JOIN market_orders o ON i.order_id = o.order_id
+"""
+
+AUX_ORDER_PAYMENTS_SQL = """
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value
+FROM order_payments
+"""
+
+AUX_ORDER_REVIEWS_SQL = f"""
+WITH {A.CANONICAL_REVIEWS_SQL.strip()}
+SELECT review_id, order_id, review_score, review_creation_date, review_answer_timestamp,
+       review_comment_title, review_comment_message
+FROM canonical
+"""
+
+ORDERS_UPSERT_SQL = """
+WITH latest AS (
+  SELECT * FROM order_updates
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) = 1
+)
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date,
+       order_estimated_delivery_date
+FROM market_orders WHERE order_id NOT IN (SELECT order_id FROM latest)
+UNION ALL
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date,
+       order_estimated_delivery_date
+FROM latest
+"""
+
+ORDERS_CHANGE_STREAM_SQL = ORDERS_UPSERT_SQL
