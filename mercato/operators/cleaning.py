@@ -104,10 +104,14 @@ def reviews_keep_last(reviews: DataFrame, position: str = "ingest_seq") -> DataF
 
 
 def reviews_mark_canonical(reviews: DataFrame, created: str = "review_creation_date",
-                           position: str = "ingest_seq") -> DataFrame:
-    """Every review version, with ``is_canonical`` marking the canonical one per id."""
+                           position: str = "ingest_seq", row_id: str | None = None) -> DataFrame:
+    """Every review version, with ``is_canonical`` marking the canonical one per id.
+
+    ``row_id`` names a column unique per row; without it ``position`` must be unique.
+    Identical repeats of the canonical row are marked false.
+    """
     return mark_winner(reviews, ["review_id"], review_rank(created, position),
-                       row_id=position, flag="is_canonical")
+                       row_id=row_id or position, flag="is_canonical")
 
 
 def _before(a: str, b: str, columns: Sequence[str]) -> Column:

@@ -59,13 +59,15 @@ def mark_winner(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 row_id: str, flag: str, largest: bool = True) -> DataFrame:
     """Keep every row and add ``flag``: true for exactly one row per key.
 
-    The winner per key is chosen as in :func:`pick_per_key`; ``row_id`` must be
-    unique per row.  Winners are found by an aggregation and joined back on
+    The winner per key is chosen as in :func:`pick_per_key`, with ``row_id`` (unique
+    per row, e.g. a file position) as the last tie-break, so even identical repeated
+    rows get one winner.  Winners are found by an aggregation and joined back on
     ``row_id``, so a hot key never lands in one task.
     """
     chooser = F.max_by if largest else F.min_by
+    rank = _rank_key(list(order) + [F.col(row_id)])
     winners = (df.groupBy(*keys)
-               .agg(chooser(F.col(row_id), _rank_key(list(order))).alias("__winner"))
+               .agg(chooser(F.col(row_id), rank).alias("__winner"))
                .select(F.col("__winner")))
     joined = df.join(winners, df[row_id] == winners["__winner"], "left")
     return joined.withColumn(flag, F.col("__winner").isNotNull()).drop("__winner")

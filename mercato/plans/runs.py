@@ -189,7 +189,8 @@ def reviews_keep_last(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reviews_mark_canonical(spark: SparkSession, folder: str) -> DataFrame:
-    marked = C.reviews_mark_canonical(Marketplace(spark, folder).reviews)
+    reviews = T.with_row_identity(Marketplace(spark, folder).reviews)
+    marked = C.reviews_mark_canonical(reviews, row_id=T.ROW_IDENTITY)
     return marked.select("ingest_seq", "review_id", "is_canonical")
 
 

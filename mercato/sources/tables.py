@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ORDERS = "market_orders"
 CUSTOMERS = "customers"
@@ -43,6 +44,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+ROW_IDENTITY = "__row_identity"
+
+
+def with_row_identity(df: DataFrame) -> DataFrame:
+    """Add a unique, deterministic identity per row of a file scan.
+
+    The identity is the file and the row's index inside it, so identical repeated rows
+    stay distinguishable and a recomputed task yields the same identities.  Only valid
+    directly on a DataFrame read from Parquet files.
+    """
+    return df.withColumn(ROW_IDENTITY, F.struct(F.col("_metadata.file_path").alias("file"),
+                                                F.col("_metadata.row_index").alias("row")))
+
+
 def read_tables(spark: SparkSession, folder: str,
                 names: tuple[str, ...] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """Read several raw tables into a name -> DataFrame mapping."""
