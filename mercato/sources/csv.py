@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.text import NULL_TOKENS, clean_column_name, null_if_token
+from mercato.sources.files import list_children
 
 # Text written for zone-less timestamps in exports.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
@@ -28,6 +29,10 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # Records are split on LF only, so a CR/LF inside a quoted field is kept exactly
+    # (left to detect the separator, the parser rewrites it to LF).  The CR that a
+    # CR/LF record end leaves on the last field is removed after parsing.
+    "lineSep": "\n",
 }
 
 WRITE_OPTIONS = {
@@ -66,8 +71,10 @@ def read_csv_table(spark: SparkSession, path: str, multiline: bool = True) -> Da
     """
     options = dict(READ_OPTIONS)
     options["multiLine"] = "true" if multiline else "false"
-    raw = spark.read.options(**options).csv(path)
-    return normalise_tokens(clean_headers(raw))
+    raw = clean_headers(spark.read.options(**options).csv(path))
+    last = raw.columns[-1]
+    raw = raw.withColumn(last, F.regexp_replace(F.col(last), "\r\\z", ""))
+    return normalise_tokens(raw)
 
 
 def write_csv_table(df: DataFrame, path: str, drop: Sequence[str] = ()) -> None:
@@ -83,7 +90,9 @@ def write_csv_table(df: DataFrame, path: str, drop: Sequence[str] = ()) -> None:
 def read_csv_export(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read back a folder written by :func:`write_csv_table`."""
     options = dict(READ_OPTIONS)
-    options.update({"ignoreLeadingWhiteSpace": "false", "nullValue": "", "emptyValue": ""})
+    # Only an unquoted empty field is NULL; a quoted "" stays an empty string.
+    options.update({"ignoreLeadingWhiteSpace": "false", "nullValue": "\u0000",
+                    "emptyValue": ""})
     reader = spark.read.options(**options)
     if schema is not None:
         reader = reader.schema(schema).option("timestampNTZFormat", TIMESTAMP_TEXT)
@@ -110,7 +119,6 @@ def directory_ingest(spark: SparkSession, folder: str, prefix: str = "", suffix:
 
     Only file names are listed on the driver; each table is read by the executors.
     """
-    from mercato.sources.files import list_children
     tables = {}
     for name, is_dir in sorted(list_children(spark, folder)):
         table = None if is_dir else table_name_of(name, prefix, suffix, extension)

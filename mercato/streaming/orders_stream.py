@@ -76,15 +76,19 @@ def apply_change_feed(spark: SparkSession, feed_path: str, base: DataFrame, tabl
                       schema=None) -> DataFrame:
     """Run the change-feed stream over every file available now, then return the table.
 
-    ``feed_path`` is a folder (or file) of Parquet order versions; files added later
-    are picked up by the next run, which resumes from ``checkpoint_dir``.
+    ``feed_path`` is a folder of Parquet order versions (sub-folders included) or one
+    Parquet file; files added later are picked up by the next run, which resumes from
+    ``checkpoint_dir``.
     """
     initialise(spark, base, table_dir)
     schema = schema or spark.read.parquet(feed_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not is_directory(spark, feed_path):
+    if is_directory(spark, feed_path):
+        # Batches of the feed may arrive as folders written by Spark jobs.
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    else:
         # A file stream watches a folder; a single file is watched through its folder
         # with a name filter.
         feed_path, name = split_file_path(feed_path)
