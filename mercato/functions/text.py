@@ -15,8 +15,20 @@ NULL_TOKENS = (
 BYTE_ORDER_MARK = "﻿"
 
 
-def null_if_token(value: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """NULL when the text is exactly one of ``tokens``; otherwise unchanged."""
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def null_if_token(value: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """NULL when the text is exactly one of ``tokens``; otherwise unchanged.
+
+    Given a column name, the test is built as one SQL expression (the optimizer turns
+    the list into a hash-set lookup) instead of one literal per token.
+    """
+    if isinstance(value, str):
+        listed = ", ".join(_sql_literal(t) for t in tokens)
+        name = "`" + value.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
     return F.when(~value.isin(*tokens) | value.isNull(), value)
 
 

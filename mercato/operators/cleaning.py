@@ -64,7 +64,7 @@ def geolocation_dedup_rounded(geolocation: DataFrame, digits: int = 3,
 
 def normalise_review_text(reviews: DataFrame) -> DataFrame:
     """Turn null tokens in the two comment columns into NULL."""
-    return reviews.withColumns({c: null_if_token(F.col(c)) for c in REVIEW_TEXT
+    return reviews.withColumns({c: null_if_token(c) for c in REVIEW_TEXT
                                 if c in reviews.columns})
 
 

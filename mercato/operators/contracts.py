@@ -149,17 +149,23 @@ def drop_coerce_flags(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(COERCE_PREFIX)])
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _value_report(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame | None:
+    """All value rules of one table counted in a single aggregation, then turned into
+    one row per rule."""
     value_rules = [r for r in rules if not r.is_unique]
     if not value_rules:
         return None
     counts = [F.count_if(F.coalesce(r.violated(), F.lit(False))).alias(f"v{i}")
               for i, r in enumerate(value_rules)]
-    aggregated = df.agg(*counts)
-    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(r.column).alias("column_name"),
-                        F.lit(r.rule).alias("rule"), F.col(f"v{i}").cast("long").alias("violations"))
-               for i, r in enumerate(value_rules)]
-    return aggregated.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+    entries = ", ".join(f"{_sql_text(r.column)}, {_sql_text(r.rule)}, CAST(v{i} AS BIGINT)"
+                        for i, r in enumerate(value_rules))
+    rows = F.expr(f"stack({len(value_rules)}, {entries}) AS (column_name, rule, violations)")
+    return df.agg(*counts).select(rows).select(
+        F.lit(table).alias("table_name"), "column_name", "rule", "violations")
 
 
 def surplus_rows(df: DataFrame, keys: Sequence[str]) -> Column:

@@ -9,7 +9,9 @@ cuts the lineage between layers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -49,7 +51,7 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False),
 def normalise_null_tokens(df: DataFrame) -> DataFrame:
     """Null tokens become NULL in every text column."""
     text = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({c: null_if_token(F.col(c)) for c in text}) if text else df
+    return df.withColumns({c: null_if_token(c) for c in text}) if text else df
 
 
 def cast_product_counts(products: DataFrame) -> tuple[DataFrame, list[Rule]]:
@@ -163,28 +165,55 @@ def gold_report(gold: dict[str, DataFrame]) -> DataFrame:
 # --- Jobs that write ------------------------------------------------------------------
 
 
+LAYER_WRITERS = 8
+
+
+def _write_one(name: str, df: DataFrame, path: str) -> int:
+    """Write one table and return its row count, observed during the write itself."""
+    observation = Observation(f"rows_{name}")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observation.get["rows"])
+
+
+class Layer(dict):
+    """Written tables of one layer: name -> Parquet path, plus ``rows`` per name as
+    observed during the writes."""
+
+    def __init__(self, paths: dict[str, str], rows: dict[str, int]):
+        super().__init__(paths)
+        self.rows = rows
+
+
 def write_layer(frames: dict[str, DataFrame], folder: str,
-                drop: tuple[str, ...] = ()) -> dict[str, str]:
-    """Write each frame as Parquet under ``folder`` (replacing it); return the paths."""
-    paths = {}
-    for name, df in frames.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.drop(*[c for c in drop if c in df.columns]).write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+                drop: tuple[str, ...] = ()) -> Layer:
+    """Write each frame as Parquet under ``folder`` (replacing it).
+
+    The tables of a layer are independent, so their write jobs are submitted together
+    and share the cluster instead of running one after another.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in frames}
+    jobs = {name: df.drop(*[c for c in drop if c in df.columns]) for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=min(LAYER_WRITERS, max(1, len(jobs)))) as pool:
+        futures = {name: pool.submit(_write_one, name, df, paths[name])
+                   for name, df in jobs.items()}
+        rows = {name: future.result() for name, future in futures.items()}
+    return Layer(paths, rows)
 
 
 def read_layer(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-def layer_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(table_name, rows) of written tables; Parquet answers counts from its footers."""
-    rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+def layer_counts(spark: SparkSession, layer: dict[str, str]) -> DataFrame:
+    """(table_name, rows) of written tables: the counts observed while writing, or the
+    Parquet footers' counts for tables written elsewhere."""
+    observed = getattr(layer, "rows", {})
+    rows = [(name, observed[name] if name in observed else spark.read.parquet(path).count())
+            for name, path in layer.items()]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def run_bronze(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, str]:
+def run_bronze(spark: SparkSession, raw_dir: str, out_dir: str) -> Layer:
     """Read, type and validate the nine raw tables, then write Bronze."""
     raw = T.read_tables(spark, raw_dir)
     frames, report = bronze_layer(raw)
@@ -192,14 +221,14 @@ def run_bronze(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, str
     return write_layer(frames, out_dir)
 
 
-def run_silver(spark: SparkSession, bronze_paths: dict[str, str], out_dir: str) -> dict[str, str]:
+def run_silver(spark: SparkSession, bronze_paths: dict[str, str], out_dir: str) -> Layer:
     """Validate Bronze against the Silver contracts, clean, then write Silver."""
     bronze = read_layer(spark, bronze_paths)
     enforce(silver_report(bronze))
     return write_layer(silver_layer(bronze), out_dir)
 
 
-def run_gold(spark: SparkSession, silver_paths: dict[str, str], out_dir: str) -> dict[str, str]:
+def run_gold(spark: SparkSession, silver_paths: dict[str, str], out_dir: str) -> Layer:
     """Build the star schema, validate all eight tables, then write them."""
     gold = gold_layer(read_layer(spark, silver_paths))
     enforce(gold_report(gold))

@@ -8,7 +8,9 @@ into a new sub-folder, and return their report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -370,12 +372,19 @@ EXPORT_SCHEMA = StructType([StructField("table_name", StringType(), False),
 
 def export_silver_csv(spark: SparkSession, silver_paths: dict[str, str],
                       out_dir: str) -> DataFrame:
-    """Write each Silver table as a CSV folder (no ``ingest_seq``); rows per table."""
-    rows = []
-    for name, path in silver_paths.items():
-        table = spark.read.parquet(path)
+    """Write each Silver table as a CSV folder (no ``ingest_seq``); rows per table.
+
+    The nine exports are independent and run as concurrent jobs; each one's row count
+    is observed during its write.
+    """
+    def export(name: str, path: str) -> tuple[str, int]:
+        observation = Observation(f"csv_rows_{name}")
+        table = spark.read.parquet(path).observe(observation, F.count(F.lit(1)).alias("rows"))
         CSV.write_csv_table(table, f"{out_dir}/{name}", drop=(T.ORDER_COLUMN,))
-        rows.append((name, table.count()))
+        return name, int(observation.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=L.LAYER_WRITERS) as pool:
+        rows = list(pool.map(lambda item: export(*item), silver_paths.items()))
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
 
 

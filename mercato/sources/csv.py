@@ -58,7 +58,7 @@ def clean_headers(df: DataFrame) -> DataFrame:
 def normalise_tokens(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Null tokens become NULL in every text column."""
     text = [n for n, kind in df.dtypes if kind == "string"]
-    return df.withColumns({c: null_if_token(F.col(c), tuple(tokens)) for c in text})
+    return df.withColumns({c: null_if_token(c, tuple(tokens)) for c in text})
 
 
 def read_csv_table(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

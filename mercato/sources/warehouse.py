@@ -8,12 +8,13 @@ is why the Gold job validates every table before anything is loaded.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.profiling import table_presence
-from mercato.operators.star import GOLD_TABLES
+from mercato.operators.star import AUXILIARIES, DIMENSIONS, FACTS, GOLD_TABLES
 from mercato.plans.contracts import gold_contracts
 from mercato.sources.tables import ORDER_COLUMN
 
@@ -47,35 +48,45 @@ def star_schema_create(spark: SparkSession, database: str | None = None) -> None
         spark.sql(statement)
 
 
+def _load_one(spark: SparkSession, name: str, df: DataFrame, mode: str,
+              database: str | None) -> None:
+    target = qualified(name, database).replace("`", "")
+    df = df.drop(ORDER_COLUMN) if ORDER_COLUMN in df.columns else df
+    exists = spark.catalog.tableExists(target)
+    if mode == "fail" and exists:
+        raise RuntimeError(f"table {target} already exists")
+    if exists:
+        columns = spark.table(target).columns
+        df.select(*columns).write.insertInto(target, overwrite=(mode == "replace"))
+    else:
+        df.write.mode(LOAD_MODES[mode]).format("parquet").saveAsTable(target)
+
+
 def gold_load(spark: SparkSession, tables: Mapping[str, DataFrame], mode: str = "replace",
               database: str | None = None) -> DataFrame:
     """Load Gold tables: dimensions, then facts, then auxiliaries.
 
     ``replace`` leaves exactly the new rows, ``append`` adds them and ``fail`` raises
-    if a table exists.  Unknown names are skipped.  Returns (table_name, rows) with
-    each catalog table's row count afterwards.
+    if a table exists.  Unknown names are skipped.  Tables of one group load as
+    concurrent jobs; a group starts only when the one before it is loaded.  Returns
+    (table_name, rows) with each catalog table's row count afterwards.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; use one of {sorted(LOAD_MODES)}")
     ensure_database(spark, database)
+    if mode == "fail":
+        for name in GOLD_TABLES:
+            target = qualified(name, database).replace("`", "")
+            if name in tables and spark.catalog.tableExists(target):
+                raise RuntimeError(f"table {target} already exists")
     loaded = []
-    for name in GOLD_TABLES:
-        if name not in tables:
-            continue
-        target = qualified(name, database)
-        df = tables[name]
-        df = df.drop(ORDER_COLUMN) if ORDER_COLUMN in df.columns else df
-        exists = spark.catalog.tableExists(target.replace("`", ""))
-        if mode == "fail" and exists:
-            raise RuntimeError(f"table {target} already exists")
-        if exists and mode in ("replace", "append"):
-            columns = spark.table(target).columns
-            df.select(*columns).write.insertInto(target.replace("`", ""),
-                                                 overwrite=(mode == "replace"))
-        else:
-            df.write.mode(LOAD_MODES[mode]).format("parquet").saveAsTable(
-                target.replace("`", ""))
-        loaded.append(name)
+    for group in (DIMENSIONS, FACTS, AUXILIARIES):
+        names = [n for n in group if n in tables]
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            for future in [pool.submit(_load_one, spark, n, tables[n], mode, database)
+                           for n in names]:
+                future.result()
+        loaded.extend(names)
     return table_presence(spark, loaded, database).select("table_name", "rows")
 
 
