@@ -305,6 +305,58 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
                  .alias("avg_review_score")))
 
 
+
+def repeat_customer_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per purchase month: orders, repeat orders and their share.
+
+    An order is a repeat order when the same person (``customer_unique_id``) placed an
+    earlier one (earlier purchase time, ties broken by order id).  Each person's first
+    order is found by an aggregation, so a very active person is combined per task.
+    Orders whose customer record is absent are left out.
+    """
+    people = customers.select("customer_id", "customer_unique_id").distinct()
+    ts = F.col("order_purchase_timestamp")
+    placed = orders.select("order_id", "customer_id", ts).join(people, "customer_id")
+    firsts = (placed.groupBy("customer_unique_id")
+              .agg(F.min_by("order_id", F.struct(ts, F.col("order_id"))).alias("first_order")))
+    marked = placed.join(firsts, "customer_unique_id").select(
+        F.year(ts).cast("long").alias("year"), F.month(ts).cast("long").alias("month"),
+        "order_id", (F.col("order_id") != F.col("first_order")).alias("repeat"))
+    repeat = F.count_distinct(F.when(F.col("repeat"), F.col("order_id")))
+    return (marked.groupBy("year", "month")
+            .agg(F.count_distinct("order_id").alias("orders"),
+                 repeat.alias("repeat_orders"),
+                 percent(repeat, F.count_distinct("order_id")).alias("repeat_pct"))
+            .orderBy("year", "month"))
+
+
+def shipping_lanes(items: DataFrame, sellers: DataFrame, orders: DataFrame,
+                   customers: DataFrame) -> DataFrame:
+    """Delivery performance per lane, from seller state to customer state.
+
+    An order counts once per lane it uses (the distinct seller states of its lines).
+    Per lane: orders, delivered orders (with lines, delivery and estimate), mean
+    delivery days and late share, late meaning a later calendar day than estimated.
+    """
+    seller_states = sellers.select("seller_id", "seller_state").distinct()
+    lanes = (items.select("order_id", "seller_id").distinct()
+             .join(seller_states, "seller_id")
+             .select("order_id", "seller_state").distinct())
+    delivered = delivery_facts(orders, items).where(F.col("has_estimate")).select(
+        "order_id", "delivery_days", "is_late")
+    routed = (lanes.join(orders.select("order_id", "customer_id"), "order_id")
+              .join(customer_states(customers), "customer_id")
+              .join(delivered, "order_id", "left"))
+    timed = F.count("is_late")
+    late = F.count_if(F.col("is_late"))
+    return (routed.groupBy("seller_state", "customer_state")
+            .agg(F.count_distinct("order_id").alias("orders"),
+                 timed.alias("delivered_orders"),
+                 ratio_decimal(F.sum("delivery_days"), F.count("delivery_days"), 2, 10)
+                 .alias("avg_delivery_days"),
+                 percent(late, timed).alias("late_pct"))
+            .orderBy("seller_state", "customer_state"))
+
 # --- The same analyses stated in DuckDB SQL over the raw tables -------------------------
 
 # Canonical review versions: latest creation date, undated first, ties to the last row.
@@ -582,3 +634,56 @@ LEFT JOIN ol ON so.order_id = ol.order_id
 LEFT JOIN rs ON so.order_id = rs.order_id
 GROUP BY 1
 """
+
+REPEAT_CUSTOMER_SHARE_SQL = f"""
+WITH people AS (SELECT DISTINCT customer_id, customer_unique_id FROM customers),
+placed AS (
+  SELECT o.order_id, o.order_purchase_timestamp AS ts, p.customer_unique_id
+  FROM market_orders o JOIN people p ON o.customer_id = p.customer_id
+),
+firsts AS (
+  SELECT customer_unique_id, arg_min(order_id, (ts, order_id)) AS first_order
+  FROM placed GROUP BY 1
+),
+marked AS (
+  SELECT year(ts)::BIGINT AS year, month(ts)::BIGINT AS month, order_id,
+         order_id <> first_order AS is_repeat
+  FROM placed JOIN firsts USING (customer_unique_id)
+)
+SELECT year, month, count(DISTINCT order_id)::BIGINT AS orders,
+       count(DISTINCT order_id) FILTER (WHERE is_repeat)::BIGINT AS repeat_orders,
+       {_sql_ratio("100 * count(DISTINCT order_id) FILTER (WHERE is_repeat)",
+                   "count(DISTINCT order_id)", 2, 5)} AS repeat_pct
+FROM marked
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+SHIPPING_LANES_SQL = f"""
+WITH lanes AS (
+  SELECT DISTINCT i.order_id, s.seller_state
+  FROM order_items i JOIN (SELECT DISTINCT seller_id, seller_state FROM sellers) s
+    ON i.seller_id = s.seller_id
+),
+c AS (SELECT DISTINCT customer_id, customer_state FROM customers),
+{_DELIVERED_WITH_ESTIMATE_SQL.strip()},
+d AS (
+  SELECT o.order_id,
+         (o.order_delivered_customer_date::DATE - o.order_purchase_timestamp::DATE)::BIGINT
+           AS delivery_days,
+         t.late_days > 0 AS is_late
+  FROM market_orders o JOIN timed t ON o.order_id = t.order_id
+)
+SELECT l.seller_state, c.customer_state,
+       count(DISTINCT l.order_id)::BIGINT AS orders,
+       count(d.is_late)::BIGINT AS delivered_orders,
+       {_sql_ratio("sum(d.delivery_days)", "count(d.delivery_days)", 2, 10)} AS avg_delivery_days,
+       {_sql_ratio("100 * count(*) FILTER (WHERE d.is_late)", "count(d.is_late)", 2, 5)}
+         AS late_pct
+FROM lanes l
+JOIN market_orders o ON l.order_id = o.order_id
+JOIN c ON o.customer_id = c.customer_id
+LEFT JOIN d ON l.order_id = d.order_id
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""

@@ -169,6 +169,16 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return A.seller_scorecard(m.items, m.orders, m.reviews)
 
 
+def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.repeat_customer_share(m.orders, m.customers)
+
+
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.shipping_lanes(m.items, m.sellers, m.orders, m.customers)
+
+
 # --- Cleaning operators on the raw tables ---------------------------------------------
 
 
