@@ -80,17 +80,22 @@ def review_rank(created: str = "review_creation_date", position: str = "ingest_s
 
 
 def reviews_canonical(reviews: DataFrame, created: str = "review_creation_date",
-                      position: str = "ingest_seq", undated_first: bool = True) -> DataFrame:
+                      position: str = "ingest_seq", undated_first: bool = True,
+                      columns: tuple[str, ...] = REVIEW_COLUMNS) -> DataFrame:
     """One version per review id: the latest creation date, ties to the last row read.
 
-    Without a creation-date column this falls back to :func:`reviews_keep_last`.
+    ``columns`` limits the output (``review_id`` is always kept); a report that needs
+    only scores then never carries the comment text through the shuffle.  Without a
+    creation-date column this falls back to :func:`reviews_keep_last`.
     """
     if created not in reviews.columns:
         return reviews_keep_last(reviews, position)
-    cleaned = normalise_review_text(reviews)
+    wanted = ["review_id"] + [c for c in columns if c != "review_id"]
+    cleaned = normalise_review_text(reviews.select(
+        *{c: None for c in wanted + [created, position] if c in reviews.columns}))
     kept = pick_per_key(cleaned, ["review_id"], review_rank(created, position, undated_first),
-                        [c for c in REVIEW_COLUMNS if c != "review_id"])
-    return kept.select(*REVIEW_COLUMNS)
+                        [c for c in wanted if c != "review_id"])
+    return kept.select(*wanted)
 
 
 def reviews_keep_last(reviews: DataFrame, position: str = "ingest_seq") -> DataFrame:

@@ -24,6 +24,11 @@ def _rank_key(order: Sequence[Column]) -> Column:
     return order[0] if len(order) == 1 else F.struct(*order)
 
 
+# Types whose aggregation buffers are fixed-width, so Spark can hash-aggregate them.
+_FIXED_WIDTH = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double",
+                "date", "timestamp", "timestamp_ntz")
+
+
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  columns: Sequence[str] | None = None, largest: bool = True) -> DataFrame:
     """One row per distinct ``keys``: the row whose ``order`` is largest (or smallest).
@@ -33,12 +38,20 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     as in ``GROUP BY``.  ``columns`` are the non-key columns to keep (default: all).
     The output has the key columns first, then ``columns``, each with its original
     type and the kept row's own values.
+
+    When the order is one column and every kept column is fixed-width, each column is
+    picked by its own ``max_by``/``min_by`` (consistent, as the order is unique), which
+    Spark runs as a hash aggregation; otherwise the kept values travel as one struct.
     """
     keys = list(keys)
     kept = [c for c in (columns if columns is not None else df.columns) if c not in keys]
+    chooser = F.max_by if largest else F.min_by
+    types = dict(df.dtypes)
+    if len(order) == 1 and all(types.get(c) in _FIXED_WIDTH for c in kept):
+        picked = df.groupBy(*keys).agg(*[chooser(F.col(c), order[0]).alias(c) for c in kept])
+        return picked.select(*keys, *kept)
     rank = _rank_key(list(order))
     value = F.struct(*[F.col(c) for c in kept])
-    chooser = F.max_by if largest else F.min_by
     picked = df.groupBy(*keys).agg(chooser(value, rank).alias(_PICK))
     return picked.select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in kept])
 

@@ -142,7 +142,8 @@ def fulfilment_stage_durations(orders: DataFrame) -> DataFrame:
 
 def review_score_distribution(reviews: DataFrame) -> DataFrame:
     """Canonical reviews per score, their share, and the overall mean score."""
-    scored = reviews_canonical(reviews).where(F.col("review_score").isNotNull())
+    scored = reviews_canonical(reviews, columns=("review_score",)).where(
+        F.col("review_score").isNotNull())
     per_score = scored.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"))
     everything = Window.partitionBy()
     total = F.sum("reviews").over(everything)
@@ -173,7 +174,7 @@ def review_score_by_category(items: DataFrame, products: DataFrame,
     categories = products.select("product_id", F.col("product_category_name").alias("category"))
     order_categories = (items.select("order_id", "product_id").join(categories, "product_id")
                         .select("order_id", "category").distinct())
-    canonical = reviews_canonical(reviews).select("review_id", "order_id", "review_score")
+    canonical = reviews_canonical(reviews, columns=("order_id", "review_score"))
     pairs = (canonical.join(order_categories, "order_id")
              .select("review_id", "category", "review_score").distinct())
     low = F.count_if(F.col("review_score") <= LOW_SCORE)
@@ -188,7 +189,9 @@ def dissatisfaction_reasons(reviews: DataFrame,
                             keywords: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Low-score canonical reviews per complaint reason found in their comments."""
     keywords = keywords or DISSATISFACTION_KEYWORDS
-    low = reviews_canonical(reviews).where(F.col("review_score") <= LOW_SCORE)
+    low = reviews_canonical(reviews, columns=("review_score", "review_comment_title",
+                                              "review_comment_message")).where(
+        F.col("review_score") <= LOW_SCORE)
     text = F.lower(F.concat_ws(" ", null_if_token(F.col("review_comment_title")),
                                null_if_token(F.col("review_comment_message"))))
     texts = low.select(text.alias("text"))

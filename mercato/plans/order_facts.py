@@ -70,7 +70,7 @@ def delivery_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_review_scores(reviews: DataFrame) -> DataFrame:
     """Per order: sum and count of the scores of its canonical reviews."""
-    canonical = reviews_canonical(reviews)
+    canonical = reviews_canonical(reviews, columns=("order_id", "review_score"))
     return (canonical.where(F.col("review_score").isNotNull())
             .groupBy("order_id")
             .agg(F.sum("review_score").alias("score_sum"),
