@@ -149,7 +149,8 @@ def drop_coerce_flags(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(COERCE_PREFIX)])
 
 
-def _sql_text(text: str) -> str:
+def sql_text(text: str) -> str:
+    """A SQL string literal of ``text``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -161,7 +162,7 @@ def _value_report(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame
         return None
     counts = [F.count_if(F.coalesce(r.violated(), F.lit(False))).alias(f"v{i}")
               for i, r in enumerate(value_rules)]
-    entries = ", ".join(f"{_sql_text(r.column)}, {_sql_text(r.rule)}, CAST(v{i} AS BIGINT)"
+    entries = ", ".join(f"{sql_text(r.column)}, {sql_text(r.rule)}, CAST(v{i} AS BIGINT)"
                         for i, r in enumerate(value_rules))
     rows = F.expr(f"stack({len(value_rules)}, {entries}) AS (column_name, rule, violations)")
     return df.agg(*counts).select(rows).select(

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from mercato.operators.contracts import surplus_rows
+from mercato.operators.contracts import sql_text, surplus_rows
 
 TOP_COLUMNS = 10
 
@@ -242,6 +242,62 @@ def foreign_key_orphans(relations: Sequence[Relation]) -> DataFrame:
     return _union(parts)
 
 
+def column_stats(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
+    """Per column of every table, from one aggregation per table: position, type,
+    rows, null_count, non_null and (exact) distinct_count.
+
+    The reports below derive from this frame, so a profile of many columns scans each
+    table once.  ``distinct=False`` skips the exact distinct counts, the costly part.
+    """
+    parts = []
+    for name, df in tables.items():
+        kinds = dict(df.dtypes)
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, c in enumerate(df.columns):
+            aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
+            if distinct:
+                aggs.append(F.count_distinct(_normalised_value(df, c)).alias(f"d{i}"))
+        entries = ", ".join(
+            f"{sql_text(c)}, {i + 1}L, {sql_text(type_name(kinds[c]))}, "
+            f"n{i}, {f'd{i}' if distinct else 'CAST(NULL AS BIGINT)'}"
+            for i, c in enumerate(df.columns))
+        rows = F.expr(f"stack({len(df.columns)}, {entries}) AS "
+                      "(column_name, position, data_type, null_count, distinct_count)")
+        parts.append(df.agg(*aggs).select(F.lit(name).alias("table_name"), "rows", rows)
+                     .withColumn("non_null", F.col("rows") - F.col("null_count")))
+    return _union(parts)
+
+
+def null_counts_from(stats: DataFrame, k: int = TOP_COLUMNS) -> DataFrame:
+    return _top_per_table(stats, "null_count", k).select("table_name", "column_name",
+                                                         "null_count")
+
+
+def cardinality_from(stats: DataFrame, k: int = TOP_COLUMNS) -> DataFrame:
+    return _top_per_table(stats, "distinct_count", k).select("table_name", "column_name",
+                                                             "distinct_count")
+
+
+def columns_from(stats: DataFrame) -> DataFrame:
+    lowered = F.lower(F.col("column_name"))
+    return stats.select("table_name", "column_name", "position", "data_type", "non_null",
+                        (lowered.contains("date") | lowered.contains("timestamp"))
+                        .alias("date_candidate"))
+
+
+def tables_from(stats: DataFrame) -> DataFrame:
+    """Rows, columns, NULL cells and type histogram per table, from column stats."""
+    per_type = stats.groupBy("table_name", "data_type").agg(F.count(F.lit(1)).alias("n"))
+    histogram = per_type.groupBy("table_name").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("data_type", "n"))))
+        .alias("type_counts"))
+    shape = stats.groupBy("table_name").agg(
+        F.first("rows").alias("rows"), F.count(F.lit(1)).alias("columns"),
+        F.sum("null_count").cast("long").alias("null_cells"))
+    return shape.join(histogram, "table_name").select(
+        "table_name", "rows", "columns", "null_cells", "type_counts")
+
+
 SANITY_SCHEMA = StructType([StructField("table_name", StringType(), False),
                             StructField("present", BooleanType(), False),
                             StructField("rows", LongType(), True)])

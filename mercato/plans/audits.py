@@ -87,12 +87,17 @@ def all_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def raw_profile(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every raw-data profile and audit, by report name (lazy DataFrames)."""
+    """Every raw-data profile and audit, by report name (lazy DataFrames).
+
+    The four column profiles share one statistics pass per table; its result (one row
+    per column) is cached, so each table is scanned once for all four.
+    """
+    stats = P.column_stats(raw).cache()
     return {
-        "profile_tables": P.profile_tables(raw),
-        "profile_columns": P.profile_columns(raw),
-        "profile_null_counts": P.profile_null_counts(raw),
-        "profile_cardinality": P.profile_cardinality(raw),
+        "profile_tables": P.tables_from(stats),
+        "profile_columns": P.columns_from(stats),
+        "profile_null_counts": P.null_counts_from(stats),
+        "profile_cardinality": P.cardinality_from(stats),
         "audit_key_duplicates": key_duplicates(raw),
         "audit_critical_nulls": critical_nulls(raw),
         "audit_foreign_keys": foreign_keys(raw),

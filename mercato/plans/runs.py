@@ -19,6 +19,7 @@ from mercato.functions.text import null_if_token
 from mercato.operators import cleaning as C
 from mercato.operators import profiling as P
 from mercato.operators import star as S
+from mercato.operators.contracts import enforce
 from mercato.operators.upsert import keyed_upsert
 from mercato.plans import analytics as A
 from mercato.plans import audits as AU
@@ -408,15 +409,22 @@ def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE,
                       work_dir: str | None = None) -> DataFrame:
     """Full refresh: Bronze, Silver with CSV export, Gold, recreate and load the star
-    schema.  Contracts are all checked before the catalog is touched, so a violation
-    leaves the previous run's tables as they were; a rerun replaces every table."""
+    schema, then report the eight catalog tables.
+
+    Every Gold contract is checked before the catalog is touched, so a violation leaves
+    the previous run's tables as they were; a rerun replaces every table.  The CSV
+    export and the Gold load only read Silver, so they run side by side.
+    """
     work = work_dir or new_run_dir(spark, "refresh")
     bronze = L.run_bronze(spark, folder, f"{work}/bronze")
     silver = L.run_silver(spark, bronze, f"{work}/silver")
-    export_silver_csv(spark, silver, f"{work}/silver_csv")
-    gold = L.run_gold(spark, silver, f"{work}/gold")
-    W.star_schema_create(spark, database)
-    W.gold_load(spark, L.read_layer(spark, gold), "replace", database)
+    gold = L.gold_layer(L.read_layer(spark, silver))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        export = pool.submit(export_silver_csv, spark, silver, f"{work}/silver_csv")
+        enforce(L.gold_report(gold))
+        W.star_schema_create(spark, database)
+        W.gold_load(spark, gold, "replace", database)
+        export.result()
     return W.load_sanity_report(spark, database)
 
 
