@@ -360,6 +360,64 @@ def shipping_lanes(items: DataFrame, sellers: DataFrame, orders: DataFrame,
                  percent(late, timed).alias("late_pct"))
             .orderBy("seller_state", "customer_state"))
 
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per score of the canonical reviews: reviews, answered reviews and the mean days
+    from creation to answer (fractional, unrounded)."""
+    canonical = reviews_canonical(reviews, columns=("review_score", "review_creation_date",
+                                                    "review_answer_timestamp"))
+    seconds = seconds_between(F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    return (canonical.withColumn("s", seconds)
+            .groupBy("review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count("s").alias("answered"),
+                 seconds_to_days(F.sum("s") / F.count("s")).alias("avg_response_days"))
+            .orderBy(F.col("review_score").asc_nulls_last()))
+
+
+def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per untranslated category: lines, revenue, freight and freight's share of revenue.
+
+    Freight counts only on lines with a price, as in the line amount; lines of unknown
+    products drop out and a NULL category is a group.
+    """
+    categories = products.select("product_id", F.col("product_category_name").alias("category"))
+    lines = with_amount(items).withColumn(
+        "freight_cents", F.when(F.col("price").isNotNull(),
+                                F.coalesce(cents(F.col("freight_value")), F.lit(0).cast("long"))))
+    grouped = (lines.join(categories, "product_id")
+               .groupBy("category")
+               .agg(F.count(F.lit(1)).alias("lines"),
+                    F.sum("amount_cents").alias("amount"), F.sum("freight_cents").alias("freight")))
+    return (grouped.select("category", "lines",
+                           cents_to_money(F.col("amount")).alias("revenue"),
+                           cents_to_money(F.col("freight")).alias("freight"),
+                           percent(F.col("freight"), F.col("amount")).alias("freight_share_pct"))
+            .orderBy(F.col("category").asc_nulls_last()))
+
+
+def category_monthly_trend(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per untranslated category and purchase month, with the change against the
+    category's previous calendar month (NULL when that month had no line)."""
+    ts = F.col("order_purchase_timestamp")
+    categories = products.select("product_id", F.col("product_category_name").alias("category"))
+    months = orders.select("order_id", F.year(ts).cast("long").alias("year"),
+                           F.month(ts).cast("long").alias("month"))
+    per_month = (with_amount(items).select("order_id", "product_id", "amount_cents")
+                 .join(categories, "product_id").join(months, "order_id")
+                 .groupBy("category", "year", "month")
+                 .agg(F.sum("amount_cents").alias("cents")))
+    index = F.col("year") * 12 + F.col("month")
+    ordered = Window.partitionBy("category").orderBy("year", "month")
+    previous = F.when(F.lag(index).over(ordered) == index - 1, F.lag("cents").over(ordered))
+    with_previous = per_month.withColumn("previous", previous)
+    return (with_previous.select(
+                "category", "year", "month",
+                cents_to_money(F.col("cents")).alias("revenue"),
+                cents_to_money(F.col("previous")).alias("previous_revenue"),
+                ratio_decimal((F.col("cents") - F.col("previous")) * F.lit(100),
+                              F.col("previous"), 2, 12).alias("change_pct"))
+            .orderBy(F.col("category").asc_nulls_last(), "year", "month"))
+
 # --- The same analyses stated in DuckDB SQL over the raw tables -------------------------
 
 # Canonical review versions: latest creation date, undated first, ties to the last row.
@@ -690,3 +748,55 @@ LEFT JOIN d ON l.order_id = d.order_id
 GROUP BY 1, 2
 ORDER BY 1, 2
 """
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH {CANONICAL_REVIEWS_SQL.strip()},
+t AS (SELECT review_score,
+             epoch(review_answer_timestamp) - epoch(review_creation_date) AS s
+      FROM canonical)
+SELECT review_score, count(*)::BIGINT AS reviews, count(s)::BIGINT AS answered,
+       (sum(s) / count(s) / 86400.0)::DOUBLE AS avg_response_days
+FROM t
+GROUP BY 1
+ORDER BY 1 NULLS LAST
+"""
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
+WITH l AS (
+  SELECT p.product_category_name AS category, {_AMOUNT} AS amount,
+         CASE WHEN i.price IS NOT NULL
+              THEN coalesce(round(i.freight_value * 100)::BIGINT, 0) END AS freight
+  FROM order_items i JOIN products p ON i.product_id = p.product_id
+)
+SELECT category, count(*)::BIGINT AS lines, {_sql_money("sum(amount)")} AS revenue,
+       {_sql_money("sum(freight)")} AS freight,
+       {_sql_ratio("100 * sum(freight)", "sum(amount)", 2, 5)} AS freight_share_pct
+FROM l
+GROUP BY 1
+ORDER BY 1 NULLS LAST
+"""
+
+CATEGORY_MONTHLY_TREND_SQL = f"""
+WITH m AS (
+  SELECT p.product_category_name AS category,
+         year(o.order_purchase_timestamp)::BIGINT AS year,
+         month(o.order_purchase_timestamp)::BIGINT AS month,
+         sum({_AMOUNT}) AS cents
+  FROM order_items i
+  JOIN products p ON i.product_id = p.product_id
+  JOIN market_orders o ON i.order_id = o.order_id
+  GROUP BY 1, 2, 3
+),
+w AS (
+  SELECT *,
+         CASE WHEN lag(year * 12 + month) OVER (PARTITION BY category ORDER BY year, month)
+                   = year * 12 + month - 1
+              THEN lag(cents) OVER (PARTITION BY category ORDER BY year, month) END AS previous
+  FROM m
+)
+SELECT category, year, month, {_sql_money("cents")} AS revenue,
+       {_sql_money("previous")} AS previous_revenue,
+       {_sql_ratio("(cents - previous) * 100", "previous", 2, 12)} AS change_pct
+FROM w
+ORDER BY 1 NULLS LAST, 2, 3
+"""

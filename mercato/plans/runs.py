@@ -180,6 +180,20 @@ def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
     return A.shipping_lanes(m.items, m.sellers, m.orders, m.customers)
 
 
+def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    return A.review_response_time(Marketplace(spark, folder).reviews)
+
+
+def freight_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.freight_share_by_category(m.items, m.products)
+
+
+def category_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.category_monthly_trend(m.items, m.orders, m.products)
+
+
 # --- Cleaning operators on the raw tables ---------------------------------------------
 
 
