@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mercato.operators.profiling import table_presence
 from mercato.operators.star import AUXILIARIES, DIMENSIONS, FACTS, GOLD_TABLES
 from mercato.plans.contracts import gold_contracts
+from mercato.session import new_run_dir
 from mercato.sources.tables import ORDER_COLUMN
 
 LOAD_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -30,36 +31,53 @@ def ensure_database(spark: SparkSession, database: str | None) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def star_schema_ddl(database: str | None = None) -> list[str]:
-    """``CREATE TABLE`` statements of the eight Gold tables, from their contracts."""
+def _column_list(name: str) -> str:
+    contract = gold_contracts()[name]
+    return ", ".join(f"`{c}` {t.upper()}" for c, t in contract.columns.items())
+
+
+def star_schema_ddl(database: str | None = None, location_root: str | None = None) -> list[str]:
+    """``CREATE TABLE`` statements of the eight Gold tables, from their contracts.
+
+    With ``location_root`` each table is created at ``<location_root>/<table>``.
+    """
     statements = []
-    for name, contract in gold_contracts().items():
-        columns = ", ".join(f"`{c}` {t.upper()}" for c, t in contract.columns.items())
-        statements.append(f"CREATE TABLE {qualified(name, database)} ({columns}) USING parquet")
+    for name in gold_contracts():
+        location = f" LOCATION '{location_root.rstrip('/')}/{name}'" if location_root else ""
+        statements.append(f"CREATE TABLE {qualified(name, database)} ({_column_list(name)}) "
+                          f"USING parquet{location}")
     return statements
 
 
-def star_schema_create(spark: SparkSession, database: str | None = None) -> None:
-    """Drop and recreate the eight Gold tables, empty."""
+def _fresh_location(spark: SparkSession, database: str | None) -> str:
+    return new_run_dir(spark, f"warehouse-{database or 'default'}")
+
+
+def star_schema_create(spark: SparkSession, database: str | None = None,
+                       location_root: str | None = None) -> None:
+    """Drop and recreate the eight Gold tables, empty.
+
+    The tables are created at a new location under the session's shared folder (or
+    ``location_root``), so files left by an earlier session never block the create and
+    an earlier table's files are never reused.
+    """
     ensure_database(spark, database)
+    root = location_root or _fresh_location(spark, database)
     for name in GOLD_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
-    for statement in star_schema_ddl(database):
+    for statement in star_schema_ddl(database, root):
         spark.sql(statement)
 
 
 def _load_one(spark: SparkSession, name: str, df: DataFrame, mode: str,
-              database: str | None) -> None:
-    target = qualified(name, database).replace("`", "")
+              database: str | None, root: str) -> None:
+    target = qualified(name, database)
     df = df.drop(ORDER_COLUMN) if ORDER_COLUMN in df.columns else df
-    exists = spark.catalog.tableExists(target)
-    if mode == "fail" and exists:
-        raise RuntimeError(f"table {target} already exists")
-    if exists:
-        columns = spark.table(target).columns
-        df.select(*columns).write.insertInto(target, overwrite=(mode == "replace"))
-    else:
-        df.write.mode(LOAD_MODES[mode]).format("parquet").saveAsTable(target)
+    if not spark.catalog.tableExists(target.replace("`", "")):
+        spark.sql(f"CREATE TABLE {target} ({_column_list(name)}) USING parquet "
+                  f"LOCATION '{root.rstrip('/')}/{name}'")
+    columns = spark.table(target).columns
+    df.select(*columns).write.insertInto(target.replace("`", ""), overwrite=(mode == "replace"))
 
 
 def gold_load(spark: SparkSession, tables: Mapping[str, DataFrame], mode: str = "replace",
@@ -80,10 +98,11 @@ def gold_load(spark: SparkSession, tables: Mapping[str, DataFrame], mode: str =
             if name in tables and spark.catalog.tableExists(target):
                 raise RuntimeError(f"table {target} already exists")
     loaded = []
+    root = _fresh_location(spark, database)
     for group in (DIMENSIONS, FACTS, AUXILIARIES):
         names = [n for n in group if n in tables]
         with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-            for future in [pool.submit(_load_one, spark, n, tables[n], mode, database)
+            for future in [pool.submit(_load_one, spark, n, tables[n], mode, database, root)
                            for n in names]:
                 future.result()
         loaded.extend(names)
