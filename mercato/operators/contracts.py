@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -228,3 +228,27 @@ def enforce(report: DataFrame) -> list[tuple]:
         listed = "; ".join(f"{t}.{c} {rule}: {n}" for t, c, rule, n in failures)
         raise ContractViolation(f"contract violations: {listed}", failures)
     return rows
+
+
+def observe_rules(df: DataFrame, table: str, rules: Sequence[Rule]
+                  ) -> tuple[DataFrame, Observation, list[Rule]]:
+    """Attach the value rules to ``df`` as observed metrics.
+
+    The counts are gathered while ``df`` is written (one pass instead of a separate
+    validation scan), together with the row count ``rows``.  Uniqueness rules need a
+    grouping and are not observable; they are left out.
+    """
+    value_rules = [r for r in rules if not r.is_unique and _columns_present(df, r)]
+    observation = Observation(f"contract_{table}")
+    metrics = [F.count(F.lit(1)).alias("rows")] + [
+        F.count_if(F.coalesce(r.violated(), F.lit(False))).alias(f"v{i}")
+        for i, r in enumerate(value_rules)]
+    return df.observe(observation, *metrics), observation, value_rules
+
+
+def observed_failures(table: str, observation: Observation, rules: Sequence[Rule]
+                      ) -> list[tuple]:
+    """Rules with violations, from an observation filled by a finished action."""
+    got = observation.get
+    return [(table, r.column, r.rule, int(got[f"v{i}"]))
+            for i, r in enumerate(rules) if got[f"v{i}"]]

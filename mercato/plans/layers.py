@@ -1,10 +1,11 @@
 """The layer jobs: raw -> Bronze -> Silver -> Gold, each written as Parquet.
 
-Every layer is validated *before* it is written: a broken contract raises
-:class:`~mercato.operators.contracts.ContractViolation` and nothing of that layer is
-written.  Each job writes into a folder of its own run, so a rerun never appends to,
-or half-overwrites, an earlier result; reading a layer back from its Parquet files also
-cuts the lineage between layers.
+A broken contract raises :class:`~mercato.operators.contracts.ContractViolation` and no
+table of that layer is left behind.  Bronze and Silver rules are per-row checks counted
+during the write itself (one scan); Gold's key rules need a grouping and are checked in
+a pass of their own before anything is written.  Each job writes into a folder of its
+own run, so a rerun never appends to, or half-overwrites, an earlier result; reading a
+layer back from its Parquet files also cuts the lineage between layers.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ from mercato.operators.cleaning import (
     zip_as_number,
 )
 from mercato.operators.contracts import (
+    ContractViolation,
     Rule,
+    observe_rules,
+    observed_failures,
     check_columns,
     coerce,
     contract_report,
@@ -43,6 +47,7 @@ from mercato.plans.contracts import (
 )
 from mercato.session import new_run_dir
 from mercato.sources import tables as T
+from mercato.sources.files import delete_tree
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False),
                            StructField("rows", LongType(), True)])
@@ -83,6 +88,23 @@ def bronze_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return drop_coerce_flags(typed).drop(*helper), report
 
 
+def bronze_checked(df: DataFrame, name: str) -> tuple[DataFrame, list[Rule], list[str]]:
+    """Bronze view of one raw table with its rules, for checking while writing.
+
+    Returns the typed frame (still carrying the rules' helper columns), the rules, and
+    the helper columns to drop once the rules are observed.
+    """
+    contract = bronze_contracts()[name]
+    check_columns(df, contract)
+    typed = normalise_null_tokens(df)
+    extra: list[Rule] = []
+    if name == T.PRODUCTS:
+        typed, extra = cast_product_counts(typed)
+    typed, coerce_rules = coerce(typed, contract)
+    helpers = [c for c in typed.columns if c.startswith(("__fraction_", "__coerce_"))]
+    return typed, list(contract.rules) + extra + coerce_rules, helpers
+
+
 def bronze_layer(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Bronze frames of the raw tables given, plus one combined report."""
     frames, reports = {}, []
@@ -115,6 +137,22 @@ def silver_report(bronze: dict[str, DataFrame]) -> DataFrame:
                          for n in T.SOURCE_TABLES if n in bronze)
 
 
+def silver_table(name: str, frame: DataFrame, bronze: dict[str, DataFrame]) -> DataFrame:
+    """The Silver version of one Bronze table; ``bronze`` supplies lookups (category
+    names for products)."""
+    if name in ZIP_COLUMNS:
+        frame = zip_as_number(frame, ZIP_COLUMNS[name])
+    if name == T.GEOLOCATION:
+        return geolocation_dedup(frame)
+    if name == T.REVIEWS:
+        return reviews_canonical(frame)
+    if name == T.ORDERS:
+        return add_quality_flags(frame)
+    if name == T.PRODUCTS and T.TRANSLATION in bronze:
+        return translate_categories(frame, bronze[T.TRANSLATION])
+    return frame
+
+
 def silver_layer(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Silver frames from Bronze frames (lazy; contracts are checked by the job).
 
@@ -122,19 +160,7 @@ def silver_layer(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     the quality flags; products gain English category names.  A partial layer is
     accepted, and tables without a cleaning step pass unchanged.
     """
-    silver = dict(bronze)
-    for name, column in ZIP_COLUMNS.items():
-        if name in silver:
-            silver[name] = zip_as_number(silver[name], column)
-    if T.GEOLOCATION in silver:
-        silver[T.GEOLOCATION] = geolocation_dedup(silver[T.GEOLOCATION])
-    if T.REVIEWS in silver:
-        silver[T.REVIEWS] = reviews_canonical(silver[T.REVIEWS])
-    if T.ORDERS in silver:
-        silver[T.ORDERS] = add_quality_flags(silver[T.ORDERS])
-    if T.PRODUCTS in silver and T.TRANSLATION in silver:
-        silver[T.PRODUCTS] = translate_categories(silver[T.PRODUCTS], silver[T.TRANSLATION])
-    return silver
+    return {name: silver_table(name, frame, bronze) for name, frame in bronze.items()}
 
 
 def gold_layer(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -214,22 +240,69 @@ def layer_counts(spark: SparkSession, layer: dict[str, str]) -> DataFrame:
 
 
 def run_bronze(spark: SparkSession, raw_dir: str, out_dir: str) -> Layer:
-    """Read, type and validate the nine raw tables, then write Bronze."""
+    """Type the nine raw tables and write Bronze, checking every Bronze rule during
+    the same pass; a violation fails the job and leaves no Bronze table."""
     raw = T.read_tables(spark, raw_dir)
-    frames, report = bronze_layer(raw)
-    enforce(report)
-    return write_layer(frames, out_dir)
+    checked = {}
+    for name in T.SOURCE_TABLES:
+        if name in raw:
+            typed, rules, helpers = bronze_checked(raw[name], name)
+            observed, observation, rules = observe_rules(typed, name, rules)
+            checked[name] = (observed.drop(*helpers), (observation, rules))
+    return write_checked_layer(spark, checked, out_dir)
 
 
 def run_silver(spark: SparkSession, bronze_paths: dict[str, str], out_dir: str) -> Layer:
-    """Validate Bronze against the Silver contracts, clean, then write Silver."""
+    """Clean Bronze into Silver, checking the Silver rules on the Bronze values in the
+    same pass; a violation fails the job and leaves no Silver table."""
     bronze = read_layer(spark, bronze_paths)
-    enforce(silver_report(bronze))
-    return write_layer(silver_layer(bronze), out_dir)
+    contracts = silver_contracts()
+    checked = {}
+    for name, frame in bronze.items():
+        observed, observation, rules = observe_rules(frame, name, contracts[name].rules)
+        checked[name] = (silver_table(name, observed, bronze), (observation, rules))
+    return write_checked_layer(spark, checked, out_dir)
+
+
+def write_checked_layer(spark: SparkSession, checked: dict[str, tuple], folder: str) -> Layer:
+    """Write frames whose contract rules are observed during the write itself.
+
+    ``checked`` maps a name to (frame, (observation, rules)), the observation sitting
+    on the frame's input.  Each table is therefore scanned once.  If any rule is
+    broken, the table folders this call wrote are removed again and
+    :class:`ContractViolation` is raised, so no part of the layer is left behind.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in checked}
+
+    def write(name: str) -> tuple[int, list[tuple]]:
+        frame, (observation, rules) = checked[name]
+        counted = Observation(f"rows_{name}")
+        frame.observe(counted, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("errorifexists").parquet(paths[name])
+        return int(counted.get["rows"]), observed_failures(name, observation, rules)
+
+    with ThreadPoolExecutor(max_workers=min(LAYER_WRITERS, max(1, len(checked)))) as pool:
+        futures = {name: pool.submit(write, name) for name in checked}
+        results, errors = {}, []
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as error:
+                errors.append(error)
+    failures = [f for _, found in results.values() for f in found]
+    if errors or failures:
+        for name in results:
+            delete_tree(spark, paths[name])
+        if errors:
+            raise errors[0]
+        listed = "; ".join(f"{t}.{c} {rule}: {n}" for t, c, rule, n in failures)
+        raise ContractViolation(f"contract violations: {listed}", failures)
+    return Layer(paths, {name: rows for name, (rows, _) in results.items()})
 
 
 def run_gold(spark: SparkSession, silver_paths: dict[str, str], out_dir: str) -> Layer:
-    """Build the star schema, validate all eight tables, then write them."""
+    """Build the star schema, validate all eight tables (keys need a grouping, so this
+    is a pass of its own), then write them."""
     gold = gold_layer(read_layer(spark, silver_paths))
     enforce(gold_report(gold))
     return write_layer(gold, out_dir)

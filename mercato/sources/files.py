@@ -44,3 +44,10 @@ def split_file_path(path: str) -> tuple[str, str]:
     trimmed = path.rstrip("/")
     cut = trimmed.rfind("/")
     return (trimmed[:cut] or "/", trimmed[cut + 1:])
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process has just written (callers pass only such paths)."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -95,3 +95,19 @@ def test_sql_file_query_tolerates_bom_and_semicolon(spark, scratch_dir):
     with open(path, "w", encoding="utf-8") as out:
         out.write("﻿SELECT 1 AS one;\n")
     assert W.sql_file_query(spark, path).first().one == 1
+
+
+def test_bronze_violation_leaves_no_table(spark, sf0001, scratch_dir):
+    broken = os.path.join(scratch_dir, "raw")
+    for name in T.SOURCE_TABLES:
+        df = T.read_table(spark, sf0001, name)
+        if name == T.PAYMENTS:
+            # Made up for the test: one payment with a negative value.
+            df = df.withColumn("payment_value", F.when(F.col("payment_sequential") == 1, F.lit(-1.0))
+                               .otherwise(F.col("payment_value")))
+        df.write.parquet(T.table_path(broken, name))
+    out = os.path.join(scratch_dir, "bronze")
+    with pytest.raises(ContractViolation) as failure:
+        L.run_bronze(spark, broken, out)
+    assert any(f[:3] == ("order_payments", "payment_value", "min") for f in failure.value.failures)
+    assert not os.path.exists(out) or os.listdir(out) == []
