@@ -22,10 +22,10 @@ from mercato.functions.money import (
 )
 from mercato.functions.text import null_if_token
 from mercato.operators.cleaning import QUALITY_FLAGS, add_quality_flags, reviews_canonical
-from mercato.plans.reference_sql import AMOUNT_CENTS as _AMOUNT
-from mercato.plans.reference_sql import NULL_TOKENS_SQL
-from mercato.plans.reference_sql import money as _sql_money
-from mercato.plans.reference_sql import ratio as _sql_ratio
+from mercato.plans.duckdb_sql import AMOUNT_CENTS as _AMOUNT
+from mercato.plans.duckdb_sql import NULL_TOKENS_SQL
+from mercato.plans.duckdb_sql import money as _sql_money
+from mercato.plans.duckdb_sql import ratio as _sql_ratio
 from mercato.plans.order_facts import (
     customer_states,
     delivery_facts,

@@ -105,7 +105,7 @@ def raw_profile(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-# --- Reference statements in DuckDB SQL over the raw tables ---------------------------
+# --- Statements in DuckDB SQL over the raw tables ---------------------------
 
 _POSITIONED = (T.ORDERS, T.REVIEWS, T.GEOLOCATION)
 

@@ -1,6 +1,6 @@
 """Fragments for stating query results in DuckDB SQL over the raw tables.
 
-The reference statements next to each query use these so that money, rounding and
+The DuckDB statements next to each query use these so that money, rounding and
 null tokens are written the same way everywhere: a line amount in whole cents, exact
 decimal money, and ratios rounded half away from zero with integer arithmetic.
 """

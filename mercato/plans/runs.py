@@ -26,7 +26,7 @@ from mercato.plans import audits as AU
 from mercato.plans import kpis as K
 from mercato.plans import layers as L
 from mercato.plans.contracts import PRODUCT_COUNTS
-from mercato.plans.reference_sql import NULL_TOKENS_SQL
+from mercato.plans.duckdb_sql import NULL_TOKENS_SQL
 from mercato.session import new_run_dir
 from mercato.sources import csv as CSV
 from mercato.sources import tables as T
@@ -516,7 +516,7 @@ def sql_file_query(spark: SparkSession, folder: str, path: str | None = None) ->
                             database=DEFAULT_DATABASE)
 
 
-# --- Reference statements in DuckDB SQL over the raw tables ---------------------------
+# --- Statements in DuckDB SQL over the raw tables ---------------------------
 
 _ZIP_NUMBER = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') "
                "THEN trim({c})::BIGINT END")
