@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercato.operators.star import ORDER_COLUMNS
 from mercato.plans import runs
 from mercato.sources import tables as T
-from mercato.streaming.orders_stream import apply_change_feed
+from mercato.streaming.orders_stream import apply_change_feed, compact, current_orders
 
 
 def _rows(df):
@@ -50,3 +50,10 @@ def test_stream_in_pieces_with_restart_equals_batch_merge(spark, sf001, scratch_
     final = apply_change_feed(spark, feed, base, table, checkpoint,
                               max_files_per_trigger=1, schema=updates.schema)
     assert _rows(final) == expected
+
+    compact(spark, table)
+    assert _rows(current_orders(spark, table)) == expected
+    pieces[3].coalesce(1).write.parquet(os.path.join(feed, "late_replay"))
+    again = apply_change_feed(spark, feed, base, table, checkpoint,
+                              max_files_per_trigger=1, schema=updates.schema)
+    assert _rows(again) == expected
