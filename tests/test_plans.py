@@ -6,10 +6,15 @@ import pytest
 
 from mercato.plans import runs
 
-QUERIES = ["monthly_revenue", "top_categories", "revenue_by_state", "late_delivery_rate",
-           "seller_scorecard", "order_level_summary", "geolocation_dedup", "reviews_canonical",
-           "audit_foreign_keys", "payment_mix_by_state", "review_score_by_category",
-           "dissatisfaction_reasons", "reviews_mark_canonical"]
+# Queries that only read: every report, cleaning step, star table, profile and audit.
+WRITING = {"bronze_ingest", "silver_build", "gold_build", "silver_csv_export",
+           "warehouse_full_refresh", "gold_load", "load_sanity_report", "sql_file_query",
+           "kpi_report_run", "orders_upsert", "orders_change_stream", "refresh_warehouse",
+           "export_silver_csv", "merge_order_updates", "kpi_report", "raw_data_profile_run"}
+QUERIES = sorted(name for name, fn in vars(runs).items()
+                 if callable(fn) and not name.startswith("_") and name not in WRITING
+                 and getattr(fn, "__module__", "") == runs.__name__
+                 and fn.__code__.co_varnames[:2] == ("spark", "folder"))
 
 
 def _plan(df) -> str:
