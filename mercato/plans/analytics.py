@@ -418,6 +418,89 @@ def category_monthly_trend(items: DataFrame, orders: DataFrame, products: DataFr
                               F.col("previous"), 2, 12).alias("change_pct"))
             .orderBy(F.col("category").asc_nulls_last(), "year", "month"))
 
+# Upper bounds (grams, exclusive) of the product weight bands.
+WEIGHT_BANDS_G = (500, 2000, 10000)
+
+# Windows (days after a person's first purchase) for counting a second purchase.
+RETENTION_DAYS = (30, 90, 180)
+
+
+def late_delivery_by_seller_state(items: DataFrame, sellers: DataFrame,
+                                  orders: DataFrame) -> DataFrame:
+    """Per seller state: orders shipped from it, delivered orders with an estimate, late
+    share and mean days late.  An order counts once per seller state among its lines."""
+    seller_states = sellers.select("seller_id", "seller_state").distinct()
+    sent = (items.select("order_id", "seller_id").distinct()
+            .join(seller_states, "seller_id").select("order_id", "seller_state").distinct())
+    facts = delivery_facts(orders, items).where(F.col("has_estimate")).select(
+        "order_id", "is_late", "late_days")
+    joined = sent.join(orders.select("order_id"), "order_id").join(facts, "order_id", "left")
+    timed = F.count("is_late")
+    late = F.count_if(F.col("is_late"))
+    late_days = F.when(F.col("is_late"), F.col("late_days"))
+    return (joined.groupBy("seller_state")
+            .agg(F.count_distinct("order_id").alias("orders"),
+                 timed.alias("delivered_orders"), late.alias("late_orders"),
+                 percent(late, timed).alias("late_pct"),
+                 ratio_decimal(F.sum(late_days), F.count(late_days), 2, 10).alias("avg_late_days"))
+            .orderBy("seller_state"))
+
+
+def cohort_retention(orders: DataFrame, customers: DataFrame,
+                     windows: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """Per month of a person's first purchase: people, and how many bought again within
+    each window of days after that first purchase (with the share)."""
+    people = customers.select("customer_id", "customer_unique_id").distinct()
+    ts = F.col("order_purchase_timestamp")
+    placed = orders.select("order_id", "customer_id", ts).join(people, "customer_id")
+    firsts = (placed.groupBy("customer_unique_id")
+              .agg(F.min_by("order_id", F.struct(ts, F.col("order_id"))).alias("first_order"),
+                   F.min(ts).alias("first_ts")))
+    later = (placed.join(firsts, "customer_unique_id")
+             .where(F.col("order_id") != F.col("first_order"))
+             .groupBy("customer_unique_id").agg(F.min(ts).alias("second_ts")))
+    cohorts = firsts.join(later, "customer_unique_id", "left").select(
+        F.year("first_ts").cast("long").alias("year"),
+        F.month("first_ts").cast("long").alias("month"),
+        seconds_between(F.col("first_ts"), F.col("second_ts")).alias("gap_s"))
+    counts = []
+    for days in windows:
+        within = F.count_if(F.col("gap_s") <= F.lit(days * 86400))
+        counts += [within.alias(f"repeat_{days}d"),
+                   percent(within, F.count(F.lit(1))).alias(f"repeat_{days}d_pct")]
+    return (cohorts.groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("people"), *counts)
+            .orderBy("year", "month"))
+
+
+def freight_by_weight_band(items: DataFrame, products: DataFrame,
+                           bands: tuple[int, ...] = WEIGHT_BANDS_G) -> DataFrame:
+    """Per product weight band: lines, revenue, freight and freight's share of revenue.
+
+    Bands are '<500g', '500-2000g', '2000-10000g' and '>=10000g' for the default bounds;
+    products without a weight form 'unknown'; lines of unknown products drop out.
+    """
+    weight = F.col("product_weight_g")
+    band = F.when(weight.isNull() | F.isnan(weight), F.lit("unknown"))
+    lower = None
+    for bound in bands:
+        label = f"<{bound}g" if lower is None else f"{lower}-{bound}g"
+        band = band.when(weight < F.lit(bound), F.lit(label))
+        lower = bound
+    band = band.otherwise(F.lit(f">={lower}g"))
+    weights = products.select("product_id", band.alias("weight_band"))
+    lines = with_amount(items).withColumn(
+        "freight_cents", F.when(F.col("price").isNotNull(),
+                                F.coalesce(cents(F.col("freight_value")), F.lit(0).cast("long"))))
+    grouped = (lines.join(weights, "product_id").groupBy("weight_band")
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount_cents").alias("amount"),
+                    F.sum("freight_cents").alias("freight")))
+    return (grouped.select("weight_band", "lines",
+                           cents_to_money(F.col("amount")).alias("revenue"),
+                           cents_to_money(F.col("freight")).alias("freight"),
+                           percent(F.col("freight"), F.col("amount")).alias("freight_share_pct"))
+            .orderBy("weight_band"))
+
 # --- The same analyses stated in DuckDB SQL over the raw tables -------------------------
 
 # Canonical review versions: latest creation date, undated first, ties to the last row.
@@ -800,3 +883,81 @@ SELECT category, year, month, {_sql_money("cents")} AS revenue,
 FROM w
 ORDER BY 1 NULLS LAST, 2, 3
 """
+
+LATE_DELIVERY_BY_SELLER_STATE_SQL = f"""
+WITH sent AS (
+  SELECT DISTINCT i.order_id, s.seller_state
+  FROM order_items i JOIN (SELECT DISTINCT seller_id, seller_state FROM sellers) s
+    ON i.seller_id = s.seller_id
+),
+{_DELIVERED_WITH_ESTIMATE_SQL.strip()},
+f AS (SELECT order_id, late_days > 0 AS is_late, late_days FROM timed)
+SELECT sent.seller_state, count(DISTINCT sent.order_id)::BIGINT AS orders,
+       count(f.is_late)::BIGINT AS delivered_orders,
+       count(*) FILTER (WHERE f.is_late)::BIGINT AS late_orders,
+       {_sql_ratio("100 * count(*) FILTER (WHERE f.is_late)", "count(f.is_late)", 2, 5)}
+         AS late_pct,
+       {_sql_ratio("sum(f.late_days) FILTER (WHERE f.is_late)",
+                   "count(*) FILTER (WHERE f.is_late)", 2, 10)} AS avg_late_days
+FROM sent
+JOIN market_orders o ON sent.order_id = o.order_id
+LEFT JOIN f ON sent.order_id = f.order_id
+GROUP BY 1
+ORDER BY 1
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH people AS (SELECT DISTINCT customer_id, customer_unique_id FROM customers),
+placed AS (
+  SELECT o.order_id, o.order_purchase_timestamp AS ts, p.customer_unique_id
+  FROM market_orders o JOIN people p ON o.customer_id = p.customer_id
+),
+firsts AS (
+  SELECT customer_unique_id, arg_min(order_id, (ts, order_id)) AS first_order,
+         min(ts) AS first_ts
+  FROM placed GROUP BY 1
+),
+later AS (
+  SELECT p.customer_unique_id, min(p.ts) AS second_ts
+  FROM placed p JOIN firsts f USING (customer_unique_id)
+  WHERE p.order_id <> f.first_order
+  GROUP BY 1
+),
+c AS (
+  SELECT year(f.first_ts)::BIGINT AS year, month(f.first_ts)::BIGINT AS month,
+         epoch(l.second_ts) - epoch(f.first_ts) AS gap_s
+  FROM firsts f LEFT JOIN later l USING (customer_unique_id)
+)
+SELECT year, month, count(*)::BIGINT AS people,
+""" + ",\n".join(
+    f"       count(*) FILTER (WHERE gap_s <= {d * 86400})::BIGINT AS repeat_{d}d,\n"
+    f"       {_sql_ratio(f'100 * count(*) FILTER (WHERE gap_s <= {d * 86400})', 'count(*)', 2, 5)}"
+    f" AS repeat_{d}d_pct" for d in RETENTION_DAYS) + """
+FROM c
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+FREIGHT_BY_WEIGHT_BAND_SQL = f"""
+WITH w AS (
+  SELECT product_id,
+         CASE WHEN product_weight_g IS NULL OR isnan(product_weight_g) THEN 'unknown'
+              WHEN product_weight_g < 500 THEN '<500g'
+              WHEN product_weight_g < 2000 THEN '500-2000g'
+              WHEN product_weight_g < 10000 THEN '2000-10000g'
+              ELSE '>=10000g' END AS weight_band
+  FROM products
+),
+l AS (
+  SELECT w.weight_band, {_AMOUNT} AS amount,
+         CASE WHEN i.price IS NOT NULL
+              THEN coalesce(round(i.freight_value * 100)::BIGINT, 0) END AS freight
+  FROM order_items i JOIN w ON i.product_id = w.product_id
+)
+SELECT weight_band, count(*)::BIGINT AS lines, {_sql_money("sum(amount)")} AS revenue,
+       {_sql_money("sum(freight)")} AS freight,
+       {_sql_ratio("100 * sum(freight)", "sum(amount)", 2, 5)} AS freight_share_pct
+FROM l
+GROUP BY 1
+ORDER BY 1
+"""

@@ -194,6 +194,21 @@ def category_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return A.category_monthly_trend(m.items, m.orders, m.products)
 
 
+def late_delivery_by_seller_state(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.late_delivery_by_seller_state(m.items, m.sellers, m.orders)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.cohort_retention(m.orders, m.customers)
+
+
+def freight_by_weight_band(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.freight_by_weight_band(m.items, m.products)
+
+
 # --- Cleaning operators on the raw tables ---------------------------------------------
 
 
