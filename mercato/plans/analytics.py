@@ -21,7 +21,13 @@ from mercato.functions.money import (
     rounded_quotient,
 )
 from mercato.functions.text import null_if_token
-from mercato.operators.cleaning import QUALITY_FLAGS, add_quality_flags, reviews_canonical
+from mercato.operators.cleaning import (
+    QUALITY_FLAGS,
+    add_quality_flags,
+    geolocation_dedup,
+    reviews_canonical,
+    zip_as_number,
+)
 from mercato.plans.duckdb_sql import AMOUNT_CENTS as _AMOUNT
 from mercato.plans.duckdb_sql import NULL_TOKENS_SQL
 from mercato.plans.duckdb_sql import money as _sql_money
@@ -501,6 +507,64 @@ def freight_by_weight_band(items: DataFrame, products: DataFrame,
                            percent(F.col("freight"), F.col("amount")).alias("freight_share_pct"))
             .orderBy("weight_band"))
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def zip_centroids(geolocation: DataFrame) -> DataFrame:
+    """Mean coordinates per zip prefix (as a number) over the deduplicated points.
+
+    The hot zip codes are averaged by a partial aggregation inside each task."""
+    points = geolocation_dedup(geolocation).where(
+        F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull())
+    return points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
+        F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"))
+
+
+def _haversine_km(lat1, lng1, lat2, lng2):
+    dlat = F.radians(lat2 - lat1)
+    dlng = F.radians(lng2 - lng1)
+    a = (F.pow(F.sin(dlat / 2), 2)
+         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def seller_customer_distance(items: DataFrame, sellers: DataFrame, orders: DataFrame,
+                             customers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Per seller state and customer state: (order, seller) pairs whose two zip codes
+    have coordinates, their mean great-circle distance in km (rounded to metres), and
+    the mean delivery days of those pairs' delivered orders.
+
+    Zip centroids are small (one row per zip) and joined by key, so adaptive execution
+    may broadcast them from their measured size.
+    """
+    centroids = zip_centroids(geolocation)
+    seller_at = (zip_as_number(sellers, "seller_zip_code_prefix")
+                 .select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("zip"))
+                 .join(centroids, "zip")
+                 .select("seller_id", "seller_state", F.col("lat").alias("s_lat"),
+                         F.col("lng").alias("s_lng")))
+    customer_at = (zip_as_number(customers, "customer_zip_code_prefix")
+                   .select("customer_id", "customer_state",
+                           F.col("customer_zip_code_prefix").alias("zip")).distinct()
+                   .join(centroids, "zip")
+                   .select("customer_id", "customer_state", F.col("lat").alias("c_lat"),
+                           F.col("lng").alias("c_lng")))
+    spans = orders.select(
+        "order_id", "customer_id",
+        F.datediff(F.to_date("order_delivered_customer_date"),
+                   F.to_date("order_purchase_timestamp")).cast("long").alias("days"))
+    pairs = (items.select("order_id", "seller_id").distinct()
+             .join(seller_at, "seller_id")
+             .join(spans, "order_id")
+             .join(customer_at, "customer_id")
+             .withColumn("km", _haversine_km(F.col("s_lat"), F.col("s_lng"),
+                                             F.col("c_lat"), F.col("c_lng"))))
+    return (pairs.groupBy("seller_state", "customer_state")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.round(F.avg("km"), 3).alias("avg_distance_km"),
+                 ratio_decimal(F.sum("days"), F.count("days"), 2, 10).alias("avg_delivery_days"))
+            .orderBy("seller_state", "customer_state"))
+
 # --- The same analyses stated in DuckDB SQL over the raw tables -------------------------
 
 # Canonical review versions: latest creation date, undated first, ties to the last row.
@@ -961,3 +1025,49 @@ FROM l
 GROUP BY 1
 ORDER BY 1
 """
+
+_ZIP_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN trim({c})::BIGINT END"
+
+SELLER_CUSTOMER_DISTANCE_SQL = f"""
+WITH g AS (
+  SELECT {_ZIP_SQL.format(c="geolocation_zip_code_prefix")} AS zip, *
+  FROM geolocation
+),
+points AS (
+  SELECT zip, geolocation_lat AS lat, geolocation_lng AS lng
+  FROM g
+  QUALIFY row_number() OVER (PARTITION BY zip, geolocation_city, geolocation_state
+                             ORDER BY ingest_seq) = 1
+),
+centroids AS (
+  SELECT zip, avg(lat) AS lat, avg(lng) AS lng FROM points
+  WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY 1
+),
+s AS (
+  SELECT seller_id, seller_state, c.lat AS s_lat, c.lng AS s_lng
+  FROM sellers JOIN centroids c ON {_ZIP_SQL.format(c="seller_zip_code_prefix")} = c.zip
+),
+cu AS (
+  SELECT DISTINCT customer_id, customer_state, c.lat AS c_lat, c.lng AS c_lng
+  FROM customers JOIN centroids c ON {_ZIP_SQL.format(c="customer_zip_code_prefix")} = c.zip
+),
+pairs AS (
+  SELECT s.seller_state, cu.customer_state,
+         2 * {EARTH_RADIUS_KM} * asin(least(1.0, sqrt(
+           pow(sin(radians(cu.c_lat - s.s_lat) / 2), 2)
+           + cos(radians(s.s_lat)) * cos(radians(cu.c_lat))
+             * pow(sin(radians(cu.c_lng - s.s_lng) / 2), 2)))) AS km,
+         (o.order_delivered_customer_date::DATE - o.order_purchase_timestamp::DATE)::BIGINT
+           AS days
+  FROM (SELECT DISTINCT order_id, seller_id FROM order_items) i
+  JOIN s ON i.seller_id = s.seller_id
+  JOIN market_orders o ON i.order_id = o.order_id
+  JOIN cu ON o.customer_id = cu.customer_id
+)
+SELECT seller_state, customer_state, count(*)::BIGINT AS pairs,
+       round(avg(km), 3)::DOUBLE AS avg_distance_km,
+       {_sql_ratio("sum(days)", "count(days)", 2, 10)} AS avg_delivery_days
+FROM pairs
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""

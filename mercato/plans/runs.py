@@ -209,6 +209,12 @@ def freight_by_weight_band(spark: SparkSession, folder: str) -> DataFrame:
     return A.freight_by_weight_band(m.items, m.products)
 
 
+def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.seller_customer_distance(m.items, m.sellers, m.orders, m.customers,
+                                      m.geolocation)
+
+
 # --- Cleaning operators on the raw tables ---------------------------------------------
 
 
