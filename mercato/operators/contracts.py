@@ -237,6 +237,10 @@ def observe_rules(df: DataFrame, table: str, rules: Sequence[Rule]
     The counts are gathered while ``df`` is written (one pass instead of a separate
     validation scan), together with the row count ``rows``.  Uniqueness rules need a
     grouping and are not observable; they are left out.
+
+    Whether a rule is broken is exact.  When the observed frame feeds a shuffle and an
+    executor is lost, recomputed map tasks may add their counts again, so a reported
+    violation count can be too high (never too low, and never above zero by mistake).
     """
     value_rules = [r for r in rules if not r.is_unique and _columns_present(df, r)]
     observation = Observation(f"contract_{table}")
