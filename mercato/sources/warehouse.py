@@ -21,6 +21,12 @@ from mercato.sources.tables import ORDER_COLUMN
 
 LOAD_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
+# The two facts are bucketed by order id, so joins of orders with their lines read
+# matching buckets side by side instead of shuffling both tables.  Raise the bucket
+# count with the data (a bucket of a few hundred MB per file is a good size).
+FACT_BUCKETS = 16
+BUCKETED = {"fact_orders": "order_id", "fact_order_items": "order_id"}
+
 
 def qualified(name: str, database: str | None) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
@@ -36,6 +42,13 @@ def _column_list(name: str) -> str:
     return ", ".join(f"`{c}` {t.upper()}" for c, t in contract.columns.items())
 
 
+def _table_options(name: str, location: str | None, buckets: int = FACT_BUCKETS) -> str:
+    clustered = (f" CLUSTERED BY (`{BUCKETED[name]}`) INTO {buckets} BUCKETS"
+                 if name in BUCKETED else "")
+    where = f" LOCATION '{location}'" if location else ""
+    return f"USING parquet{clustered}{where}"
+
+
 def star_schema_ddl(database: str | None = None, location_root: str | None = None) -> list[str]:
     """``CREATE TABLE`` statements of the eight Gold tables, from their contracts.
 
@@ -43,9 +56,9 @@ def star_schema_ddl(database: str | None = None, location_root: str | None = Non
     """
     statements = []
     for name in gold_contracts():
-        location = f" LOCATION '{location_root.rstrip('/')}/{name}'" if location_root else ""
+        location = f"{location_root.rstrip('/')}/{name}" if location_root else None
         statements.append(f"CREATE TABLE {qualified(name, database)} ({_column_list(name)}) "
-                          f"USING parquet{location}")
+                          f"{_table_options(name, location)}")
     return statements
 
 
@@ -74,8 +87,8 @@ def _load_one(spark: SparkSession, name: str, df: DataFrame, mode: str,
     target = qualified(name, database)
     df = df.drop(ORDER_COLUMN) if ORDER_COLUMN in df.columns else df
     if not spark.catalog.tableExists(target.replace("`", "")):
-        spark.sql(f"CREATE TABLE {target} ({_column_list(name)}) USING parquet "
-                  f"LOCATION '{root.rstrip('/')}/{name}'")
+        spark.sql(f"CREATE TABLE {target} ({_column_list(name)}) "
+                  f"{_table_options(name, root.rstrip('/') + '/' + name)}")
     columns = spark.table(target).columns
     df.select(*columns).write.insertInto(target.replace("`", ""), overwrite=(mode == "replace"))
 
