@@ -176,7 +176,3 @@ def gold_contracts() -> dict[str, TableContract]:
                                            [not_null("review_id"), unique("review_id"),
                                             between("review_score", 1, 5)]),
     }
-
-
-def source_types(name: str) -> dict[str, str]:
-    return dict(_TYPES[name])
