@@ -57,3 +57,21 @@ def test_revenue_adds_up_across_reports(spark, sf0001):
     seasonality = sum(r.revenue for r in runs.sales_seasonality(spark, sf0001).collect()
                       if r.revenue)
     assert monthly == overview == seasonality
+
+
+def test_state_and_month_revenue_agree(spark, sf001):
+    from pyspark.sql import functions as F
+    from mercato.sources import tables as T
+    m = T.Marketplace(spark, sf001)
+    orphans = (m.orders.join(m.customers.select("customer_id").distinct(), "customer_id",
+                             "left_anti").count())
+    by_state = sum(r.revenue for r in runs.revenue_by_state(spark, sf001).collect() if r.revenue)
+    by_month = sum(r.revenue for r in runs.monthly_revenue(spark, sf001).collect() if r.revenue)
+    if orphans == 0:
+        assert by_state == by_month
+    else:
+        assert by_state <= by_month
+    lines_total = m.items.join(m.orders.select("order_id"), "order_id").agg(
+        F.sum(F.round(F.col("price") * 100) + F.coalesce(F.round(F.col("freight_value") * 100),
+                                                         F.lit(0)))).first()[0]
+    assert by_month * 100 == int(lines_total)
