@@ -565,6 +565,40 @@ def seller_customer_distance(items: DataFrame, sellers: DataFrame, orders: DataF
                  ratio_decimal(F.sum("days"), F.count("days"), 2, 10).alias("avg_delivery_days"))
             .orderBy("seller_state", "customer_state"))
 
+
+def installment_interest(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per highest instalment count of an order: orders with lines and payments, orders
+    that paid more than their basket, the share, and the mean extra paid (paid minus
+    basket over orders with a basket, rounded half up to the cent).  Instalment interest
+    shows up as payments above the basket."""
+    paid = order_payment_totals(payments).select("order_id", "paid_cents", "max_installments")
+    joined = order_baskets(items).join(paid, "order_id")
+    extra = F.col("paid_cents") - F.col("basket_cents")
+    more = F.count_if(extra > 0)
+    return (joined.groupBy("max_installments")
+            .agg(F.count(F.lit(1)).alias("orders"), more.alias("orders_paying_more"),
+                 percent(more, F.count(F.lit(1))).alias("paying_more_pct"),
+                 cents_to_money(rounded_quotient(F.sum(extra), F.count(extra), 0))
+                 .alias("avg_extra_paid"))
+            .orderBy(F.col("max_installments").asc_nulls_last()))
+
+
+def order_status_mix(orders: DataFrame) -> DataFrame:
+    """Per order status: orders, share of all orders, and orders carrying at least one
+    quality flag with their share within the status."""
+    flagged = add_quality_flags(orders)
+    any_flag = F.lit(False)
+    for name in QUALITY_FLAGS:
+        any_flag = any_flag | F.col(name)
+    per_status = flagged.groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(any_flag).alias("flagged_orders"))
+    total = F.sum("orders").over(Window.partitionBy())
+    return (per_status.withColumn("total", total)
+            .select("order_status", "orders", percent(F.col("orders"), F.col("total")).alias("pct"),
+                    "flagged_orders",
+                    percent(F.col("flagged_orders"), F.col("orders")).alias("flagged_pct"))
+            .orderBy(F.col("order_status").asc_nulls_last()))
+
 # --- The same analyses stated in DuckDB SQL over the raw tables -------------------------
 
 # Canonical review versions: latest creation date, undated first, ties to the last row.
@@ -1071,3 +1105,35 @@ FROM pairs
 GROUP BY 1, 2
 ORDER BY 1, 2
 """
+
+INSTALLMENT_INTEREST_SQL = f"""
+WITH b AS (SELECT order_id, sum({_AMOUNT}) AS basket FROM order_items GROUP BY 1),
+p AS (SELECT order_id, sum(round(payment_value * 100)::BIGINT) AS paid,
+             max(payment_installments) AS mi
+      FROM order_payments GROUP BY 1),
+j AS (SELECT p.mi, p.paid - b.basket AS extra FROM b JOIN p ON b.order_id = p.order_id)
+SELECT mi::BIGINT AS max_installments, count(*)::BIGINT AS orders,
+       count(*) FILTER (WHERE extra > 0)::BIGINT AS orders_paying_more,
+       {_sql_ratio("100 * count(*) FILTER (WHERE extra > 0)", "count(*)", 2, 5)}
+         AS paying_more_pct,
+       {_sql_money(_sql_ratio("sum(extra)", "count(extra)", 0, 38))} AS avg_extra_paid
+FROM j
+GROUP BY 1
+ORDER BY 1 NULLS LAST
+"""
+
+ORDER_STATUS_MIX_SQL = f"""
+WITH {FLAGS_SQL.strip().replace("SELECT coalesce(", "SELECT order_status, coalesce(", 1)},
+s AS (
+  SELECT order_status, count(*) AS n,
+         count(*) FILTER (WHERE qc_missing_delivered_customer_date OR qc_missing_carrier_date
+                          OR qc_missing_approved_at OR qc_temporal_inconsistency) AS f
+  FROM flags GROUP BY 1
+)
+SELECT order_status, n::BIGINT AS orders,
+       {_sql_ratio("100 * n", "sum(n) OVER ()", 2, 5)} AS pct,
+       f::BIGINT AS flagged_orders,
+       {_sql_ratio("100 * f", "n", 2, 5)} AS flagged_pct
+FROM s
+ORDER BY 1 NULLS LAST
+"""

@@ -215,6 +215,15 @@ def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
                                       m.geolocation)
 
 
+def installment_interest(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.installment_interest(m.items, m.payments)
+
+
+def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return A.order_status_mix(Marketplace(spark, folder).orders)
+
+
 # --- Cleaning operators on the raw tables ---------------------------------------------
 
 
