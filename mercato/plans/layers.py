@@ -47,6 +47,7 @@ from mercato.plans.contracts import (
 )
 from mercato.session import new_run_dir
 from mercato.sources import tables as T
+from mercato.sources.csv import directory_ingest
 from mercato.sources.files import delete_tree
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False),
@@ -239,10 +240,40 @@ def layer_counts(spark: SparkSession, layer: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def run_bronze(spark: SparkSession, raw_dir: str, out_dir: str) -> Layer:
+def with_file_position(df: DataFrame) -> DataFrame:
+    """Give raw CSV rows their extract position ``ingest_seq`` as a number.
+
+    A position already in the file (as text) is cast.  Otherwise it is derived from the
+    read: a CSV file with multi-line fields is read by one task, whose rows keep file
+    order, so ``monotonically_increasing_id`` increases in file order and files follow
+    one another.  The same file listing always gives the same positions.
+    """
+    if T.ORDER_COLUMN in df.columns:
+        return df.withColumn(T.ORDER_COLUMN, F.col(T.ORDER_COLUMN).try_cast("long"))
+    return df.withColumn(T.ORDER_COLUMN, F.monotonically_increasing_id())
+
+
+# Raw tables whose duplicates are resolved by extract position.
+POSITIONED = (T.ORDERS, T.REVIEWS, T.GEOLOCATION)
+
+
+def read_csv_extract(spark: SparkSession, csv_dir: str, prefix: str = "",
+                     suffix: str = "") -> dict[str, DataFrame]:
+    """The raw tables of a folder of CSV files (named prefix + table + suffix + .csv),
+    all text, with null tokens as NULL and extract positions where they matter."""
+    tables = directory_ingest(spark, csv_dir, prefix, suffix)
+    return {name: (with_file_position(df) if name in POSITIONED else df)
+            for name, df in tables.items() if name in T.SOURCE_TABLES}
+
+
+def run_bronze(spark: SparkSession, raw_dir: str, out_dir: str,
+               raw: dict[str, DataFrame] | None = None) -> Layer:
     """Type the nine raw tables and write Bronze, checking every Bronze rule during
-    the same pass; a violation fails the job and leaves no Bronze table."""
-    raw = T.read_tables(spark, raw_dir)
+    the same pass; a violation fails the job and leaves no Bronze table.
+
+    The tables are read from the Parquet extract in ``raw_dir`` unless ``raw`` already
+    holds them (for example from :func:`read_csv_extract`)."""
+    raw = raw if raw is not None else T.read_tables(spark, raw_dir)
     checked = {}
     for name in T.SOURCE_TABLES:
         if name in raw:

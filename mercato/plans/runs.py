@@ -451,16 +451,22 @@ def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE,
-                      work_dir: str | None = None) -> DataFrame:
+                      work_dir: str | None = None, raw_format: str = "parquet",
+                      csv_prefix: str = "", csv_suffix: str = "") -> DataFrame:
     """Full refresh: Bronze, Silver with CSV export, Gold, recreate and load the star
     schema, then report the eight catalog tables.
 
+    ``raw_format`` is ``parquet`` (one ``<table>.parquet`` per table) or ``csv`` (one
+    ``<prefix><table><suffix>.csv`` per table, read as text and typed by Bronze).
+
     Every Gold contract is checked before the catalog is touched, so a violation leaves
     the previous run's tables as they were; a rerun replaces every table.  The CSV
     export and the Gold load only read Silver, so they run side by side.
     """
     work = work_dir or new_run_dir(spark, "refresh")
-    bronze = L.run_bronze(spark, folder, f"{work}/bronze")
+    raw = (L.read_csv_extract(spark, folder, csv_prefix, csv_suffix)
+           if raw_format == "csv" else None)
+    bronze = L.run_bronze(spark, folder, f"{work}/bronze", raw)
     silver = L.run_silver(spark, bronze, f"{work}/silver")
     gold = L.gold_layer(L.read_layer(spark, silver))
     with ThreadPoolExecutor(max_workers=2) as pool:

@@ -77,14 +77,21 @@ def read_csv_table(spark: SparkSession, path: str, multiline: bool = True) -> Da
     return normalise_tokens(raw)
 
 
-def write_csv_table(df: DataFrame, path: str, drop: Sequence[str] = ()) -> None:
+def write_csv_table(df: DataFrame, path: str, drop: Sequence[str] = (),
+                    quote_all: bool = False) -> None:
     """Write ``df`` as a UTF-8 CSV folder with one header line, replacing ``path``.
 
     NULL is written as an empty field and an empty string as ``""``, so the two stay
-    apart on reading back; timestamps are written as 'yyyy-MM-dd HH:mm:ss'.
+    apart on reading back; timestamps are written as 'yyyy-MM-dd HH:mm:ss'.  With
+    ``quote_all`` every field is quoted, which keeps outer spaces even for readers that
+    drop spaces before unquoted fields, but writes NULL as ``""`` too (right for raw
+    extracts, where both mean "no value").
     """
     out = df.drop(*[c for c in drop if c in df.columns])
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
+    if quote_all:
+        writer = writer.option("quoteAll", "true")
+    writer.csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema=None) -> DataFrame:

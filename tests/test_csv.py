@@ -58,3 +58,18 @@ def test_export_keeps_empty_text_apart_from_null(spark, scratch_dir):
     raw = "".join(open(os.path.join(path, f), encoding="utf-8").read()
                   for f in os.listdir(path) if f.endswith(".csv"))
     assert "2017-01-02 03:04:05" in raw and "true" in raw
+
+
+def test_positions_follow_file_order_without_a_position_column(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "extract")
+    os.makedirs(folder)
+    # Made up for the test: two geolocation files, rows in a known order.
+    for i, rows in enumerate([["01001,1.0,2.0,X,SP", "01001,9.0,9.0,X,SP"],
+                              ["02002,3.0,4.0,Y,RJ"]]):
+        with open(os.path.join(folder, f"geolocation_{i}.csv"), "w", encoding="utf-8") as out:
+            out.write("geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,"
+                      "geolocation_city,geolocation_state\n" + "\n".join(rows) + "\n")
+    df = L.with_file_position(CSV.read_csv_table(spark, os.path.join(folder, "geolocation_0.csv")))
+    seq = [r.ingest_seq for r in df.orderBy("ingest_seq").collect()]
+    lats = [r.geolocation_lat for r in df.orderBy("ingest_seq").collect()]
+    assert seq == sorted(seq) and len(set(seq)) == 2 and lats == ["1.0", "9.0"]

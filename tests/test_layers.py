@@ -111,3 +111,25 @@ def test_bronze_violation_leaves_no_table(spark, sf0001, scratch_dir):
         L.run_bronze(spark, broken, out)
     assert any(f[:3] == ("order_payments", "payment_value", "min") for f in failure.value.failures)
     assert not os.path.exists(out) or os.listdir(out) == []
+
+
+def test_full_refresh_from_csv_files(spark, sf0001, scratch_dir):
+    from mercato.sources import csv as CSV
+    folder = os.path.join(scratch_dir, "csv_extract")
+    for name in T.SOURCE_TABLES:
+        staging = os.path.join(scratch_dir, "staging", name)
+        CSV.write_csv_table(T.read_table(spark, sf0001, name).coalesce(1), staging,
+                            quote_all=True)
+        part = [f for f in os.listdir(staging) if f.endswith(".csv")][0]
+        os.makedirs(folder, exist_ok=True)
+        os.link(os.path.join(staging, part), os.path.join(folder, f"raw_{name}.csv"))
+    from_csv = _counts(runs.refresh_warehouse(spark, folder, "csv_db",
+                                              os.path.join(scratch_dir, "w1"),
+                                              raw_format="csv", csv_prefix="raw_"))
+    from_parquet = _counts(runs.refresh_warehouse(spark, sf0001, "parquet_db",
+                                                  os.path.join(scratch_dir, "w2")))
+    assert from_csv == from_parquet
+    a = spark.table("csv_db.fact_order_items").exceptAll(spark.table("parquet_db.fact_order_items"))
+    assert a.count() == 0
+    r = spark.table("csv_db.aux_order_reviews").exceptAll(spark.table("parquet_db.aux_order_reviews"))
+    assert r.count() == 0
