@@ -84,3 +84,24 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def scale_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024,
+               executor_cores: int | None = None) -> dict[str, str]:
+    """Settings sized for a given input volume.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of input (at
+    least 200, and a multiple of the cluster's cores when given); adaptive execution
+    then coalesces the small ones at run time and splits skewed ones.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    if executor_cores:
+        partitions = -(-partitions // executor_cores) * executor_cores
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

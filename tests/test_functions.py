@@ -84,3 +84,12 @@ def test_dates_without_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [tuple(r) for r in out] == [(86400, 1, 20171014), (120, 1, 20181231)]
+
+
+def test_scale_conf_sizes_partitions():
+    from mercato.session import scale_conf
+    small = scale_conf(10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_conf(100 * 1024 ** 4, executor_cores=8000)
+    partitions = int(big["spark.sql.shuffle.partitions"])
+    assert partitions >= 100 * 1024 ** 4 // (128 * 1024 ** 2) and partitions % 8000 == 0
