@@ -319,23 +319,24 @@ def repeat_customer_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per purchase month: orders, repeat orders and their share.
 
     An order is a repeat order when the same person (``customer_unique_id``) placed an
-    earlier one (earlier purchase time, ties broken by order id).  Each person's first
-    order is found by an aggregation, so a very active person is combined per task.
-    Orders whose customer record is absent are left out.
+    earlier one (earlier purchase time, ties broken by order id).  Each month's repeat
+    orders are its orders less the first orders that fall in it, so orders are never
+    joined back to their person: a very active person is combined per task instead of
+    gathering in one join partition.  Orders whose customer record is absent are left out.
     """
     people = customers.select("customer_id", "customer_unique_id").distinct()
     ts = F.col("order_purchase_timestamp")
     placed = orders.select("order_id", "customer_id", ts).join(people, "customer_id")
+    month_of = [F.year(ts).cast("long").alias("year"), F.month(ts).cast("long").alias("month")]
+    per_month = placed.groupBy(*month_of).agg(F.count_distinct("order_id").alias("orders"))
     firsts = (placed.groupBy("customer_unique_id")
-              .agg(F.min_by("order_id", F.struct(ts, F.col("order_id"))).alias("first_order")))
-    marked = placed.join(firsts, "customer_unique_id").select(
-        F.year(ts).cast("long").alias("year"), F.month(ts).cast("long").alias("month"),
-        "order_id", (F.col("order_id") != F.col("first_order")).alias("repeat"))
-    repeat = F.count_distinct(F.when(F.col("repeat"), F.col("order_id")))
-    return (marked.groupBy("year", "month")
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 repeat.alias("repeat_orders"),
-                 percent(repeat, F.count_distinct("order_id")).alias("repeat_pct"))
+              .agg(F.min_by("order_id", F.struct(ts, F.col("order_id"))).alias("first_order"),
+                   F.min(ts).alias("order_purchase_timestamp"))
+              .groupBy(*month_of).agg(F.count_distinct("first_order").alias("firsts")))
+    repeat = F.col("orders") - F.coalesce(F.col("firsts"), F.lit(0))
+    return (per_month.join(firsts, ["year", "month"], "left")
+            .select("year", "month", "orders", repeat.alias("repeat_orders"),
+                    percent(repeat, F.col("orders")).alias("repeat_pct"))
             .orderBy("year", "month"))
 
 
