@@ -124,3 +124,24 @@ def test_product_counts_with_a_fraction_fail_bronze(spark):
     assert typed.first()["product_name_lenght"] == 12
     with pytest.raises(ContractViolation):
         enforce(report)
+
+
+def test_lenient_int_cast_query_fails_on_a_fraction(spark, scratch_dir):
+    import os
+
+    from mercato.plans import runs
+    from mercato.sources import tables as T
+    folder = os.path.join(scratch_dir, "raw")
+    # Made up for the test: one product whose description length has a fraction.
+    products = spark.createDataFrame(
+        [("p1", "x", "12.0", "40", " 3 ", 1.0, 1.0, 1.0, 1.0),
+         ("p2", "x", "n/a", "3.5", None, 1.0, 1.0, 1.0, 1.0)],
+        "product_id string, product_category_name string, product_name_lenght string, "
+        "product_description_lenght string, product_photos_qty string, product_weight_g double, "
+        "product_length_cm double, product_height_cm double, product_width_cm double")
+    products.write.parquet(T.table_path(folder, "products"))
+    with pytest.raises(Exception) as failure:
+        runs.lenient_int_cast(spark, folder).collect()
+    assert "fractional" in str(failure.value)
+    ok = runs.lenient_int_cast(spark, folder).where("product_id = 'p1'").collect()
+    assert tuple(ok[0]) == ("p1", 12, 40, 3)
