@@ -600,6 +600,23 @@ def order_status_mix(orders: DataFrame) -> DataFrame:
                     percent(F.col("flagged_orders"), F.col("orders")).alias("flagged_pct"))
             .orderBy(F.col("order_status").asc_nulls_last()))
 
+
+def delivery_time_percentiles(orders: DataFrame, items: DataFrame,
+                              customers: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders with lines, and the exact median and 90th
+    percentile of their delivery days (linear interpolation between ranks).
+
+    Exact percentiles keep one count per distinct value; delivery spans take a few
+    hundred values at most, so memory stays small even for a state with most orders.
+    """
+    facts = (delivery_facts(orders, items).select("customer_id", "delivery_days")
+             .join(customer_states(customers), "customer_id"))
+    return (facts.groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.percentile(F.col("delivery_days"), F.lit(0.5)).alias("median_days"),
+                 F.percentile(F.col("delivery_days"), F.lit(0.9)).alias("p90_days"))
+            .orderBy("customer_state"))
+
 # --- The same analyses stated in DuckDB SQL over the raw tables -------------------------
 
 # Canonical review versions: latest creation date, undated first, ties to the last row.
@@ -1138,3 +1155,21 @@ SELECT order_status, n::BIGINT AS orders,
 FROM s
 ORDER BY 1 NULLS LAST
 """
+
+DELIVERY_TIME_PERCENTILES_SQL = """
+WITH c AS (SELECT DISTINCT customer_id, customer_state FROM customers),
+d AS (
+  SELECT o.customer_id,
+         (o.order_delivered_customer_date::DATE - o.order_purchase_timestamp::DATE)::BIGINT
+           AS delivery_days
+  FROM market_orders o
+  WHERE o.order_delivered_customer_date IS NOT NULL
+    AND o.order_id IN (SELECT order_id FROM order_items)
+)
+SELECT c.customer_state, count(*)::BIGINT AS orders,
+       quantile_cont(d.delivery_days, 0.5)::DOUBLE AS median_days,
+       quantile_cont(d.delivery_days, 0.9)::DOUBLE AS p90_days
+FROM d JOIN c ON d.customer_id = c.customer_id
+GROUP BY 1
+ORDER BY 1
+"""

@@ -224,6 +224,11 @@ def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
     return A.order_status_mix(Marketplace(spark, folder).orders)
 
 
+def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return A.delivery_time_percentiles(m.orders, m.items, m.customers)
+
+
 # --- Cleaning operators on the raw tables ---------------------------------------------
 
 
