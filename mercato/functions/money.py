@@ -49,8 +49,9 @@ def rounded_quotient(numerator: Column, denominator: Column, digits: int = 0) ->
     gives NULL.  The result is the quotient scaled by ``10**digits`` so that the caller
     decides the decimal type (see :func:`scaled_to_decimal`).
     """
-    num = numerator.cast("long")
-    den = denominator.cast("long")
+    # Decimals of 38 digits, as cents times the scale outgrow a long at large totals.
+    num = numerator.cast(DecimalType(38, 0))
+    den = denominator.cast(DecimalType(38, 0))
     scale = 10 ** digits
     twice = F.abs(num) * F.lit(2 * scale) + den
     magnitude = F.call_function("div", twice, den * F.lit(2))
@@ -66,4 +67,4 @@ def ratio_decimal(numerator: Column, denominator: Column, digits: int,
 
 def percent(part: Column, whole: Column, precision: int = 5) -> Column:
     """``100 * part / whole`` rounded half up to 2 decimals, NULL when ``whole`` is 0."""
-    return ratio_decimal(part.cast("long") * F.lit(100), whole, 2, precision)
+    return ratio_decimal(part.cast(DecimalType(38, 0)) * F.lit(100), whole, 2, precision)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -126,18 +127,27 @@ def check_columns(df: DataFrame, contract: TableContract) -> None:
 COERCE_PREFIX = "__coerce_"
 
 
+def _loses_fraction(value: Column, target: str) -> Column:
+    """True where an integer type would drop a fraction of the value."""
+    if target not in ("tinyint", "smallint", "int", "integer", "bigint", "long"):
+        return F.lit(False)
+    number = value.try_cast("double")
+    return F.coalesce(number != F.floor(number), F.lit(False))
+
+
 def coerce(df: DataFrame, contract: TableContract) -> tuple[DataFrame, list[Rule]]:
     """Cast declared columns to their types; return the frame and a rule per cast.
 
     A value that cannot be cast becomes NULL and counts as a ``coerce`` violation
-    (non-NULL before, NULL after).  The frame carries one ``__coerce_<name>`` flag
+    (non-NULL before, NULL after), and so does a fraction cast to an integer.  The frame carries one ``__coerce_<name>`` flag
     column per cast for the report; :func:`drop_coerce_flags` removes them.
     """
     types = dict(df.dtypes)
     targets = {n: t for n, t in contract.columns.items() if n in types and types[n] != t}
     if not targets:
         return df, []
-    flags = {f"{COERCE_PREFIX}{n}": F.col(n).isNotNull() & F.col(n).try_cast(t).isNull()
+    flags = {f"{COERCE_PREFIX}{n}": F.col(n).isNotNull() & (
+                 F.col(n).try_cast(t).isNull() | _loses_fraction(F.col(n), t))
              for n, t in targets.items()}
     out = df.withColumns(flags).withColumns(
         {n: F.col(n).try_cast(t) for n, t in targets.items()})
@@ -250,9 +260,26 @@ def observe_rules(df: DataFrame, table: str, rules: Sequence[Rule]
     return df.observe(observation, *metrics), observation, value_rules
 
 
-def observed_failures(table: str, observation: Observation, rules: Sequence[Rule]
-                      ) -> list[tuple]:
-    """Rules with violations, from an observation filled by a finished action."""
-    got = observation.get
+def observed_metrics(observation: Observation) -> dict | None:
+    """The metrics of a finished action, or None if it had none.
+
+    Spark drops a step without rows from a running plan, and its metrics with it.
+    """
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return None
+
+
+def observed_failures(table: str, observation: Observation, rules: Sequence[Rule],
+                      source: DataFrame) -> list[tuple]:
+    """Rules with violations, from an observation filled by a finished action.
+
+    Without metrics the rules are counted on ``source``, the frame that was observed.
+    """
+    got = observed_metrics(observation)
+    if got is None and rules:
+        got = source.agg(*[F.count_if(F.coalesce(r.violated(), F.lit(False))).alias(f"v{i}")
+                           for i, r in enumerate(rules)]).first()
     return [(table, r.column, r.rule, int(got[f"v{i}"]))
             for i, r in enumerate(rules) if got[f"v{i}"]]

@@ -7,7 +7,7 @@ silently picking a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import date_key
@@ -28,6 +28,25 @@ def dim_customers(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "customer_city", "customer_state").distinct()
 
 
+def one_row_per_key(dimension: DataFrame, key: str) -> DataFrame:
+    """``dimension`` as it is, or a failing job if rows with one key differ."""
+    others = F.struct(*[c for c in dimension.columns if c != key])
+    grouped = dimension.groupBy(key).agg(F.min(others).alias("row"), F.max(others).alias("other"))
+    differs = F.concat(F.lit(f"conflicting rows for {key} "), F.col(key))
+    checked = F.when(F.col("row") == F.col("other"), F.col("row")).otherwise(F.raise_error(differs))
+    return grouped.select(key, checked.alias("row")).select(
+        *[F.col(c) if c == key else F.col(f"row.{c}") for c in dimension.columns])
+
+
+def required(facts: DataFrame, columns: tuple[str, ...], key: str) -> DataFrame:
+    """``facts`` as they are, or a failing job if one of ``columns`` is NULL somewhere."""
+    def value(name: str) -> Column:
+        missing = F.concat(F.lit(f"no {name} for {key} "), F.col(key))
+        return F.coalesce(F.col(name), F.raise_error(missing).cast(facts.schema[name].dataType))
+
+    return facts.withColumns({name: value(name) for name in columns})
+
+
 def dim_products(products_translated: DataFrame) -> DataFrame:
     """Distinct (product_id, category, English category) of translated products."""
     return products_translated.select(

@@ -182,7 +182,7 @@ def review_score_by_category(items: DataFrame, products: DataFrame,
                         .select("order_id", "category").distinct())
     canonical = reviews_canonical(reviews, columns=("order_id", "review_score"))
     pairs = (canonical.join(order_categories, "order_id")
-             .select("review_id", "category", "review_score").distinct())
+             .select("category", "review_score"))
     low = F.count_if(F.col("review_score") <= LOW_SCORE)
     return (pairs.groupBy("category")
             .agg(F.count(F.lit(1)).alias("reviews"),

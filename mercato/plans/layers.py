@@ -30,7 +30,7 @@ from mercato.operators.contracts import (
     ContractViolation,
     Rule,
     observe_rules,
-    observed_failures,
+    observed_failures, observed_metrics,
     check_columns,
     coerce,
     contract_report,
@@ -279,7 +279,7 @@ def run_bronze(spark: SparkSession, raw_dir: str, out_dir: str,
         if name in raw:
             typed, rules, helpers = bronze_checked(raw[name], name)
             observed, observation, rules = observe_rules(typed, name, rules)
-            checked[name] = (observed.drop(*helpers), (observation, rules))
+            checked[name] = (observed.drop(*helpers), (observation, rules, typed))
     return write_checked_layer(spark, checked, out_dir)
 
 
@@ -291,26 +291,28 @@ def run_silver(spark: SparkSession, bronze_paths: dict[str, str], out_dir: str)
     checked = {}
     for name, frame in bronze.items():
         observed, observation, rules = observe_rules(frame, name, contracts[name].rules)
-        checked[name] = (silver_table(name, observed, bronze), (observation, rules))
+        checked[name] = (silver_table(name, observed, bronze), (observation, rules, frame))
     return write_checked_layer(spark, checked, out_dir)
 
 
 def write_checked_layer(spark: SparkSession, checked: dict[str, tuple], folder: str) -> Layer:
     """Write frames whose contract rules are observed during the write itself.
 
-    ``checked`` maps a name to (frame, (observation, rules)), the observation sitting
-    on the frame's input.  Each table is therefore scanned once.  If any rule is
+    ``checked`` maps a name to (frame, (observation, rules, source)), the observation
+    sitting on ``source``, the frame's input.  Each table is therefore scanned once.  If any rule is
     broken, the table folders this call wrote are removed again and
     :class:`ContractViolation` is raised, so no part of the layer is left behind.
     """
     paths = {name: f"{folder.rstrip('/')}/{name}" for name in checked}
 
     def write(name: str) -> tuple[int, list[tuple]]:
-        frame, (observation, rules) = checked[name]
+        frame, observed = checked[name]
         counted = Observation(f"rows_{name}")
         frame.observe(counted, F.count(F.lit(1)).alias("rows")) \
             .write.mode("errorifexists").parquet(paths[name])
-        return int(counted.get["rows"]), observed_failures(name, observation, rules)
+        metrics = observed_metrics(counted)
+        rows = metrics["rows"] if metrics else spark.read.parquet(paths[name]).count()
+        return int(rows), observed_failures(name, *observed)
 
     with ThreadPoolExecutor(max_workers=min(LAYER_WRITERS, max(1, len(checked)))) as pool:
         futures = {name: pool.submit(write, name) for name in checked}

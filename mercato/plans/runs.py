@@ -294,7 +294,7 @@ def lenient_int_cast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return S.dim_customers(Marketplace(spark, folder).customers)
+    return S.one_row_per_key(S.dim_customers(Marketplace(spark, folder).customers), "customer_id")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,12 +321,14 @@ def dim_date_from_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return S.fact_orders(Marketplace(spark, folder).orders)
+    return S.required(S.fact_orders(Marketplace(spark, folder).orders),
+                      ("customer_id", "order_purchase_timestamp"), "order_id")
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
-    return S.fact_order_items(m.items, m.orders)
+    return S.required(S.fact_order_items(m.items, m.orders),
+                      ("customer_id", "purchase_date_id"), "order_id")
 
 
 def aux_order_payments(spark: SparkSession, folder: str) -> DataFrame:
