@@ -82,8 +82,9 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id",
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
         _DIGEST)
     suspects = digests.where(may_repeat)
-    groups = suspects.groupBy(_DIGEST).agg(F.max("doc_id").alias("keep_id"),
-                                           F.count("*").alias("group_size"))
+    # Stored, so that the join deals out both sides anew and can split a large group.
+    groups = stored(suspects.groupBy(_DIGEST).agg(F.max("doc_id").alias("keep_id"),
+                                                  F.count("*").alias("group_size")), "copy-groups")
     grouped = suspects.join(groups, _DIGEST).select("doc_id", "keep_id", "group_size", _DIGEST)
     return single.unionByName(grouped).select(
         "doc_id", "keep_id", "group_size",

@@ -116,7 +116,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int =
     pivots = stored(prints.select("fingerprint", _pivot_distances(F.col("fingerprint")).alias("row")),
                     "pivot-distances")
     keyed = pivots.select("fingerprint", F.explode(_block_keys(F.col("row"))).alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key-sizes")
     shared = stored(keyed.join(sizes, "key"), "fingerprint-candidates")
 
     table = shared.where(F.col("n") <= crowd).join(pivots, "fingerprint")
