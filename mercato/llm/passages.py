@@ -104,12 +104,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, id_column: st
                         F.col(text_column).alias("text"))
     found = stored(texts.where("doc_id is not null").mapInArrow(_hash_runs(min_words), _RUN_SCHEMA),
                    "sentence-runs")
-    # A document id and a position in one number per column keep this aggregation in
-    # fixed-width buffers, which Spark hashes.
-    repeated = (found.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-                .where("n > 1").drop("n"))
+    # Stored, so that the joins deal out both sides anew and can split a common run.
+    repeated = stored(found.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
+                      .where("n > 1").drop("n"), "run-sizes")
     members = stored(found.join(repeated, "run"), "repeated-runs")
-    first = (members.where("doc_id = first_doc").groupBy("run").agg(F.min("first").alias("first_word")))
+    first = stored(members.where("doc_id = first_doc").groupBy("run").agg(
+        F.min("first").alias("first_word")), "first-runs")
     later = members.join(first, "run").where("doc_id != first_doc or first != first_word")
     spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     cut = texts.join(spans, "doc_id", "left").mapInArrow(
