@@ -2,13 +2,14 @@
 
 Every function here takes a session and the folder holding the raw Parquet extracts
 and returns a DataFrame.  Jobs that write (layers, exports, the warehouse, the merged
-orders) write under the session's shared folder (``spark.checkpoint.dir``), each run
-into a new sub-folder, and return their report.
+orders) write under the session's shared folder (``spark.checkpoint.dir``) and return
+their report.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from mercato.functions.text import null_if_token
 from mercato.operators import cleaning as C
 from mercato.operators import profiling as P
 from mercato.operators import star as S
-from mercato.operators.contracts import enforce
 from mercato.operators.upsert import keyed_upsert
 from mercato.plans import analytics as A
 from mercato.plans import audits as AU
@@ -27,14 +27,16 @@ from mercato.plans import kpis as K
 from mercato.plans import layers as L
 from mercato.plans.contracts import PRODUCT_COUNTS
 from mercato.plans.duckdb_sql import NULL_TOKENS_SQL
-from mercato.session import new_run_dir
+from mercato.session import new_run_dir, shared_dir
 from mercato.sources import csv as CSV
 from mercato.sources import tables as T
 from mercato.sources import warehouse as W
+from mercato.sources.files import delete_tree
 from mercato.sources.tables import Marketplace
 from mercato.streaming.orders_stream import apply_change_feed
 
 DEFAULT_DATABASE = "marketplace"
+EXPORT_DATABASE = "silver_csv"
 
 # --- Sales and delivery indicators ----------------------------------------------------
 
@@ -450,11 +452,31 @@ def export_silver_csv(spark: SparkSession, silver_paths: dict[str, str],
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
 
 
+def publish_csv_export(spark: SparkSession, silver_paths: dict[str, str], out_dir: str,
+                       database: str = EXPORT_DATABASE) -> None:
+    """Make the CSV folders under ``out_dir`` the tables of ``database``, in place of those
+    of an earlier export.  Readers find the latest export there, whatever its folder."""
+    W.ensure_database(spark, database)
+    for name, path in silver_paths.items():
+        table = spark.read.parquet(path).drop(T.ORDER_COLUMN)
+        W.replace_csv_table(spark, f"{database}.{name}", table.schema, f"{out_dir}/{name}")
+
+
 def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export Silver as CSV; the tables of ``silver_csv`` then show this export."""
     work = new_run_dir(spark, "layers")
     bronze = L.run_bronze(spark, folder, f"{work}/bronze")
     silver = L.run_silver(spark, bronze, f"{work}/silver")
-    return export_silver_csv(spark, silver, f"{work}/silver_csv")
+    report = export_silver_csv(spark, silver, f"{work}/silver_csv")
+    publish_csv_export(spark, silver, f"{work}/silver_csv")
+    _drop_layers(spark, work)
+    return report
+
+
+def _drop_layers(spark: SparkSession, work: str) -> None:
+    """Remove the Bronze and Silver files that this run wrote on its way."""
+    for layer in ("bronze", "silver"):
+        delete_tree(spark, f"{work}/{layer}")
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE,
@@ -466,22 +488,24 @@ def refresh_warehouse(spark: SparkSession, folder: str, database: str = DEFAULT_
     ``raw_format`` is ``parquet`` (one ``<table>.parquet`` per table) or ``csv`` (one
     ``<prefix><table><suffix>.csv`` per table, read as text and typed by Bronze).
 
-    Every Gold contract is checked before the catalog is touched, so a violation leaves
-    the previous run's tables as they were; a rerun replaces every table.  The CSV
-    export and the Gold load only read Silver, so they run side by side.
+    Gold is built once, beside the tables in use, and replaces them when every contract
+    holds; a failure leaves the previous run's tables as they were.  The CSV export and
+    the Gold load only read Silver, so they run side by side.  The Bronze and Silver files
+    stay only if ``work_dir`` says where to keep them.
     """
     work = work_dir or new_run_dir(spark, "refresh")
     raw = (L.read_csv_extract(spark, folder, csv_prefix, csv_suffix)
            if raw_format == "csv" else None)
     bronze = L.run_bronze(spark, folder, f"{work}/bronze", raw)
     silver = L.run_silver(spark, bronze, f"{work}/silver")
-    gold = L.gold_layer(L.read_layer(spark, silver))
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    with ThreadPoolExecutor(max_workers=1) as pool:
         export = pool.submit(export_silver_csv, spark, silver, f"{work}/silver_csv")
-        enforce(L.gold_report(gold))
-        W.star_schema_create(spark, database)
-        W.gold_load(spark, gold, "replace", database)
+        W.gold_load(spark, L.gold_layer(L.read_layer(spark, silver)), "replace", database,
+                    W.fact_buckets(silver.rows[T.ITEMS]))
         export.result()
+    publish_csv_export(spark, silver, f"{work}/silver_csv")
+    if work_dir is None:
+        _drop_layers(spark, work)
     return W.load_sanity_report(spark, database)
 
 
@@ -489,18 +513,26 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_warehouse(spark, folder)
 
 
-def kpi_report(spark: SparkSession, database: str = DEFAULT_DATABASE) -> dict[str, DataFrame]:
-    """The nine indicator SQL files shipped with the package, run on the warehouse."""
+def kpi_report(spark: SparkSession, database: str | None = None,
+               views: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The nine indicator SQL files shipped with the package, run on a loaded warehouse
+    (``database``) or on star tables given as ``views``."""
     from mercato.plans.sql import KPI_FILES
-    return {name: W.sql_file_query(spark, path, database=database)
+    return {name: W.sql_file_query(spark, path, views, database)
             for name, path in KPI_FILES.items()}
 
 
+def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The star schema over the raw tables of ``folder``, computed as far as it is read."""
+    bronze, _ = L.bronze_layer(T.read_tables(spark, folder))
+    return L.gold_layer(L.silver_layer(bronze))
+
+
 def kpi_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the warehouse from ``folder`` then run the nine indicator SQL files as
-    one reporting job; returns (report, row as JSON)."""
-    refresh_warehouse(spark, folder)
-    parts = [W.as_json_rows(name, df) for name, df in kpi_report(spark).items()]
+    """Run the nine indicator SQL files over the star schema of ``folder`` as one
+    reporting job; returns (report, row as JSON)."""
+    reports = kpi_report(spark, views=star_tables(spark, folder))
+    parts = [W.as_json_rows(name, df) for name, df in reports.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -524,24 +556,29 @@ def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def orders_change_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the change feed as a stream to the orders table; resumes from its
-    checkpoint when rerun with the same folders."""
-    work = new_run_dir(spark, "orders_stream")
-    m = Marketplace(spark, folder)
-    return apply_change_feed(spark, T.table_path(folder, T.ORDER_UPDATES),
-                             m.orders.select(*S.ORDER_COLUMNS),
+def orders_change_stream(spark: SparkSession, folder: str,
+                         work_dir: str | None = None) -> DataFrame:
+    """Apply the change feed as a stream to the orders table.
+
+    The table and the stream's progress live in ``work_dir``, by default a folder of the
+    shared one that belongs to this feed, so a later call goes on where this one stopped.
+    """
+    feed = T.table_path(folder, T.ORDER_UPDATES)
+    work = work_dir or f"{shared_dir(spark)}/orders_stream-{sha256(feed.encode()).hexdigest()[:12]}"
+    return apply_change_feed(spark, feed, Marketplace(spark, folder).orders.select(*S.ORDER_COLUMNS),
                              f"{work}/table", f"{work}/checkpoint")
 
 
 def gold_load(spark: SparkSession, folder: str, mode: str = "replace",
               database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Build and validate Gold from ``folder``, then load it into the catalog."""
+    """Build Gold from ``folder`` and load it into the catalog, if it keeps its contracts."""
     work = new_run_dir(spark, "layers")
     bronze = L.run_bronze(spark, folder, f"{work}/bronze")
     silver = L.run_silver(spark, bronze, f"{work}/silver")
-    gold = L.run_gold(spark, silver, f"{work}/gold")
-    return W.gold_load(spark, L.read_layer(spark, gold), mode, database)
+    report = W.gold_load(spark, L.gold_layer(L.read_layer(spark, silver)), mode, database,
+                         W.fact_buckets(silver.rows[T.ITEMS]))
+    _drop_layers(spark, work)
+    return report
 
 
 def load_sanity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -551,12 +588,10 @@ def load_sanity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_file_query(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Refresh the warehouse from ``folder`` and run one SQL file against it (by
-    default the shipped monthly revenue query)."""
+    """Run one SQL file (by default the shipped monthly revenue query) over the star schema
+    of ``folder``.  Only the tables that the SQL names are built."""
     from mercato.plans.sql import KPI_FILES
-    refresh_warehouse(spark, folder)
-    return W.sql_file_query(spark, path or KPI_FILES["monthly_revenue"],
-                            database=DEFAULT_DATABASE)
+    return W.sql_file_query(spark, path or KPI_FILES["monthly_revenue"], star_tables(spark, folder))
 
 
 # --- Statements in DuckDB SQL over the raw tables ---------------------------

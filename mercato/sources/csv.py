@@ -8,7 +8,7 @@ cleaned.  Exports write one folder per table that reads back to the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,14 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Only an unquoted empty field is NULL; a quoted "" stays an empty string.
+EXPORT_READ_OPTIONS = READ_OPTIONS | {
+    "ignoreLeadingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "timestampNTZFormat": TIMESTAMP_TEXT,
+}
+
 
 def clean_headers(df: DataFrame) -> DataFrame:
     """Drop byte-order marks and outer white space from every column name."""
@@ -96,13 +104,9 @@ def write_csv_table(df: DataFrame, path: str, drop: Sequence[str] = (),
 
 def read_csv_export(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read back a folder written by :func:`write_csv_table`."""
-    options = dict(READ_OPTIONS)
-    # Only an unquoted empty field is NULL; a quoted "" stays an empty string.
-    options.update({"ignoreLeadingWhiteSpace": "false", "nullValue": "\u0000",
-                    "emptyValue": ""})
-    reader = spark.read.options(**options)
+    reader = spark.read.options(**EXPORT_READ_OPTIONS)
     if schema is not None:
-        reader = reader.schema(schema).option("timestampNTZFormat", TIMESTAMP_TEXT)
+        reader = reader.schema(schema)
     return reader.csv(path)
 
 
@@ -121,14 +125,18 @@ def table_name_of(file_name: str, prefix: str = "", suffix: str = "",
 
 
 def directory_ingest(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "",
-                     extension: str = ".csv") -> dict[str, DataFrame]:
+                     extension: str = ".csv",
+                     single_line: Collection[str] = ()) -> dict[str, DataFrame]:
     """Load every CSV file of ``folder`` as a table named after its file stem.
 
-    Only file names are listed on the driver; each table is read by the executors.
+    Only file names are listed on the driver; each table is read by the executors.  A file
+    of a table in ``single_line``, whose fields hold no line breaks, is split between
+    tasks; any other file is read by one task.
     """
     tables = {}
     for name, is_dir in sorted(list_children(spark, folder)):
         table = None if is_dir else table_name_of(name, prefix, suffix, extension)
         if table:
-            tables[table] = read_csv_table(spark, f"{folder.rstrip('/')}/{name}")
+            tables[table] = read_csv_table(spark, f"{folder.rstrip('/')}/{name}",
+                                           multiline=table not in single_line)
     return tables

@@ -1,8 +1,8 @@
 """The star schema in the Spark catalog: create, load, query and check.
 
 Tables are Parquet catalog tables.  Their DDL is generated from the Gold contracts, so
-the schema is declared once.  Parquet tables enforce neither keys nor NOT NULL, which
-is why the Gold job validates every table before anything is loaded.
+the schema is declared once.  Parquet tables enforce neither keys nor NOT NULL, so a load
+builds its tables beside those in use and checks them before they take over.
 """
 
 from __future__ import annotations
@@ -12,20 +12,29 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from mercato.operators.contracts import contract_report, enforce
 from mercato.operators.profiling import table_presence
-from mercato.operators.star import AUXILIARIES, DIMENSIONS, FACTS, GOLD_TABLES
+from mercato.operators.star import GOLD_TABLES
 from mercato.plans.contracts import gold_contracts
 from mercato.session import new_run_dir
-from mercato.sources.tables import ORDER_COLUMN
+from mercato.sources.csv import EXPORT_READ_OPTIONS
+from mercato.sources.files import delete_tree
 
-LOAD_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+LOAD_MODES = ("replace", "append", "fail")
 
 # The two facts are bucketed by order id, so joins of orders with their lines read
-# matching buckets side by side instead of shuffling both tables.  Raise the bucket
-# count with the data (a bucket of a few hundred MB per file is a good size).
-FACT_BUCKETS = 16
+# matching buckets side by side instead of shuffling both tables.
 BUCKETED = {"fact_orders": "order_id", "fact_order_items": "order_id"}
+ROWS_PER_BUCKET = 2_000_000
+LEAST_BUCKETS = 8
+
+
+def fact_buckets(rows: int) -> int:
+    """Buckets for facts of up to ``rows`` rows: files of a few hundred MB, and never so
+    few that a small warehouse loads in one task."""
+    return max(LEAST_BUCKETS, -(-rows // ROWS_PER_BUCKET))
 
 
 def qualified(name: str, database: str | None) -> str:
@@ -42,14 +51,15 @@ def _column_list(name: str) -> str:
     return ", ".join(f"`{c}` {t.upper()}" for c, t in contract.columns.items())
 
 
-def _table_options(name: str, location: str | None, buckets: int = FACT_BUCKETS) -> str:
+def _table_options(name: str, location: str | None, buckets: int = LEAST_BUCKETS) -> str:
     clustered = (f" CLUSTERED BY (`{BUCKETED[name]}`) INTO {buckets} BUCKETS"
                  if name in BUCKETED else "")
     where = f" LOCATION '{location}'" if location else ""
     return f"USING parquet{clustered}{where}"
 
 
-def star_schema_ddl(database: str | None = None, location_root: str | None = None) -> list[str]:
+def star_schema_ddl(database: str | None = None, location_root: str | None = None,
+                    buckets: int = LEAST_BUCKETS) -> list[str]:
     """``CREATE TABLE`` statements of the eight Gold tables, from their contracts.
 
     With ``location_root`` each table is created at ``<location_root>/<table>``.
@@ -58,7 +68,7 @@ def star_schema_ddl(database: str | None = None, location_root: str | None = Non
     for name in gold_contracts():
         location = f"{location_root.rstrip('/')}/{name}" if location_root else None
         statements.append(f"CREATE TABLE {qualified(name, database)} ({_column_list(name)}) "
-                          f"{_table_options(name, location)}")
+                          f"{_table_options(name, location, buckets)}")
     return statements
 
 
@@ -67,7 +77,8 @@ def _fresh_location(spark: SparkSession, database: str | None) -> str:
 
 
 def star_schema_create(spark: SparkSession, database: str | None = None,
-                       location_root: str | None = None) -> None:
+                       location_root: str | None = None,
+                       buckets: int = LEAST_BUCKETS) -> None:
     """Drop and recreate the eight Gold tables, empty.
 
     The tables are created at a new location under the session's shared folder (or
@@ -77,49 +88,96 @@ def star_schema_create(spark: SparkSession, database: str | None = None,
     ensure_database(spark, database)
     root = location_root or _fresh_location(spark, database)
     for name in GOLD_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
-    for statement in star_schema_ddl(database, root):
+        _drop_entry(spark, qualified(name, database))
+    for statement in star_schema_ddl(database, root, buckets):
         spark.sql(statement)
 
 
-def _load_one(spark: SparkSession, name: str, df: DataFrame, mode: str,
-              database: str | None, root: str) -> None:
-    target = qualified(name, database)
-    df = df.drop(ORDER_COLUMN) if ORDER_COLUMN in df.columns else df
-    if not spark.catalog.tableExists(target.replace("`", "")):
-        spark.sql(f"CREATE TABLE {target} ({_column_list(name)}) "
-                  f"{_table_options(name, root.rstrip('/') + '/' + name)}")
-    columns = spark.table(target).columns
-    df.select(*columns).write.insertInto(target.replace("`", ""), overwrite=(mode == "replace"))
+def _drop_entry(spark: SparkSession, target: str) -> None:
+    """Take a table out of the catalog.  Its files stay where they are."""
+    name = target.replace("`", "")
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise RuntimeError(f"{name} was not made by a warehouse load; dropping it would delete its rows")
+    spark.sql(f"DROP TABLE {target}")
+
+
+def _insert(df: DataFrame, name: str, target: str, buckets: int) -> None:
+    """Add rows to a Gold table; each bucket is written by one task, as one file."""
+    rows = df.select(*gold_contracts()[name].columns)
+    if name in BUCKETED:
+        rows = rows.repartition(buckets, BUCKETED[name])
+    rows.write.insertInto(target.replace("`", ""))
+
+
+def _bucket_count(spark: SparkSession, target: str) -> int:
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {target}").collect()}
+    return int(details.get("Num Buckets", 1))
+
+
+def _publish(spark: SparkSession, tables: Mapping[str, DataFrame], names: list[str],
+             database: str | None, buckets: int) -> None:
+    """Build tables under passing names, check them, then let them take their real names.
+
+    The tables in use are not touched before all new ones are complete and keep their
+    contracts.  If anything fails, what was built is removed again.
+    """
+    root = _fresh_location(spark, database)
+    run = root.rsplit("-", 1)[-1]
+    staged = {name: qualified(f"{name}_{run}", database) for name in names}
+
+    def build(name: str) -> None:
+        spark.sql(f"CREATE TABLE {staged[name]} ({_column_list(name)}) "
+                  f"{_table_options(name, f'{root}/{name}', buckets)}")
+        _insert(tables[name], name, staged[name], buckets)
+        enforce(contract_report(spark.table(staged[name]), gold_contracts()[name]))
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            list(pool.map(build, names))
+    except Exception:
+        for target in staged.values():
+            spark.sql(f"DROP TABLE IF EXISTS {target}")
+        delete_tree(spark, root)
+        raise
+    for name in names:
+        _drop_entry(spark, qualified(name, database))
+        spark.sql(f"ALTER TABLE {staged[name]} RENAME TO {qualified(name, database)}")
 
 
 def gold_load(spark: SparkSession, tables: Mapping[str, DataFrame], mode: str = "replace",
-              database: str | None = None) -> DataFrame:
-    """Load Gold tables: dimensions, then facts, then auxiliaries.
+              database: str | None = None, buckets: int = LEAST_BUCKETS) -> DataFrame:
+    """Load Gold tables in the order dimensions, facts, auxiliaries.
 
     ``replace`` leaves exactly the new rows, ``append`` adds them and ``fail`` raises
-    if a table exists.  Unknown names are skipped.  Tables of one group load as
-    concurrent jobs; a group starts only when the one before it is loaded.  Returns
+    if a table exists.  Unknown names are skipped.  New tables are built and checked
+    against their contracts before the first one takes its place, so a failed load leaves
+    the earlier tables readable.  ``buckets`` is the number of files per fact (see
+    :func:`fact_buckets`); appended rows keep the table's own number.  Returns
     (table_name, rows) with each catalog table's row count afterwards.
     """
     if mode not in LOAD_MODES:
-        raise ValueError(f"unknown load mode {mode!r}; use one of {sorted(LOAD_MODES)}")
+        raise ValueError(f"unknown load mode {mode!r}; use one of {LOAD_MODES}")
     ensure_database(spark, database)
-    if mode == "fail":
-        for name in GOLD_TABLES:
-            target = qualified(name, database).replace("`", "")
-            if name in tables and spark.catalog.tableExists(target):
-                raise RuntimeError(f"table {target} already exists")
-    loaded = []
-    root = _fresh_location(spark, database)
-    for group in (DIMENSIONS, FACTS, AUXILIARIES):
-        names = [n for n in group if n in tables]
-        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-            for future in [pool.submit(_load_one, spark, n, tables[n], mode, database, root)
-                           for n in names]:
-                future.result()
-        loaded.extend(names)
-    return table_presence(spark, loaded, database).select("table_name", "rows")
+    names = [n for n in GOLD_TABLES if n in tables]
+    present = [n for n in names if spark.catalog.tableExists(qualified(n, database).replace("`", ""))]
+    if mode == "fail" and present:
+        raise RuntimeError(f"tables already exist: {', '.join(present)}")
+    if mode == "append":
+        for name in present:
+            target = qualified(name, database)
+            _insert(tables[name], name, target, _bucket_count(spark, target))
+    new = [n for n in names if mode != "append" or n not in present]
+    if new:
+        _publish(spark, tables, new, database, buckets)
+    return table_presence(spark, names, database).select("table_name", "rows")
+
+
+def replace_csv_table(spark: SparkSession, target: str, schema: StructType, path: str) -> None:
+    """Make ``target`` the catalog's name for an exported CSV folder."""
+    _drop_entry(spark, target)
+    spark.catalog.createTable(target, path, "csv", schema, **EXPORT_READ_OPTIONS)
 
 
 def load_sanity_report(spark: SparkSession, database: str | None = None) -> DataFrame:
@@ -135,9 +193,9 @@ def strip_sql_text(text: str) -> str:
     return text
 
 
-def read_sql_file(path: str) -> str:
-    with open(path, encoding="utf-8-sig") as handle:
-        return strip_sql_text(handle.read())
+def read_sql_file(spark: SparkSession, path: str) -> str:
+    """The text of a SQL file, on the driver's disk or on any storage Spark reads."""
+    return strip_sql_text(spark.read.text(path, wholetext=True).first()[0])
 
 
 def sql_file_query(spark: SparkSession, path: str,
@@ -145,14 +203,23 @@ def sql_file_query(spark: SparkSession, path: str,
                    database: str | None = None) -> DataFrame:
     """Run the SQL in ``path`` (byte-order mark tolerated) and return its result.
 
-    ``views`` are registered as temporary views first; ``database`` becomes the
-    current database so unqualified names reach the warehouse tables.
+    Unqualified names reach the tables of ``database``, or the DataFrames in ``views``.
+    Both hold for this one statement: the session's current database and its temporary
+    views are afterwards as they were.  A view that exists already is an error.
     """
-    for name, df in (views or {}).items():
-        df.createOrReplaceTempView(name)
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    return spark.sql(read_sql_file(path))
+    statement = read_sql_file(spark, path)
+    before, added = spark.catalog.currentDatabase(), []
+    try:
+        for name, df in (views or {}).items():
+            df.createTempView(name)
+            added.append(name)
+        if database:
+            spark.catalog.setCurrentDatabase(database)
+        return spark.sql(statement)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+        for name in added:
+            spark.catalog.dropTempView(name)
 
 
 def as_json_rows(name: str, df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mercato.operators.contracts import ContractViolation
 from mercato.plans import layers as L
 from mercato.plans import runs
+from mercato.session import local_path, shared_dir
 from mercato.sources import tables as T
 from mercato.sources import warehouse as W
 
@@ -90,6 +91,63 @@ def test_gold_load_modes(spark, sf0001, scratch_dir):
     assert report and not any(report.values())
 
 
+def _parquet_files(folder):
+    return [f for f in os.listdir(folder) if f.endswith(".parquet")]
+
+
+def test_each_fact_has_one_file_per_bucket(spark, sf0001):
+    W.gold_load(spark, runs.star_tables(spark, sf0001), "replace", "buckets_db", buckets=5)
+    for name in W.BUCKETED:
+        location = {r.col_name: r.data_type for r in
+                    spark.sql(f"DESCRIBE EXTENDED buckets_db.{name}").collect()}["Location"]
+        assert len(_parquet_files(local_path(location))) == 5
+    assert W.fact_buckets(0) == W.LEAST_BUCKETS
+    assert W.fact_buckets(100 * W.ROWS_PER_BUCKET + 1) == 101
+
+
+def test_failed_load_leaves_earlier_tables_and_no_files(spark, sf0001):
+    good = runs.star_tables(spark, sf0001)
+    before = _counts(W.gold_load(spark, good, "replace", "kept_db"))
+    folders = set(os.listdir(local_path(shared_dir(spark))))
+    twice = good["dim_sellers"].unionAll(good["dim_sellers"])
+    with pytest.raises(ContractViolation):
+        W.gold_load(spark, good | {"dim_sellers": twice}, "replace", "kept_db")
+    assert {n: spark.table(f"kept_db.{n}").count() for n in before} == before
+    assert {t.name for t in spark.catalog.listTables("kept_db")} == set(before)
+    assert set(os.listdir(local_path(shared_dir(spark)))) == folders
+
+
+def test_load_does_not_drop_a_table_that_owns_its_files(spark, sf0001):
+    spark.sql("CREATE DATABASE IF NOT EXISTS owned_db")
+    spark.range(3).write.mode("overwrite").saveAsTable("owned_db.dim_sellers")
+    sellers = {"dim_sellers": runs.star_tables(spark, sf0001)["dim_sellers"]}
+    with pytest.raises(RuntimeError, match="would delete"):
+        W.gold_load(spark, sellers, "replace", "owned_db")
+    assert spark.table("owned_db.dim_sellers").count() == 3
+
+
+def test_sql_reads_only_the_tables_it_names_and_leaves_the_session_alone(spark, sf0001, scratch_dir):
+    path = os.path.join(scratch_dir, "sellers.sql")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("SELECT count(*) AS n FROM dim_sellers")
+    result = runs.sql_file_query(spark, sf0001, path)
+    assert {os.path.basename(f) for f in result.inputFiles()} == {"sellers.parquet"}
+    assert result.first().n == T.read_table(spark, sf0001, T.SELLERS).count()
+    W.ensure_database(spark, "elsewhere_db")
+    W.sql_file_query(spark, path, {"dim_sellers": spark.range(2)}, "elsewhere_db")
+    assert spark.catalog.currentDatabase() == "default"
+    assert not spark.catalog.tableExists("dim_sellers")
+
+
+def test_second_csv_export_takes_the_place_of_the_first(spark, sf0001, odd):
+    runs.silver_csv_export(spark, odd)
+    rows = _counts(runs.silver_csv_export(spark, sf0001))
+    assert {n: spark.table(f"silver_csv.{n}").count() for n in rows} == rows
+    silver = runs.reviews_canonical(spark, sf0001).drop("ingest_seq")
+    exported = spark.table("silver_csv.order_reviews").select(*silver.columns)
+    assert exported.exceptAll(silver).count() == silver.exceptAll(exported).count() == 0
+
+
 def test_sql_file_query_tolerates_bom_and_semicolon(spark, scratch_dir):
     path = os.path.join(scratch_dir, "q.sql")
     with open(path, "w", encoding="utf-8") as out:
