@@ -10,6 +10,7 @@ layer back from its Parquet files also cuts the lineage between layers.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -244,8 +245,8 @@ def with_file_position(df: DataFrame) -> DataFrame:
     """Give raw CSV rows their extract position ``ingest_seq`` as a number.
 
     A position already in the file (as text) is cast.  Otherwise it is derived from the
-    read: a CSV file with multi-line fields is read by one task, whose rows keep file
-    order, so ``monotonically_increasing_id`` increases in file order and files follow
+    read: the parts of a split CSV file are equally long but for the last one, and tasks
+    take equal parts in file order, so ``monotonically_increasing_id`` increases in file order and files follow
     one another.  The same file listing always gives the same positions.
     """
     if T.ORDER_COLUMN in df.columns:
@@ -258,10 +259,11 @@ POSITIONED = (T.ORDERS, T.REVIEWS, T.GEOLOCATION)
 
 
 def read_csv_extract(spark: SparkSession, csv_dir: str, prefix: str = "",
-                     suffix: str = "") -> dict[str, DataFrame]:
+                     suffix: str = "", single_line: Collection[str] = ()) -> dict[str, DataFrame]:
     """The raw tables of a folder of CSV files (named prefix + table + suffix + .csv),
-    all text, with null tokens as NULL and extract positions where they matter."""
-    tables = directory_ingest(spark, csv_dir, prefix, suffix)
+    all text, with null tokens as NULL and extract positions where they matter.  Name in
+    ``single_line`` the tables without line breaks in their fields, to read them in parallel."""
+    tables = directory_ingest(spark, csv_dir, prefix, suffix, single_line=single_line)
     return {name: (with_file_position(df) if name in POSITIONED else df)
             for name, df in tables.items() if name in T.SOURCE_TABLES}
 

@@ -8,6 +8,7 @@ their report.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
@@ -481,12 +482,14 @@ def _drop_layers(spark: SparkSession, work: str) -> None:
 
 def refresh_warehouse(spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE,
                       work_dir: str | None = None, raw_format: str = "parquet",
-                      csv_prefix: str = "", csv_suffix: str = "") -> DataFrame:
+                      csv_prefix: str = "", csv_suffix: str = "",
+                      csv_single_line: Collection[str] = ()) -> DataFrame:
     """Full refresh: Bronze, Silver with CSV export, Gold, recreate and load the star
     schema, then report the eight catalog tables.
 
     ``raw_format`` is ``parquet`` (one ``<table>.parquet`` per table) or ``csv`` (one
-    ``<prefix><table><suffix>.csv`` per table, read as text and typed by Bronze).
+    ``<prefix><table><suffix>.csv`` per table, read as text and typed by Bronze;
+    files of the tables in ``csv_single_line`` hold no line breaks in fields and are split).
 
     Gold is built once, beside the tables in use, and replaces them when every contract
     holds; a failure leaves the previous run's tables as they were.  The CSV export and
@@ -494,7 +497,7 @@ def refresh_warehouse(spark: SparkSession, folder: str, database: str = DEFAULT_
     stay only if ``work_dir`` says where to keep them.
     """
     work = work_dir or new_run_dir(spark, "refresh")
-    raw = (L.read_csv_extract(spark, folder, csv_prefix, csv_suffix)
+    raw = (L.read_csv_extract(spark, folder, csv_prefix, csv_suffix, csv_single_line)
            if raw_format == "csv" else None)
     bronze = L.run_bronze(spark, folder, f"{work}/bronze", raw)
     silver = L.run_silver(spark, bronze, f"{work}/silver")

@@ -73,3 +73,19 @@ def test_positions_follow_file_order_without_a_position_column(spark, scratch_di
     seq = [r.ingest_seq for r in df.orderBy("ingest_seq").collect()]
     lats = [r.geolocation_lat for r in df.orderBy("ingest_seq").collect()]
     assert seq == sorted(seq) and len(set(seq)) == 2 and lats == ["1.0", "9.0"]
+
+
+def test_file_without_line_breaks_in_fields_is_split_between_tasks(spark, scratch_dir):
+    for name in ("long", "notes"):
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w", encoding="utf-8") as out:
+            out.write("n,text\n" + "".join(f"{i},row {i}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        tables = CSV.directory_ingest(spark, scratch_dir, single_line=["long"])
+        parts = {name: df.rdd.getNumPartitions() for name, df in tables.items()}
+        positions = [r.n for r in L.with_file_position(tables["long"]).orderBy("ingest_seq").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts["notes"] == 1 < parts["long"]
+    assert positions == [str(i) for i in range(20_000)]

@@ -183,7 +183,8 @@ def test_full_refresh_from_csv_files(spark, sf0001, scratch_dir):
         os.link(os.path.join(staging, part), os.path.join(folder, f"raw_{name}.csv"))
     from_csv = _counts(runs.refresh_warehouse(spark, folder, "csv_db",
                                               os.path.join(scratch_dir, "w1"),
-                                              raw_format="csv", csv_prefix="raw_"))
+                                              raw_format="csv", csv_prefix="raw_",
+                                              csv_single_line=["order_items", "geolocation"]))
     from_parquet = _counts(runs.refresh_warehouse(spark, sf0001, "parquet_db",
                                                   os.path.join(scratch_dir, "w2")))
     assert from_csv == from_parquet

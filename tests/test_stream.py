@@ -57,3 +57,13 @@ def test_stream_in_pieces_with_restart_equals_batch_merge(spark, sf001, scratch_
     again = apply_change_feed(spark, feed, base, table, checkpoint,
                               max_files_per_trigger=1, schema=updates.schema)
     assert _rows(again) == expected
+
+
+def test_later_call_resumes_from_saved_progress(spark, sf0001):
+    expected = _rows(runs.orders_upsert(spark, sf0001))
+    assert _rows(runs.orders_change_stream(spark, sf0001)) == expected
+    again = runs.orders_change_stream(spark, sf0001)
+    assert _rows(again) == expected
+    # The second call found nothing new, so the first one's batch is still the only one.
+    batches = {part for f in again.inputFiles() for part in f.split("/") if part.startswith("batch=")}
+    assert len(batches) == 1
