@@ -24,6 +24,7 @@ from mercato.operators import star as S
 from mercato.operators.upsert import keyed_upsert
 from mercato.plans import analytics as A
 from mercato.plans import audits as AU
+from mercato.plans import behaviour as B
 from mercato.plans import kpis as K
 from mercato.plans import layers as L
 from mercato.plans.contracts import PRODUCT_COUNTS
@@ -232,6 +233,33 @@ def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.delivery_time_percentiles(m.orders, m.items, m.customers)
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return B.customer_lifetime_value(m.orders, m.customers, m.payments)
+
+
+def seller_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return B.seller_cohort_activity(m.items, m.orders)
+
+
+def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return B.categories_bought_together(m.items, m.products)
+
+
+def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    return B.complaint_words(Marketplace(spark, folder).reviews)
+
+
+def sales_cube_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dashboard table of sales with every subtotal, and return it."""
+    m = Marketplace(spark, folder)
+    target = new_run_dir(spark, "sales_cube")
+    B.sales_cube(m.items, m.orders, m.customers, m.products).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 # --- Cleaning operators on the raw tables ---------------------------------------------
 
 
