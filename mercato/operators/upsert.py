@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators.dedup import pick_per_key
@@ -51,3 +51,25 @@ def versioned_upsert(current: DataFrame, batch: DataFrame, key: Sequence[str], v
     for c in [c for c in columns if c not in key] + [version]:
         out.append(F.when(newer, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     return joined.select(*out)
+
+
+def version_history(current: DataFrame, batch: DataFrame, key: str, version: str,
+                    columns: Sequence[str], current_seen: Column) -> DataFrame:
+    """Every version of each key with the period in which it was valid.
+
+    Rows of ``current`` count as seen at ``current_seen``, rows of ``batch`` at their
+    ``version`` time; at the same time the batch wins.  A version equal to the one before it
+    is merged into that one.  Adds valid_from, valid_to (NULL for the last) and is_current.
+    """
+    row = F.struct(*columns).alias("row")
+    seen = current.select(row, current_seen.alias("valid_from"), F.lit(False).alias("newer")).unionByName(
+        batch.select(row, F.col(version).alias("valid_from"), F.lit(True).alias("newer")))
+    # Repeated rows fall together inside each task, before any key is gathered.
+    versions = seen.groupBy(F.col(f"row.{key}").alias("key"), "valid_from").agg(
+        F.max_by("row", "newer").alias("row"))
+    by_time = Window.partitionBy("key").orderBy("valid_from")
+    changed = versions.withColumn("before", F.lag("row").over(by_time)).where(
+        ~F.col("row").eqNullSafe(F.col("before")))
+    valid_to = F.lead("valid_from").over(by_time)
+    return changed.withColumn("valid_to", valid_to).select(
+        "row.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))

@@ -36,6 +36,7 @@ from mercato.plans.order_facts import (
     customer_states,
     delivery_facts,
     order_baskets,
+    order_delivery,
     order_payment_totals,
     order_review_scores,
     with_amount,
@@ -291,17 +292,19 @@ def order_level_summary(orders: DataFrame, customers: DataFrame, items: DataFram
 
 def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: lines, orders, revenue, late share and mean review score."""
-    per_order = (with_amount(items).groupBy("seller_id", "order_id")
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      F.sum("amount_cents").alias("cents")))
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
     lateness = orders.select(
         "order_id",
         F.when(delivered.isNotNull() & estimated.isNotNull(),
                F.to_date(delivered) > F.to_date(estimated)).alias("is_late"))
-    joined = (per_order.join(lateness, "order_id", "left")
-              .join(order_review_scores(reviews), "order_id", "left"))
+    # Joined by order first, so that summing per seller and order needs no other shuffle.
+    facts = ["is_late", "score_sum", "score_count"]
+    joined = (with_amount(items).select("order_id", "seller_id", "amount_cents")
+              .join(lateness, "order_id", "left")
+              .join(order_review_scores(reviews), "order_id", "left")
+              .groupBy("seller_id", "order_id", *facts)
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount_cents").alias("cents")))
     timed = F.count("is_late")
     late = F.count_if(F.col("is_late"))
     score_count = F.sum("score_count")
@@ -352,15 +355,12 @@ def shipping_lanes(items: DataFrame, sellers: DataFrame, orders: DataFrame,
     lanes = (items.select("order_id", "seller_id").distinct()
              .join(seller_states, "seller_id")
              .select("order_id", "seller_state").distinct())
-    delivered = delivery_facts(orders, items).where(F.col("has_estimate")).select(
-        "order_id", "delivery_days", "is_late")
-    routed = (lanes.join(orders.select("order_id", "customer_id"), "order_id")
-              .join(customer_states(customers), "customer_id")
-              .join(delivered, "order_id", "left"))
+    routed = lanes.join(order_delivery(orders), "order_id").join(
+        customer_states(customers), "customer_id")
     timed = F.count("is_late")
     late = F.count_if(F.col("is_late"))
     return (routed.groupBy("seller_state", "customer_state")
-            .agg(F.count_distinct("order_id").alias("orders"),
+            .agg(F.count(F.lit(1)).alias("orders"),
                  timed.alias("delivered_orders"),
                  ratio_decimal(F.sum("delivery_days"), F.count("delivery_days"), 2, 10)
                  .alias("avg_delivery_days"),
@@ -439,14 +439,12 @@ def late_delivery_by_seller_state(items: DataFrame, sellers: DataFrame,
     seller_states = sellers.select("seller_id", "seller_state").distinct()
     sent = (items.select("order_id", "seller_id").distinct()
             .join(seller_states, "seller_id").select("order_id", "seller_state").distinct())
-    facts = delivery_facts(orders, items).where(F.col("has_estimate")).select(
-        "order_id", "is_late", "late_days")
-    joined = sent.join(orders.select("order_id"), "order_id").join(facts, "order_id", "left")
+    joined = sent.join(order_delivery(orders), "order_id")
     timed = F.count("is_late")
     late = F.count_if(F.col("is_late"))
     late_days = F.when(F.col("is_late"), F.col("late_days"))
     return (joined.groupBy("seller_state")
-            .agg(F.count_distinct("order_id").alias("orders"),
+            .agg(F.count(F.lit(1)).alias("orders"),
                  timed.alias("delivered_orders"), late.alias("late_orders"),
                  percent(late, timed).alias("late_pct"),
                  ratio_decimal(F.sum(late_days), F.count(late_days), 2, 10).alias("avg_late_days"))
@@ -456,17 +454,18 @@ def late_delivery_by_seller_state(items: DataFrame, sellers: DataFrame,
 def cohort_retention(orders: DataFrame, customers: DataFrame,
                      windows: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
     """Per month of a person's first purchase: people, and how many bought again within
-    each window of days after that first purchase (with the share)."""
+    each window of days after that first purchase (with the share).
+
+    Only a person's first two orders matter.  Each task drops the rest before the shuffle,
+    so a very active person does not fill one partition.
+    """
     people = customers.select("customer_id", "customer_unique_id").distinct()
     ts = F.col("order_purchase_timestamp")
     placed = orders.select("order_id", "customer_id", ts).join(people, "customer_id")
-    firsts = (placed.groupBy("customer_unique_id")
-              .agg(F.min_by("order_id", F.struct(ts, F.col("order_id"))).alias("first_order"),
-                   F.min(ts).alias("first_ts")))
-    later = (placed.join(firsts, "customer_unique_id")
-             .where(F.col("order_id") != F.col("first_order"))
-             .groupBy("customer_unique_id").agg(F.min(ts).alias("second_ts")))
-    cohorts = firsts.join(later, "customer_unique_id", "left").select(
+    in_order = Window.partitionBy("customer_unique_id").orderBy(ts, "order_id")
+    first_two = placed.withColumn("turn", F.row_number().over(in_order)).where("turn <= 2")
+    cohorts = first_two.groupBy("customer_unique_id").agg(
+        F.min(ts).alias("first_ts"), F.max(F.when(F.col("turn") == 2, ts)).alias("second_ts")).select(
         F.year("first_ts").cast("long").alias("year"),
         F.month("first_ts").cast("long").alias("month"),
         seconds_between(F.col("first_ts"), F.col("second_ts")).alias("gap_s"))

@@ -68,6 +68,16 @@ def delivery_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def order_delivery(orders: DataFrame) -> DataFrame:
+    """Every order with its delivery measures, which are NULL unless it was delivered and
+    had an estimate.  For callers whose other side already limits the orders."""
+    late_days = day_span(F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date"))
+    days = day_span(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
+    return orders.select("order_id", "customer_id",
+                         F.when(late_days.isNotNull(), days).alias("delivery_days"),
+                         (late_days > 0).alias("is_late"), late_days.alias("late_days"))
+
+
 def order_review_scores(reviews: DataFrame) -> DataFrame:
     """Per order: sum and count of the scores of its canonical reviews."""
     canonical = reviews_canonical(reviews, columns=("order_id", "review_score"))

@@ -21,7 +21,7 @@ from mercato.functions.text import null_if_token
 from mercato.operators import cleaning as C
 from mercato.operators import profiling as P
 from mercato.operators import star as S
-from mercato.operators.upsert import keyed_upsert
+from mercato.operators.upsert import keyed_upsert, version_history
 from mercato.plans import analytics as A
 from mercato.plans import audits as AU
 from mercato.plans import behaviour as B
@@ -40,6 +40,9 @@ from mercato.streaming.orders_stream import apply_change_feed
 DEFAULT_DATABASE = "marketplace"
 EXPORT_DATABASE = "silver_csv"
 
+# When the marketplace's base extract was taken.
+BASE_EXTRACT_TIME = "2018-10-01 00:00:00"
+
 # --- Sales and delivery indicators ----------------------------------------------------
 
 
@@ -587,6 +590,20 @@ def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def order_history_build(spark: SparkSession, folder: str,
+                        extract_time: str = BASE_EXTRACT_TIME) -> DataFrame:
+    """Write the history of every order, showing which version was valid when.
+
+    ``extract_time`` is when the orders table was extracted; the change feed has its own times.
+    """
+    m = Marketplace(spark, folder)
+    history = version_history(m.orders, m.order_updates, "order_id", "extracted_at",
+                              S.ORDER_COLUMNS, F.lit(extract_time).cast("timestamp_ntz"))
+    target = new_run_dir(spark, "order_history")
+    history.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def orders_change_stream(spark: SparkSession, folder: str,
                          work_dir: str | None = None) -> DataFrame:
     """Apply the change feed as a stream to the orders table.
@@ -660,6 +677,28 @@ WITH {A.CANONICAL_REVIEWS_SQL.strip()}
 SELECT * FROM canonical
 """
 
+_ORDER_COLUMNS = ", ".join(S.ORDER_COLUMNS)
+
+ORDER_HISTORY_BUILD_SQL = f"""
+WITH versions AS (
+  SELECT {_ORDER_COLUMNS}, TIMESTAMP '{BASE_EXTRACT_TIME}' AS valid_from, 0 AS newer FROM market_orders
+  UNION SELECT {_ORDER_COLUMNS}, extracted_at, 1 FROM order_updates
+),
+single AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY order_id, valid_from ORDER BY newer DESC) = 1
+),
+changed AS (
+  SELECT * FROM single
+  QUALIFY row({_ORDER_COLUMNS}) IS DISTINCT FROM
+          lag(row({_ORDER_COLUMNS})) OVER (PARTITION BY order_id ORDER BY valid_from)
+)
+SELECT {_ORDER_COLUMNS}, valid_from,
+       lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) AS valid_to,
+       valid_to IS NULL AS is_current
+FROM changed
+"""
+
 REVIEWS_KEEP_LAST_SQL = REVIEWS_CANONICAL_SQL.replace(
     "ORDER BY (review_creation_date IS NULL) DESC, review_creation_date DESC, ingest_seq DESC",
     "ORDER BY ingest_seq DESC")

@@ -11,7 +11,7 @@ WRITING = {"bronze_ingest", "silver_build", "gold_build", "silver_csv_export",
            "warehouse_full_refresh", "gold_load", "load_sanity_report", "sql_file_query",
            "kpi_report_run", "orders_upsert", "orders_change_stream", "refresh_warehouse",
            "export_silver_csv", "merge_order_updates", "kpi_report", "raw_data_profile_run",
-           "sales_cube_build"}
+           "sales_cube_build", "order_history_build"}
 QUERIES = sorted(name for name, fn in vars(runs).items()
                  if callable(fn) and not name.startswith("_") and name not in WRITING
                  and getattr(fn, "__module__", "") == runs.__name__
