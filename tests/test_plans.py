@@ -24,7 +24,8 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_plan_has_no_python_or_cartesian_product(spark, sf0001, query):
-    plan = _plan(getattr(runs, query)(spark, sf0001))
+    result = getattr(runs, query)(spark, sf0001)
+    plan = "\n".join(map(_plan, result.values() if isinstance(result, dict) else [result]))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                       "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"):
         assert forbidden not in plan
