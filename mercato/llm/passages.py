@@ -1,70 +1,121 @@
-"""Remove passages that repeat within or across documents, sentence by sentence.
+"""Remove passages that repeat within or across documents.
 
-Every run of consecutive sentences that is long enough is hashed, starting at each sentence
-of each document.  The first run with a hash stays, and sentences that lie in any later run
-with the same hash are removed.  Sentences are compared without regard to case and spacing.
+A passage is any run of words that is long enough, wherever it starts.  The first of several
+equal runs stays, and the words of the others are removed.  Words are compared without regard
+to case and spacing.
+
+Hashing the run from every word on would make more rows than the text has words.  So each
+document first names some shorter runs: of all that lie in a passage of the least length, the
+one with the smallest hash.  Equal passages name equal ones, so only passages around a shorter
+run that was named more than once can repeat, and only those are hashed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import stored
 
-# A longer sentence counts as several, so that one long sentence can repeat by itself.
-LONGEST_SENTENCE = 12
-_END = frozenset(".!?")
-_RUN_SCHEMA = "doc_id bigint, first int, last int, run bigint"
-
-
-def sentences(text: str) -> tuple[list[str], list[int]]:
-    """The words of a text, and after how many words each of its sentences ends."""
-    words: list[str] = []
-    ends: list[int] = []
-    for line in text.split("\n"):
-        start = len(words)
-        words += line.split()
-        for i in range(start, len(words)):
-            if words[i][-1] in _END or i + 1 - start == LONGEST_SENTENCE or i + 1 == len(words):
-                ends.append(i + 1)
-                start = i + 1
-    return words, ends
-
-
-def runs(text: str, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """First word, end and hash of the shortest run with ``min_words`` from each sentence on."""
-    import xxhash
-
-    words, ends = sentences(text)
-    lowered = [w.lower() for w in words]
-    last = 0
-    for start in [0, *ends[:-1]]:
-        while last < len(ends) and ends[last] < start + min_words:
-            last += 1
-        if last == len(ends):
-            return
-        run = " ".join(lowered[start:ends[last]]).encode("utf-8", "surrogatepass")
-        yield start, ends[last], xxhash.xxh64_intdigest(run) - (1 << 63)
-
-
-def _hash_runs(min_words: int):
+_NAMED_SCHEMA = "doc_id bigint, first int, run bigint"
+_PASSAGE_SCHEMA = "doc_id bigint, first int, run bigint, again boolean"
+
+
+class _WordHashes(dict):
+    """Hashes of the words that were asked for."""
+
+    def __missing__(self, word: str) -> int:
+        import xxhash
+
+        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return value
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = (left ^ (left >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + right
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` words from each word on, from the hashes of the words."""
+    count = len(words) - length + 1
+    if count <= 0:
+        return words[:0]
+    found, covered, part, width = None, 0, words, 1
+    while covered < length:
+        if length & width:
+            piece = part[covered:covered + count]
+            found = piece if found is None else _joined(found, piece)
+            covered += width
+        if covered < length:
+            part = _joined(part[:-width], part[width:])
+            width *= 2
+    return found
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest of the ``width`` values from each one on."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = pick(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def named_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the shorter runs that stand for the passages around them."""
+    length = (min_words + 1) // 2
+    width = min_words - length + 1
+    hashes = run_hashes(words, length)
+    if len(hashes) < width:
+        return np.empty(0, np.int64), hashes[:0]
+    smallest = _sliding(np.minimum, hashes, width)
+    around = np.concatenate([np.zeros(width - 1, np.uint64), smallest, np.zeros(width - 1, np.uint64)])
+    first = np.flatnonzero(hashes == _sliding(np.maximum, around, width))
+    return first, hashes[first]
+
+
+def passages_around(words: np.ndarray, named: list[int],
+                    min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words and hashes of all runs of ``min_words`` that hold one of the ``named`` runs.
+
+    The third array tells which of them come after an equal run without overlapping it.
+    """
+    hashes = run_hashes(words, min_words)
+    spare = min_words - (min_words + 1) // 2
+    edges = np.zeros(len(words) + 1, np.int64)
+    places = np.array(named, np.int64)
+    np.add.at(edges, np.maximum(places - spare, 0), 1)
+    np.add.at(edges, places + 1, -1)
+    first = np.flatnonzero(np.cumsum(edges)[:len(hashes)])
+    _, earliest, which = np.unique(hashes[first], return_index=True, return_inverse=True)
+    return first, hashes[first], first >= first[earliest][which] + min_words
+
+
+def _hash_runs(find: Callable[..., tuple[np.ndarray, ...]], *columns: str):
+    """Rows of ``find`` for each document, called with its word hashes and ``columns``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                rows = [(doc, *r) for doc, text in zip(part.column("doc_id").to_pylist(),
-                                                       part.column("text").to_pylist())
-                        for r in runs(text or "", min_words)]
-                columns = list(zip(*rows)) or [[]] * 4
-                types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+                known = _WordHashes()
+                ids, rows = [], []
+                for doc, text, *more in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", *columns))):
+                    words = (text or "").lower().split()
+                    rows.append(find(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), *more))
+                    ids.append(np.full(len(rows[-1][0]), doc, np.int64))
+                first, runs, *again = map(np.concatenate, zip(*rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)],
-                    ["doc_id", "first", "last", "run"])
+                    [pa.array(np.concatenate(ids)), pa.array(first.astype(np.int32)),
+                     pa.array(runs.view(np.int64)), *map(pa.array, again)],
+                    ["doc_id", "first", "run", "again"][:3 + len(again)])
     return run
 
 
@@ -79,39 +130,56 @@ def remove_words(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, removed = [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            covered = [(s["first"], s["last"]) for s in spans or []]
-            texts.append(remove_words(text, covered) if covered else text)
-            removed.append(len({w for a, b in covered for w in range(a, b)}))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
-            ["doc_id", "text", "removed_words"])
+def _spans(firsts: list[int], length: int) -> list[tuple[int, int]]:
+    """The stretches that runs of ``length`` words cover together."""
+    spans: list[tuple[int, int]] = []
+    for first in sorted(firsts):
+        if spans and first <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], first + length)
+        else:
+            spans.append((first, first + length))
+    return spans
+
+
+def _cut(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, removed = [], []
+            for text, firsts in zip(batch.column("text").to_pylist(), batch.column("firsts").to_pylist()):
+                covered = _spans(firsts or [], min_words)
+                texts.append(remove_words(text, covered) if covered else text)
+                removed.append(sum(last - first for first, last in covered))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
+                ["doc_id", "text", "removed_words"])
+    return run
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 25, id_column: str = "doc_id",
                              text_column: str = "text") -> DataFrame:
     """Columns doc_id, text without repeated passages, removed_words and changed.
 
-    A passage repeats if a run of sentences with at least ``min_words`` words occurs more
-    than once.  Its first occurrence, by document id and position, stays.  Ids tell
-    documents apart: rows that repeat one count as the same occurrence.  A NULL text stays
-    NULL, and so does a document without an id stay whole.
+    A passage repeats if ``min_words`` or more words in a row occur more than once.  Its first
+    occurrence, by document id and position, stays, also where a later one overlaps it.  Ids
+    tell documents apart: rows that repeat one count as the same occurrence.  A NULL text
+    stays NULL, and so does a document without an id stay whole.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
                         F.col(text_column).alias("text"))
-    found = stored(texts.where("doc_id is not null").mapInArrow(_hash_runs(min_words), _RUN_SCHEMA),
-                   "sentence-runs")
-    # Stored, so that the joins deal out both sides anew and can split a common run.
+    with_id = texts.where("doc_id is not null")
+    # Sizes are stored, so that the joins deal out both sides anew and can split a common run.
+    named = stored(with_id.mapInArrow(_hash_runs(partial(named_runs, min_words=min_words)), _NAMED_SCHEMA),
+                   "named-runs")
+    shared = stored(named.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"),
+                    "shared-runs")
+    places = stored(named.join(shared, "run").groupBy("doc_id").agg(F.collect_set("first").alias("named")),
+                    "shared-places")
+    found = stored(with_id.join(places, "doc_id").mapInArrow(
+        _hash_runs(partial(passages_around, min_words=min_words), "named"), _PASSAGE_SCHEMA), "passages")
     repeated = stored(found.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-                      .where("n > 1").drop("n"), "run-sizes")
-    members = stored(found.join(repeated, "run"), "repeated-runs")
-    first = stored(members.where("doc_id = first_doc").groupBy("run").agg(
-        F.min("first").alias("first_word")), "first-runs")
-    later = members.join(first, "run").where("doc_id != first_doc or first != first_word")
-    spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    cut = texts.join(spans, "doc_id", "left").mapInArrow(
-        _cut, "doc_id bigint, text string, removed_words bigint")
+                      .where("n > 1").drop("n"), "passage-sizes")
+    later = found.join(repeated, "run").where("again or doc_id != first_doc")
+    firsts = later.groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
+    cut = texts.join(firsts, "doc_id", "left").mapInArrow(
+        _cut(min_words), "doc_id bigint, text string, removed_words bigint")
     return cut.withColumn("changed", F.col("removed_words") > 0)

@@ -99,3 +99,31 @@ def test_repeated_passages(spark):
     assert all(got[i].text == text for i, text in rows if i not in (2, 9))
     assert got[2].removed_words >= 50 and got[9].removed_words >= 50
     assert got[2].text.startswith(rows[1][1].split("\n")[0]) and got[2].text.endswith(rows[1][1].split("\n")[2])
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    """Made-up texts without punctuation, so that copies start anywhere and after any words."""
+    rng = random.Random(8)
+    copies = [[f"p{i}w{j}" for j in range(n)] for i, n in enumerate([7, 8, 9, 20, 60])]
+    docs = []
+    for _ in range(60):
+        words = []
+        for _ in range(rng.randint(0, 4)):
+            words += [rng.choice("abcdef") + rng.choice("xyz") for _ in range(rng.randint(0, 30))]
+            words += rng.choice(copies)[rng.randint(0, 3):]
+        docs.append(words)
+    docs.append(["so"] * 40)
+    for length in (8, 25):
+        seen, kept = {}, {}
+        for i, words in enumerate(docs):
+            gone = set()
+            for at in range(len(words) - length + 1):
+                doc, first = seen.setdefault(tuple(words[at:at + length]), (i, at))
+                if doc != i or at >= first + length:
+                    gone.update(range(at, at + length))
+            kept[i] = [w for at, w in enumerate(words) if at not in gone]
+        texts = [(i, "".join(w + rng.choice(" \n") for w in words)) for i, words in enumerate(docs)]
+        got = passages.remove_repeated_passages(spark.createDataFrame(texts, SCHEMA), length).collect()
+        assert {r.doc_id: r.text.split() for r in got} == kept
+        assert all(r.removed_words == len(docs[r.doc_id]) - len(kept[r.doc_id]) for r in got)
+        assert any(r.changed for r in got)
