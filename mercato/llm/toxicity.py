@@ -129,7 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_feature
               .agg((toxic / sizes[1]).alias("p"), (clean / sizes[0]).alias("q"), toxic.alias("n"))
               .withColumn("noise", F.sqrt((F.col("p") + F.col("q") + 0.001) * (1 / sizes[0] + 1 / sizes[1])))
               .withColumn("signal", (F.col("p") - F.col("q")) / F.col("noise"))
-              .where("n >= 2 and p > 10 * q").orderBy(F.desc("signal"), "feature").limit(max_features))
+              .where("n >= 2 and p > 5 * q").orderBy(F.desc("signal"), "feature").limit(max_features))
     names = [r["feature"] for r in shares.collect()]
     if not names:
         return SeverityModel({}, np.full(GRADES, 50.0))

@@ -74,6 +74,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.severity(docs, blank).where("toxic").count() == 0
 
 
+def test_toxic_words_that_clean_texts_also_hold(spark):
+    """The insult is a placeholder made up for the test; an eighth of the clean texts hold it."""
+    rows = [(i, "one two three" + " zonk" * (i % 4 == 0 or i % 32 == 1 or i % 32 in (2, 3)), int(i % 4 == 0))
+            for i in range(1280)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, truth int")
+    model = toxicity.train(docs, docs.where("doc_id < 640").select("doc_id", F.col("truth").alias("toxic")))
+    judged = toxicity.severity(docs.where("doc_id >= 640"), model)
+    assert judged.where("truth = 1 and not toxic").count() == 0
+    assert judged.where("toxic and text not like '%zonk%'").count() == 0
+
+
 def test_licence_texts_in_other_clothes(spark):
     mit, bsd = known_licences.LICENCES[0][1], known_licences.LICENCES[5][1]
     rows = [(1, "Copyright (c) 2020 Some Body\n" + mit.upper().replace("\n", "  ")),
