@@ -1,9 +1,12 @@
 """Texts of common public licences and the usual one-line notices that refer to one.
 
 Each entry is an SPDX identifier and a text.  Copyright lines, case, punctuation, spacing
-and line breaks do not matter to the scan that uses them.
+and line breaks do not matter to the scan that uses them.  Long licences lie in ``licence_texts``,
+one file each, named by identifier.
 """
 
+from importlib.resources import files
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without
@@ -66,12 +69,14 @@ POSSIBILITY OF SUCH DAMAGE.
 
 LICENCES = [
     ("MIT", _MIT),
-    ("MIT", "MIT License\n" + _MIT),
+    *[("MIT", f"{heading}\n{_MIT}") for heading in ("MIT License", "The MIT License", "The MIT License (MIT)")],
     ("ISC", _ISC_GRANT.format(condition=_KEEP_NOTICE) + _ISC_DISCLAIMER),
     ("ISC", "ISC License\n" + _ISC_GRANT.format(condition=_KEEP_NOTICE) + _ISC_DISCLAIMER),
     ("0BSD", _ISC_GRANT.format(condition="") + _ISC_DISCLAIMER),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER),
+    *[(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+      for file in sorted(files("mercato.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)],
 ]
 
 NOTICES = [

@@ -86,7 +86,7 @@ def test_toxic_words_that_clean_texts_also_hold(spark):
 
 
 def test_licence_texts_in_other_clothes(spark):
-    mit, bsd = known_licences.LICENCES[0][1], known_licences.LICENCES[5][1]
+    mit, bsd = known_licences.LICENCES[0][1], dict(known_licences.LICENCES)["BSD-2-Clause"]
     rows = [(1, "Copyright (c) 2020 Some Body\n" + mit.upper().replace("\n", "  ")),
             (2, bsd.replace('"', "''")), (3, mit + " extra"), (4, None),
             (5, "Some prose.\nReleased under the MIT Licence\n-- Licensed under CC BY-NC 4.0. --\nMore.")]
@@ -97,6 +97,19 @@ def test_licence_texts_in_other_clothes(spark):
                    5: (None, ["CC-BY-NC-4.0", "MIT"])}
 
 
+def _scan(spark, texts):
+    return [(r.licence, r.notices) for r in licences.scan_licences(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+        known_licences.LICENCES, known_licences.NOTICES).orderBy("doc_id").collect()]
+
+
+def test_long_licences_and_headings(spark):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"]
+    known = dict(known_licences.LICENCES)
+    texts = [known[n].upper() for n in names] + ["The MIT License (MIT)\n\n" + known_licences.LICENCES[0][1]]
+    assert [licence for licence, _ in _scan(spark, texts)] == [*names, "MIT"]
+
+
 def test_url_rules_and_links(spark):
     """Hosts and links are made up: a.org is linked from good.com, b.org links to bad.net."""
     rules = [Rule("allow", "com"), Rule("block", "good.com", "/x/"), Rule("block", "bad.net")]
