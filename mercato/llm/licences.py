@@ -8,6 +8,8 @@ finds the one-line notices by which it refers to a licence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,12 @@ _COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©).*$|^[^\p{L}\p
 
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces, without copyright lines and punctuation."""
-    words = F.regexp_replace(text, _COPYRIGHT_LINE, " ")
-    words = F.trim(F.regexp_replace(F.lower(words), r"[^\p{L}\p{N}]+", " "))
+    return canonical_line(F.regexp_replace(text, _COPYRIGHT_LINE, " "))
+
+
+def canonical_line(text: Column) -> Column:
+    """Lower-case words with single spaces; a notice may itself be about copyright."""
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     variant = r"\b(?:" + "|".join(SPELLINGS) + r")\b"
     respelled = words
     for old, new in SPELLINGS.items():
@@ -32,12 +38,13 @@ def canonical(text: Column) -> Column:
     return F.when(words.rlike(variant), respelled).otherwise(words)
 
 
-def known_digests(spark: SparkSession, licences: list[tuple[str, str]]) -> DataFrame:
+def known_digests(spark: SparkSession, licences: list[tuple[str, str]],
+                  form: Callable[[Column], Column] = canonical) -> DataFrame:
     """Columns digest and licence of (name, text) pairs; the table is as small as the list."""
     given = F.explode(F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"))
                                 for name, text in licences])).alias("given")
     return (spark.range(1).select(given).select("given.*")
-            .groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest"))
+            .groupBy(F.sha2(form(F.col("text")), 256).alias("digest"))
             .agg(F.min("licence").alias("licence")))
 
 
@@ -54,12 +61,11 @@ def scan_licences(docs: DataFrame, licences: list[tuple[str, str]],
     text = F.coalesce(F.col(text_column), F.lit(""))
     # Both lists are arguments, so their digests are few.
     whole = F.broadcast(known_digests(spark, licences))
-    by_line = F.create_map(*[F.lit(value) for row in known_digests(spark, notices).collect()
+    by_line = F.create_map(*[F.lit(value) for row in known_digests(spark, notices, canonical_line).collect()
                              for value in (row["digest"], row["licence"])])
 
-    # Only lines that speak of a licence are worth a digest.
-    said = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"(?i)licen[cs]e|released|\bcc\b"))
-    named = F.transform(said, lambda line: F.try_element_at(by_line, F.sha2(canonical(line), 256)))
+    named = F.transform(F.split(text, "\n"),
+                        lambda line: F.try_element_at(by_line, F.sha2(canonical_line(line), 256)))
     marked = docs.select(F.col(id_column).alias("doc_id"), F.sha2(canonical(text), 256).alias("digest"),
                          F.array_sort(F.array_distinct(F.array_compact(named))).alias("notices"))
     return marked.join(whole, "digest", "left").select("doc_id", "digest", "licence", "notices")

@@ -110,6 +110,11 @@ def test_long_licences_and_headings(spark):
     assert [licence for licence, _ in _scan(spark, texts)] == [*names, "MIT"]
 
 
+def test_reserved_rights_are_a_notice(spark):
+    assert _scan(spark, ["Some prose.\n\nAll rights reserved.\n", "Some prose.\n\n"]) == [
+        (None, ["All rights reserved"]), (None, [])]
+
+
 def test_url_rules_and_links(spark):
     """Hosts and links are made up: a.org is linked from good.com, b.org links to bad.net."""
     rules = [Rule("allow", "com"), Rule("block", "good.com", "/x/"), Rule("block", "bad.net")]
