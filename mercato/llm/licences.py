@@ -20,7 +20,13 @@ SPELLINGS = {
     "favour": "favor", "programme": "program", "merchantibility": "merchantability",
     "noninfringment": "noninfringement",
 }
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©).*$|^[^\p{L}\p{N}\n]*all rights reserved\W*$"
+# Words that go on with a sentence of the licence itself, where a copyright statement has a year or name.
+_SENTENCE = (r"(?!\W+(?:notices?|holders?|owners?|laws?|licen[cs]es?|"
+             r"also|and|are|disclaimer|doctrines|if|in|interest|is|like|line|on|or|ownership|patent|"
+             r"permission|representations|statement|statements|the\W+(?:software|library|program)|"
+             r"those|to|treaty|under|you)\b)")
+_COPYRIGHT_LINE = (rf"(?im)^[^\p{{L}}\p{{N}}\n]*(?:copyright\b|\(c\)|©){_SENTENCE}.*$|"
+                   r"^[^\p{L}\p{N}\n]*all rights reserved\W*$")
 
 
 def canonical(text: Column) -> Column:

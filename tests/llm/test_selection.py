@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -115,6 +116,16 @@ def test_reserved_rights_are_a_notice(spark):
         (None, ["All rights reserved"]), (None, [])]
 
 
+def test_licence_at_any_line_width(spark):
+    known = dict(known_licences.LICENCES)
+    names = [n for n in ("MIT", "BSD-3-Clause", "Apache-2.0") for _ in range(20, 100, 4)]
+    body = {"MIT": known_licences.LICENCES[0][1], "BSD-3-Clause": known["BSD-3-Clause"],
+            "Apache-2.0": known["Apache-2.0"].split("APPENDIX:")[0]}
+    texts = [textwrap.fill(body[n], width, break_long_words=False) for n, width in zip(names, [*range(20, 100, 4)] * 3)]
+    digests = licences.known_digests(spark, [(str(i), t) for i, t in enumerate(texts)])
+    assert digests.count() == 3
+
+
 def test_url_rules_and_links(spark):
     """Hosts and links are made up: a.org is linked from good.com, b.org links to bad.net."""
     rules = [Rule("allow", "com"), Rule("block", "good.com", "/x/"), Rule("block", "bad.net")]
