@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import (exact_dedup, known_licences, licences, mixing, packing, passages, simhash,
-                         token_files, toxicity, url_trust, vector_search)
+from mercato.llm import (conversation_trie, exact_dedup, filter_audit, known_licences, licences,
+                         mixing, packing, passages, sharding, simhash, token_files, toxicity,
+                         url_trust, vector_search)
 from mercato.llm.storage import stored
-from mercato.llm.words import word_count
+from mercato.llm.words import word_count, word_list
 from mercato.session import new_run_dir
 from mercato.sources.tables import read_table
 
@@ -100,3 +101,45 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = vector_search.quantised(read_table(spark, folder, "embeddings"))
     return vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, and what processing it once saves."""
+    paths = conversation_trie.prefixes(turns, conversations)
+    ends = conversation_trie.end_digests(paths)
+    return conversation_trie.trie_nodes(paths).join(ends, ["high", "low"], "left").select(
+        "conv_id", F.col("depth").cast("bigint").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        "saved_tokens", F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, for each language.
+
+    A: fewer than 100 words, B: under 80 % distinct words, C: over 10 % capital letters,
+    D: a character that hints at code or tables, E: a copy of a text with a smaller id.
+    """
+    text, words = F.coalesce("text", F.lit("")), F.size("words")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.coalesce(F.bool_or(F.col("quality") == 1), F.lit(False)).alias("good"),
+        F.coalesce(F.bool_or(F.col("toxic") == 1), F.lit(False)).alias("toxic"))
+    split = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"), word_list(text).alias("words"))
+    failed = stored(split.select(
+        "doc_id", "lang", F.unhex(F.sha2("text", 256)).alias("digest"), (words < 100).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 80 * words).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 10 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D")), "filter-results")
+    judged = filter_audit.later_copies(failed, name="E").join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(judged, {name: F.col(name) for name in "ABCDE"}, F.col("lang"),
+                                      {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as 24 shards of nearly equal size, and report from the files where each lies."""
+    documents, path = read_table(spark, folder, "documents"), new_run_dir(spark, "shards")
+    sharding.write_shards(documents, path, shards=24)
+    text = F.col("document.text")
+    return sharding.read_shards(spark, path, documents.schema).select(
+        "document.doc_id", sharding.text_bytes(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -22,3 +22,10 @@ def ascii_lower(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def word_list(text: Column) -> Column:
+    """The words of ``text`` in order."""
+    spaces = " \t\n\v\f\r"
+    trimmed = F.btrim(text, F.lit(spaces))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{spaces}]+"))
