@@ -2,8 +2,8 @@
 
 A broken contract raises :class:`~mercato.operators.contracts.ContractViolation` and no
 table of that layer is left behind.  Bronze and Silver rules are per-row checks counted
-during the write itself (one scan); Gold's key rules need a grouping and are checked in
-a pass of their own before anything is written.  Each job writes into a folder of its
+during the write itself (one scan); Gold's key rules need a grouping and are checked on the
+written files, which are removed if one fails.  Each job writes into a folder of its
 own run, so a rerun never appends to, or half-overwrites, an earlier result; reading a
 layer back from its Parquet files also cuts the lineage between layers.
 """
@@ -49,7 +49,7 @@ from mercato.plans.contracts import (
 from mercato.session import new_run_dir
 from mercato.sources import tables as T
 from mercato.sources.csv import directory_ingest
-from mercato.sources.files import delete_tree
+from mercato.sources.files import delete_tree, exists
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType(), False),
                            StructField("rows", LongType(), True)])
@@ -336,11 +336,20 @@ def write_checked_layer(spark: SparkSession, checked: dict[str, tuple], folder:
 
 
 def run_gold(spark: SparkSession, silver_paths: dict[str, str], out_dir: str) -> Layer:
-    """Build the star schema, validate all eight tables (keys need a grouping, so this
-    is a pass of its own), then write them."""
-    gold = gold_layer(read_layer(spark, silver_paths))
-    enforce(gold_report(gold))
-    return write_layer(gold, out_dir)
+    """Build and write the star schema, then check the written tables (keys need a grouping).
+    A violation removes them again and fails the job, so each table is computed only once."""
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in star.GOLD_TABLES}
+    for path in paths.values():
+        if exists(spark, path):
+            raise FileExistsError(path)
+    gold = write_layer(gold_layer(read_layer(spark, silver_paths)), out_dir)
+    try:
+        enforce(gold_report(read_layer(spark, gold)))
+    except ContractViolation:
+        for path in gold.values():
+            delete_tree(spark, path)
+        raise
+    return gold
 
 
 def bronze_ingest(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mercato.functions.casts import lenient_int, lenient_int_fraction
 from mercato.functions.text import null_if_token
+from mercato.operators import cities
 from mercato.operators import cleaning as C
 from mercato.operators import profiling as P
 from mercato.operators import star as S
@@ -27,6 +28,7 @@ from mercato.plans import audits as AU
 from mercato.plans import behaviour as B
 from mercato.plans import kpis as K
 from mercato.plans import layers as L
+from mercato.plans.incremental import apply_order_updates
 from mercato.plans.contracts import PRODUCT_COUNTS
 from mercato.plans.duckdb_sql import NULL_TOKENS_SQL
 from mercato.session import new_run_dir, shared_dir
@@ -547,6 +549,13 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_warehouse(spark, folder)
 
 
+def warehouse_incremental_refresh(spark: SparkSession, folder: str,
+                                  database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Load the warehouse from ``folder``, then apply its change feed without a second refresh."""
+    refresh_warehouse(spark, folder, database)
+    return apply_order_updates(spark, T.read_table(spark, folder, T.ORDER_UPDATES), database)
+
+
 def kpi_report(spark: SparkSession, database: str | None = None,
                views: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The nine indicator SQL files shipped with the package, run on a loaded warehouse
@@ -590,6 +599,11 @@ def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def dim_cities(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return cities.dim_cities(m.customers, m.sellers, m.geolocation)
+
+
 def order_history_build(spark: SparkSession, folder: str,
                         extract_time: str = BASE_EXTRACT_TIME) -> DataFrame:
     """Write the history of every order, showing which version was valid when.
@@ -839,3 +853,5 @@ FROM latest
 """
 
 ORDERS_CHANGE_STREAM_SQL = ORDERS_UPSERT_SQL
+
+DIM_CITIES_SQL = cities.DIM_CITIES_SQL.format(null_tokens=NULL_TOKENS_SQL)

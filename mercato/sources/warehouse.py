@@ -95,12 +95,15 @@ def star_schema_create(spark: SparkSession, database: str | None = None,
 
 def _drop_entry(spark: SparkSession, target: str) -> None:
     """Take a table out of the catalog.  Its files stay where they are."""
+    if spark.catalog.tableExists(target.replace("`", "")):
+        _check_external(spark, target)
+        spark.sql(f"DROP TABLE {target}")
+
+
+def _check_external(spark: SparkSession, target: str) -> None:
     name = target.replace("`", "")
-    if not spark.catalog.tableExists(name):
-        return
     if spark.catalog.getTable(name).tableType == "MANAGED":
         raise RuntimeError(f"{name} was not made by a warehouse load; dropping it would delete its rows")
-    spark.sql(f"DROP TABLE {target}")
 
 
 def _insert(df: DataFrame, name: str, target: str, buckets: int) -> None:
@@ -111,12 +114,13 @@ def _insert(df: DataFrame, name: str, target: str, buckets: int) -> None:
     rows.write.insertInto(target.replace("`", ""))
 
 
-def _bucket_count(spark: SparkSession, target: str) -> int:
+def bucket_count(spark: SparkSession, target: str) -> int:
+    """How many buckets a catalog table has."""
     details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {target}").collect()}
     return int(details.get("Num Buckets", 1))
 
 
-def _publish(spark: SparkSession, tables: Mapping[str, DataFrame], names: list[str],
+def publish(spark: SparkSession, tables: Mapping[str, DataFrame], names: list[str],
              database: str | None, buckets: int) -> None:
     """Build tables under passing names, check them, then let them take their real names.
 
@@ -141,9 +145,29 @@ def _publish(spark: SparkSession, tables: Mapping[str, DataFrame], names: list[s
             spark.sql(f"DROP TABLE IF EXISTS {target}")
         delete_tree(spark, root)
         raise
-    for name in names:
-        _drop_entry(spark, qualified(name, database))
-        spark.sql(f"ALTER TABLE {staged[name]} RENAME TO {qualified(name, database)}")
+    _take_over(spark, {staged[n]: qualified(n, database) for n in names}, run)
+
+
+def _take_over(spark: SparkSession, staged: Mapping[str, str], run: str) -> None:
+    """Give new tables the names of those in use, or all their old names if one step fails."""
+    retired = {target: f"{target[:-1]}_{run}_old`" for target in staged.values()
+               if spark.catalog.tableExists(target.replace("`", ""))}
+    for target in retired:
+        _check_external(spark, target)
+    steps = [step for new, target in staged.items() for step in ((target, retired.get(target)), (new, target)) if step[1]]
+    renamed: list[tuple[str, str]] = []
+    try:
+        for before, after in steps:
+            spark.sql(f"ALTER TABLE {before} RENAME TO {after}")
+            renamed.append((before, after))
+    except Exception:
+        for before, after in reversed(renamed):
+            spark.sql(f"ALTER TABLE {after} RENAME TO {before}")
+        for new in staged:
+            spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    for old in retired.values():
+        _drop_entry(spark, old)
 
 
 def gold_load(spark: SparkSession, tables: Mapping[str, DataFrame], mode: str = "replace",
@@ -151,7 +175,8 @@ def gold_load(spark: SparkSession, tables: Mapping[str, DataFrame], mode: str =
     """Load Gold tables in the order dimensions, facts, auxiliaries.
 
     ``replace`` leaves exactly the new rows, ``append`` adds them and ``fail`` raises
-    if a table exists.  Unknown names are skipped.  New tables are built and checked
+    if a table exists.  Appended rows must keep the contracts together with those already
+    there, so appending the same keys twice fails and changes nothing.  Unknown names are skipped.  New tables are built and checked
     against their contracts before the first one takes its place, so a failed load leaves
     the earlier tables readable.  ``buckets`` is the number of files per fact (see
     :func:`fact_buckets`); appended rows keep the table's own number.  Returns
@@ -165,12 +190,16 @@ def gold_load(spark: SparkSession, tables: Mapping[str, DataFrame], mode: str =
     if mode == "fail" and present:
         raise RuntimeError(f"tables already exist: {', '.join(present)}")
     if mode == "append":
+        for name in present:
+            both = spark.table(qualified(name, database)).unionByName(
+                tables[name].select(*gold_contracts()[name].columns))
+            enforce(contract_report(both, gold_contracts()[name]))
         for name in present:
             target = qualified(name, database)
-            _insert(tables[name], name, target, _bucket_count(spark, target))
+            _insert(tables[name], name, target, bucket_count(spark, target))
     new = [n for n in names if mode != "append" or n not in present]
     if new:
-        _publish(spark, tables, new, database, buckets)
+        publish(spark, tables, new, database, buckets)
     return table_presence(spark, names, database).select("table_name", "rows")
 
 

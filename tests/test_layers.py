@@ -83,8 +83,9 @@ def test_gold_load_modes(spark, sf0001, scratch_dir):
     once = _counts(W.gold_load(spark, gold, "replace", "modes_db"))
     twice = _counts(W.gold_load(spark, gold, "replace", "modes_db"))
     assert once == twice
-    doubled = _counts(W.gold_load(spark, {"dim_sellers": gold["dim_sellers"]}, "append", "modes_db"))
-    assert doubled["dim_sellers"] == 2 * once["dim_sellers"]
+    payments = {"aux_order_payments": gold["aux_order_payments"]}
+    doubled = _counts(W.gold_load(spark, payments, "append", "modes_db"))
+    assert doubled["aux_order_payments"] == 2 * once["aux_order_payments"]
     with pytest.raises(RuntimeError):
         W.gold_load(spark, gold, "fail", "modes_db")
     report = {r.table_name: r.present for r in W.load_sanity_report(spark, "empty_db").collect()}
