@@ -41,8 +41,9 @@ class TextEncoder:
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
 
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        """The ids alone; leaving out where each one lies in the text takes half the time."""
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, as little-endian 32-bit integers."""
@@ -52,13 +53,12 @@ class TextEncoder:
         joined = []
         for piece in new:
             if self._separator is None or len(piece) > 1000 or self._separator in piece:
-                found[piece] = self._encode_whole(piece)
+                found[piece] = self._ids(piece).tobytes()
             else:
                 joined.append(piece)
         for i in range(0, len(joined), 10_000):
             part = joined[i:i + 10_000]
-            text = self._separator.join(part)
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID)
+            ids = self._ids(self._separator.join(part))
             ends = np.append(np.flatnonzero(ids == self._separator_id), len(ids)).tolist()
             data, start = ids.tobytes(), 0
             for piece, end in zip(part, ends, strict=True):
