@@ -1,20 +1,18 @@
 """Remove passages that repeat within or across documents.
 
-A passage is any run of words that is long enough, wherever it starts.  The first of several
-equal runs stays, and the words of the others are removed.  Words are compared without regard
-to case and spacing.
-
-Hashing the run from every word on would make more rows than the text has words.  So each
-document first names some shorter runs: of all that lie in a passage of the least length, the
-one with the smallest hash.  Equal passages name equal ones, so only passages around a shorter
-run that was named more than once can repeat, and only those are hashed.
+Texts are cut into sentences, and every run of consecutive sentences that reaches a number of
+words is hashed.  Of equal runs anywhere in the corpus the first stays, and the sentences that
+the others cover are removed.  Words are compared without regard to case and spacing.
+
+Text without punctuation has no sentences, and a copied passage may begin inside one.  So a
+sentence also ends after one word in ``WORDS_PER_CUT``, chosen by the word's own hash.  As
+every border follows from the word before it, copies are cut alike wherever they stand.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,100 +20,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import stored
+from mercato.session import new_run_dir
+from mercato.sources.files import delete_tree
 
-_NAMED_SCHEMA = "doc_id bigint, first int, run bigint"
-_PASSAGE_SCHEMA = "doc_id bigint, first int, run bigint, again boolean"
+WORDS_PER_CUT = 12
+_RUN_SCHEMA = "doc_id bigint, text_key bigint, first int, last int, run bigint, again boolean"
+# An odd number and its inverse modulo 2^64: the hash of a run is a sum of powers of it.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 class _WordHashes(dict):
-    """Hashes of the words that were asked for."""
+    """Hashes of the words that were asked for; odd if a sentence ends after the word."""
 
     def __missing__(self, word: str) -> int:
         import xxhash
 
-        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        ends = word[-1] in ".!?" or value % (2 * WORDS_PER_CUT) < 2
+        self[word] = value = value & ~1 | ends
         return value
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = (left ^ (left >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + right
-    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the ``length`` words from each word on, from the hashes of the words."""
-    count = len(words) - length + 1
-    if count <= 0:
-        return words[:0]
-    found, covered, part, width = None, 0, words, 1
-    while covered < length:
-        if length & width:
-            piece = part[covered:covered + count]
-            found = piece if found is None else _joined(found, piece)
-            covered += width
-        if covered < length:
-            part = _joined(part[:-width], part[width:])
-            width *= 2
-    return found
-
-
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest or largest of the ``width`` values from each one on."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values = pick(values[:-step], values[step:])
-        reach += step
-    return values
-
-
-def named_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the shorter runs that stand for the passages around them."""
-    length = (min_words + 1) // 2
-    width = min_words - length + 1
-    hashes = run_hashes(words, length)
-    if len(hashes) < width:
-        return np.empty(0, np.int64), hashes[:0]
-    smallest = _sliding(np.minimum, hashes, width)
-    around = np.concatenate([np.zeros(width - 1, np.uint64), smallest, np.zeros(width - 1, np.uint64)])
-    first = np.flatnonzero(hashes == _sliding(np.maximum, around, width))
-    return first, hashes[first]
-
-
-def passages_around(words: np.ndarray, named: list[int],
-                    min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words and hashes of all runs of ``min_words`` that hold one of the ``named`` runs.
-
-    The third array tells which of them come after an equal run without overlapping it.
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+def sentence_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and hash of the shortest runs of sentences with ``min_words`` or more words.
+
+    There is one run from each sentence on and one up to each, as far as the text reaches.
     """
-    hashes = run_hashes(words, min_words)
-    spare = min_words - (min_words + 1) // 2
-    edges = np.zeros(len(words) + 1, np.int64)
-    places = np.array(named, np.int64)
-    np.add.at(edges, np.maximum(places - spare, 0), 1)
-    np.add.at(edges, places + 1, -1)
-    first = np.flatnonzero(np.cumsum(edges)[:len(hashes)])
-    _, earliest, which = np.unique(hashes[first], return_index=True, return_inverse=True)
-    return first, hashes[first], first >= first[earliest][which] + min_words
-
-
-def _hash_runs(find: Callable[..., tuple[np.ndarray, ...]], *columns: str):
-    """Rows of ``find`` for each document, called with its word hashes and ``columns``."""
+    count = len(words)
+    ends = np.union1d(np.flatnonzero(words & np.uint64(1)) + 1, [count])
+    starts = np.append(0, ends[:-1])
+    onward = np.searchsorted(ends, starts + min_words)
+    back = np.searchsorted(starts, ends - min_words, "right") - 1
+    reached, begun = onward < len(ends), back >= 0
+    first = np.concatenate([starts[reached], starts[back[begun]]])
+    last = np.concatenate([ends[onward[reached]], ends[begun]])
+    first, last = np.divmod(np.unique(first * (count + 1) + last), count + 1)
+    sums = np.append(np.uint64(0), np.cumsum(words * _powers(_BASE, count), dtype=np.uint64))
+    hashes = (sums[last] - sums[first]) * _powers(_INVERSE, count)[first]
+    return first, last, hashes ^ hashes >> np.uint64(32)
+
+
+def _hash_runs(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                known = _WordHashes()
-                ids, rows = [], []
-                for doc, text, *more in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", *columns))):
+                known, rows = _WordHashes(), []
+                for doc, key, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text_key", "text"))):
                     words = (text or "").lower().split()
-                    rows.append(find(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), *more))
-                    ids.append(np.full(len(rows[-1][0]), doc, np.int64))
-                first, runs, *again = map(np.concatenate, zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(first.astype(np.int32)),
-                     pa.array(runs.view(np.int64)), *map(pa.array, again)],
-                    ["doc_id", "first", "run", "again"][:3 + len(again)])
+                    if len(words) < min_words:
+                        continue
+                    first, last, runs = sentence_runs(
+                        np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), min_words)
+                    _, earliest, which = np.unique(runs, return_index=True, return_inverse=True)
+                    rows.append((np.full(len(runs), doc), np.full(len(runs), key), first.astype(np.int32),
+                                 last.astype(np.int32), runs.view(np.int64), first >= last[earliest][which]))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
+                                                     ["doc_id", "text_key", "first", "last", "run", "again"])
     return run
 
 
@@ -130,56 +99,50 @@ def remove_words(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def _spans(firsts: list[int], length: int) -> list[tuple[int, int]]:
-    """The stretches that runs of ``length`` words cover together."""
-    spans: list[tuple[int, int]] = []
-    for first in sorted(firsts):
-        if spans and first <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], first + length)
+def _merged(spans: list[dict]) -> list[tuple[int, int]]:
+    """The stretches of words that ``spans`` cover together."""
+    merged: list[tuple[int, int]] = []
+    for first, last in sorted((s["first"], s["last"]) for s in spans):
+        if merged and first <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
         else:
-            spans.append((first, first + length))
-    return spans
+            merged.append((first, last))
+    return merged
 
 
-def _cut(min_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed = [], []
-            for text, firsts in zip(batch.column("text").to_pylist(), batch.column("firsts").to_pylist()):
-                covered = _spans(firsts or [], min_words)
-                texts.append(remove_words(text, covered) if covered else text)
-                removed.append(sum(last - first for first, last in covered))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
-                ["doc_id", "text", "removed_words"])
-    return run
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, removed = [], []
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            covered = _merged(spans or [])
+            texts.append(remove_words(text, covered) if covered else text)
+            removed.append(sum(last - first for first, last in covered))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
+            ["doc_id", "text", "removed_words"])
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 25, id_column: str = "doc_id",
                              text_column: str = "text") -> DataFrame:
     """Columns doc_id, text without repeated passages, removed_words and changed.
 
-    A passage repeats if ``min_words`` or more words in a row occur more than once.  Its first
-    occurrence, by document id and position, stays, also where a later one overlaps it.  Ids
-    tell documents apart: rows that repeat one count as the same occurrence.  A NULL text
-    stays NULL, and so does a document without an id stay whole.
+    A passage repeats if a run of sentences with ``min_words`` or more words occurs more than
+    once.  Its first occurrence, by document id and position, stays, also where a later one
+    overlaps it.  Different texts that share an id count as one document, so what they have in
+    common stays.  A NULL text stays NULL, and a document without an id stays whole.
     """
-    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"),
-                        F.col(text_column).alias("text"))
-    with_id = texts.where("doc_id is not null")
-    # Sizes are stored, so that the joins deal out both sides anew and can split a common run.
-    named = stored(with_id.mapInArrow(_hash_runs(partial(named_runs, min_words=min_words)), _NAMED_SCHEMA),
-                   "named-runs")
-    shared = stored(named.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"),
-                    "shared-runs")
-    places = stored(named.join(shared, "run").groupBy("doc_id").agg(F.collect_set("first").alias("named")),
-                    "shared-places")
-    found = stored(with_id.join(places, "doc_id").mapInArrow(
-        _hash_runs(partial(passages_around, min_words=min_words), "named"), _PASSAGE_SCHEMA), "passages")
-    repeated = stored(found.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-                      .where("n > 1").drop("n"), "passage-sizes")
-    later = found.join(repeated, "run").where("again or doc_id != first_doc")
-    firsts = later.groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
-    cut = texts.join(firsts, "doc_id", "left").mapInArrow(
-        _cut(min_words), "doc_id bigint, text string, removed_words bigint")
+    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"),
+                        F.xxhash64(text_column).alias("text_key"))
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "sentence-runs")
+    texts.where("doc_id is not null").mapInArrow(_hash_runs(min_words), _RUN_SCHEMA).write.parquet(path)
+    runs = spark.read.schema(_RUN_SCHEMA).parquet(path)
+    # Stored, so that the join deals out both sides anew and can split a common run.
+    repeated = stored(runs.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
+                      .where("n > 1").drop("n"), "repeated-runs")
+    later = runs.join(repeated, "run").where("again or doc_id != first_doc")
+    spans = stored(later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")),
+                   "repeated-spans")
+    delete_tree(spark, path)
+    cut = texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(
+        _cut, "doc_id bigint, text string, removed_words bigint")
     return cut.withColumn("changed", F.col("removed_words") > 0)

@@ -104,26 +104,39 @@ def test_repeated_passages(spark):
 def test_repeated_passages_equal_brute_force(spark):
     """Made-up texts without punctuation, so that copies start anywhere and after any words."""
     rng = random.Random(8)
-    copies = [[f"p{i}w{j}" for j in range(n)] for i, n in enumerate([7, 8, 9, 20, 60])]
+    copies = [[f"p{i}w{j}" for j in range(n)] for i, n in enumerate([7, 20, 60, 90])]
     docs = []
     for _ in range(60):
         words = []
         for _ in range(rng.randint(0, 4)):
-            words += [rng.choice("abcdef") + rng.choice("xyz") for _ in range(rng.randint(0, 30))]
+            words += [rng.choice("abcdef") + rng.choice("xyz.") for _ in range(rng.randint(0, 30))]
             words += rng.choice(copies)[rng.randint(0, 3):]
         docs.append(words)
-    docs.append(["so"] * 40)
+    docs.append(["so."] * 40)
+    known = passages._WordHashes()
     for length in (8, 25):
         seen, kept = {}, {}
         for i, words in enumerate(docs):
+            borders = [0, *(at for at, w in enumerate(words, 1) if known[w] & 1 or at == len(words))]
+            runs = {(a, min(b for b in borders if b - a >= length)) for a in borders if len(words) - a >= length}
+            runs |= {(max(a for a in borders if b - a >= length), b) for b in borders if b >= length}
             gone = set()
-            for at in range(len(words) - length + 1):
-                doc, first = seen.setdefault(tuple(words[at:at + length]), (i, at))
-                if doc != i or at >= first + length:
-                    gone.update(range(at, at + length))
+            for first, last in sorted(runs):
+                doc, _, end = seen.setdefault(tuple(words[first:last]), (i, first, last))
+                if doc != i or first >= end:
+                    gone.update(range(first, last))
             kept[i] = [w for at, w in enumerate(words) if at not in gone]
         texts = [(i, "".join(w + rng.choice(" \n") for w in words)) for i, words in enumerate(docs)]
         got = passages.remove_repeated_passages(spark.createDataFrame(texts, SCHEMA), length).collect()
         assert {r.doc_id: r.text.split() for r in got} == kept
         assert all(r.removed_words == len(docs[r.doc_id]) - len(kept[r.doc_id]) for r in got)
         assert any(r.changed for r in got)
+
+
+def test_repeated_passages_of_odd_rows(spark):
+    """Different texts share an id, a row repeats, and one text is very long."""
+    passage = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, passage), (2, f"a b. {passage}"), (2, "short"), (2, "short"), (3, "x. " * 200_000)]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.changed) for r in got) == [(1, False), (2, False), (2, False), (2, True), (3, True)]
+    assert passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
