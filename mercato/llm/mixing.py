@@ -216,8 +216,12 @@ def _plan(sized: DataFrame, weights: tuple[float, ...], most: int, shards: int,
     block_shards = F.flatten(F.transform("runs", lambda r: F.array_repeat(
         r["shard"], r["blocks"].cast("int"))))
     return stored(planned.join(runs, "source_no").select(
-        F.col("source").alias("plan_source"), "source_size", "target", "repeats", "n_blocks",
-        "end_order", "end_words", block_shards.alias("block_shards")), "mixing-plan")
+        F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
+        F.col("repeats").alias("_repeats"), F.col("n_blocks").alias("_blocks"), F.col("end_order").alias("_end_order"),
+        F.col("end_words").alias("_end_words"), block_shards.alias("_block_shards")), "mixing-plan")
+
+
+PLAN_COLUMNS = ("size", "source_size", "target", "draws")
 
 
 def plan_mix(docs: DataFrame, size: Column, id_column: str = "doc_id",
@@ -240,35 +244,38 @@ def plan_mix(docs: DataFrame, size: Column, id_column: str = "doc_id",
                                order.alias("order"), size.alias("size")), "document-sizes")
     plan = _plan(sized, weights, most, shards, seed)
 
-    repeat_no = F.sequence(F.lit(0).cast("bigint"), F.col("repeats"))
-    at_end = (F.when(order < F.col("end_order"), F.col("size"))
-              .when(order == F.col("end_order"), F.least("size", "end_words")).otherwise(0))
-    block = _block(order, F.col("n_blocks"))
-    draws = F.filter(F.transform(repeat_no, lambda r: F.struct(
-        r.alias("repeat"), F.when(r < F.col("repeats"), F.col("size")).otherwise(at_end).alias("words"),
-        F.get("block_shards", (r * F.col("n_blocks") + block).cast("int")).alias("shard"))),
+    words, order_of = F.col("_size"), F.col("_order")
+    at_end = (F.when(order_of < F.col("_end_order"), words)
+              .when(order_of == F.col("_end_order"), F.least(words, "_end_words")).otherwise(0))
+    block = _block(order_of, F.col("_blocks"))
+    draws = F.filter(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("_repeats")), lambda r: F.struct(
+        r.alias("repeat"), F.when(r < F.col("_repeats"), words).otherwise(at_end).alias("words"),
+        F.get("_block_shards", (r * F.col("_blocks") + block).cast("int")).alias("shard"))),
         lambda d: d["words"] > 0)
-    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "draws")]
-    matched = docs.withColumn("size", size).join(
-        plan, F.col(source_column).cast("string").eqNullSafe(F.col("plan_source")))
-    return matched.select(*own, "size", "source_size", "target", draws.alias("draws"))
+    own = [c for c in docs.columns if c not in PLAN_COLUMNS]
+    matched = docs.select(*own, F.col(source_column).cast("string").alias("_of"), size.alias("_size"), order.alias("_order")).join(
+        plan, F.col("_of").eqNullSafe(F.col("_source")))
+    return matched.select(*own, words.alias("size"), F.col("_source_size").alias("source_size"),
+                          F.col("_target").alias("target"), draws.alias("draws"))
 
 
 def mixed_documents(planned: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    seed: int = 0) -> DataFrame:
+                    seed: int = 0, shards: int | None = None) -> DataFrame:
     """The mix itself: each drawn document once per draw, shuffled within its shard.
 
-    Takes the result of :func:`plan_mix` and returns the documents' own columns.  The last
-    document of a source may be cut after the words that the mix takes.  Partitions are the
-    shards, so writing the result gives the output files.
+    Takes the result of :func:`plan_mix` and returns its columns, with ``draw`` (one draw) in
+    place of ``draws``.  The last document of a source may be cut after the words that the mix
+    takes.  Each shard is one partition, so writing the result gives one file for each.
+    ``shards`` is the number given to :func:`plan_mix`.
     """
-    own = [c for c in planned.columns if c not in ("size", "source_size", "target", "draws")]
-    drawn = planned.select("*", F.explode("draws").alias("draw"))
+    shards = shards or int(planned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = [F.col(c) if c != text_column else None for c in planned.columns if c not in ("draws", "draw")]
+    drawn = planned.select("*", F.explode("draws").alias("_draw"))
     # Words with the white space before them, so that the first ones make up the text's head.
     spaced = F.regexp_extract_all(text_column, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    head = F.array_join(F.slice(spaced, 1, F.col("draw.words").cast("int")), "")
-    text = F.when(F.col("draw.words") < F.col("size"), head).otherwise(F.col(text_column))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("draw.repeat"))
-    return (drawn.withColumn(text_column, text).withColumn("place", place)
-            .repartition(F.col("draw.shard")).sortWithinPartitions("draw.shard", "place")
-            .select(*own))
+    head = F.array_join(F.slice(spaced, 1, F.col("_draw.words").cast("int")), "")
+    text = F.when(F.col("_draw.words") < F.col("size"), head).otherwise(F.col(text_column)).alias(text_column)
+    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("_draw.repeat")).alias("_place")
+    columns = [text if c is None else c for c in own]
+    return (drawn.select(*columns, F.col("_draw").alias("draw"), place)
+            .repartitionById(shards, F.col("draw.shard")).sortWithinPartitions("_place").drop("_place"))

@@ -64,13 +64,15 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
-    documents = read_table(spark, folder, "documents")
-    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")),
-                   "document-words")
-    planned = mixing.plan_mix(sized, F.col("size"))
-    taken = F.aggregate("draws", F.lit(0).cast("bigint"), lambda total, d: total + d["words"])
-    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    """Draw a mix of all sources, and count from it how many words of each document it takes."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    planned = mixing.plan_mix(documents, word_count(F.col("text")))
+    plan = ["doc_id", "size", "source_size", "target"]
+    drawn = mixing.mixed_documents(planned).groupBy(*plan).agg(
+        F.sum(word_count(F.col("text"))).alias("taken"), F.sort_array(F.collect_list("draw.shard")).alias("shards"))
+    left = planned.where(F.size("draws") == 0).select(
+        *plan, F.lit(0).cast("bigint").alias("taken"), F.array().cast("array<int>").alias("shards"))
+    return drawn.unionByName(left)
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mercato.llm.storage import stored
 
 _WORD = re.compile(r"\w+")
-_BEGINNINGS = (3, 4, 5)
+_BEGINNINGS = (3, 4, 5, 6, 7, 8)
 GRADES = 3
 
 
@@ -100,13 +100,16 @@ def _add_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ["doc_id", "toxic", "features"])
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_features: int = 400,
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_features: int = 1000,
           id_column: str = "doc_id", text_column: str = "text") -> SeverityModel:
     """Fit the model on labelled documents.
 
     ``labels`` has the document id and ``toxic`` (0 or 1; other rows are ignored).  At most
     ``per_class`` documents of either label are used, chosen by a hash of their id, so the
-    training data on the driver is bounded.  Labels do not grade toxic documents.  They get
+    training data on the driver is bounded.  A feature takes part if it is in at least 5 times as
+    large a share of the toxic texts as of the clean ones, by more than chance explains, so that
+    words of a rare language count as well; ``max_features`` bounds their number, and the clearest
+    come first.  Labels do not grade toxic documents.  They get
     grade 1 to 3 by how many toxic features they hold, in thirds.  Without both kinds of
     labels nothing can be learned, and every text scores as clean.
     """
@@ -129,7 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_feature
               .agg((toxic / sizes[1]).alias("p"), (clean / sizes[0]).alias("q"), toxic.alias("n"))
               .withColumn("noise", F.sqrt((F.col("p") + F.col("q") + 0.001) * (1 / sizes[0] + 1 / sizes[1])))
               .withColumn("signal", (F.col("p") - F.col("q")) / F.col("noise"))
-              .where("n >= 2 and p > 5 * q").orderBy(F.desc("signal"), "feature").limit(max_features))
+              .where("n >= 2 and p > 5 * q and signal > 1.5").orderBy(F.desc("signal"), "feature").limit(max_features))
     names = [r["feature"] for r in shares.collect()]
     if not names:
         return SeverityModel({}, np.full(GRADES, 50.0))
@@ -146,18 +149,20 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000, max_feature
     return SeverityModel(dict(zip(names, weights.tolist())), thresholds)
 
 
-def severity(docs: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
+def severity(docs: DataFrame, model: SeverityModel, text_column: str = "text",
+             least_chance: float = 0.25) -> DataFrame:
     """``docs`` with ``severity``, the expected grade (0 to 3), and ``toxic``.
 
-    A document is toxic if a grade above 0 is more likely than not.  A NULL text is clean.
+    A document is toxic if a grade above 0 has a chance of ``least_chance`` or more: most texts are
+    clean, so an even chance would miss toxic ones that hold few known words.  A NULL text is clean.
     Existing columns with these names are replaced.
     """
     @F.arrow_udf("struct<severity: double, toxic: boolean>")
     def judge(texts: pa.Array) -> pa.Array:
         above = model.above(np.array([model.score(t.as_py()) for t in texts], float))
-        return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, 0] >= 0.5)],
+        return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, 0] >= least_chance)],
                                           ["severity", "toxic"])
 
     kept = [c for c in docs.columns if c not in ("severity", "toxic")]
-    judged = docs.select(*kept, judge(text_column).alias("judged"))
-    return judged.select(*kept, "judged.severity", "judged.toxic")
+    judged = docs.select(*kept, judge(text_column).alias("_judged"))
+    return judged.select(*kept, "_judged.severity", "_judged.toxic")

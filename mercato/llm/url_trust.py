@@ -62,16 +62,18 @@ def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
 
 
 def spread_from_seeds(links: DataFrame, seeds: DataFrame, damping: float = 0.85,
-                      rounds: int = 20, tolerance: float = 1e-4) -> DataFrame:
+                      tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank from several kinds of seeds at once.
 
     ``seeds`` has kind, host and share, where the shares of a kind add up to 1; ``links``
     has kind, source, target and share, where those of a source add up to 1.  Returns kind,
-    host and score.  The rounds end when the scores move by less than ``tolerance``.
+    host and score.  The rounds end when the scores move by less than ``tolerance`` and every
+    host that a seed reaches has one, however long the way.
     """
     scores = stored(seeds.select("kind", "host", F.col("share").alias("score")), "host-scores")
     start = scores.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-    for _ in range(rounds):
+    reached = scores.count()
+    while True:
         moved = (links.join(scores.withColumnRenamed("host", "source"), ["kind", "source"])
                  .select("kind", F.col("target").alias("host"),
                          (F.col("score") * F.col("share") * damping).alias("score")))
@@ -80,10 +82,9 @@ def spread_from_seeds(links: DataFrame, seeds: DataFrame, damping: float = 0.85,
         old = scores.select("kind", "host", (-F.col("score")).alias("score"))
         change = (new.unionByName(old).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("d"))
                   .agg(F.sum("d")).first()[0])
-        scores = new
-        if (change or 0.0) < tolerance:
-            break
-    return scores
+        before, reached, scores = reached, new.count(), new
+        if (change or 0.0) < tolerance and reached == before:
+            return scores
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule], url_column: str = "url",
@@ -96,8 +97,9 @@ def judge_pages(pages: DataFrame, rules: list[Rule], url_column: str = "url",
     ``://`` has an empty host and path.
     """
     taken = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    host, path = url_host(F.col(url_column)), url_path(F.col(url_column))
-    placed = pages.select(*taken, host.alias("host"), path.alias("path"))
+    # The caller's columns stay in a struct of their own, so that no name can clash.
+    placed = pages.select(F.struct(*taken).alias("page"), url_host(F.col(url_column)).alias("host"),
+                          url_path(F.col(url_column)).alias("path"))
     ruled = placed.withColumn("fitting", _rule_of(F.col("host"), F.col("path"), rules))
 
     counted = stored(ruled.where("fitting is not null").groupBy(
@@ -120,5 +122,5 @@ def judge_pages(pages: DataFrame, rules: list[Rule], url_column: str = "url",
                  .where("excess > 0").select("bad_host"), "distrusted-hosts")
     judged = ruled.join(bad, F.col("host") == F.col("bad_host"), "left")
     by_links = F.when(F.col("bad_host").isNotNull(), BLOCK).otherwise(ALLOW)
-    return judged.select(*taken, "host", "path", F.col("fitting.name").alias("rule"),
+    return judged.select("page.*", "host", "path", F.col("fitting.name").alias("rule"),
                          F.coalesce("fitting.verdict", by_links).alias("verdict"))

@@ -123,9 +123,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     Both tables have ``vec_id`` and ``vector`` (integers, as from :func:`quantised`).
     Columns: query_id, rank (from 1), vec_id and score.  Ties go to the smaller id, rows
     with the query's own id are left out, and a short vector counts as ending in zeros.
-    Scores beyond 64 bits are cut to the nearest 64-bit number.
+    Scores beyond 64 bits are cut to the nearest 64-bit number.  Rows without an id take no part.
+    Of several queries with one id the smallest vector counts; repeated candidates stay repeated.
     """
-    table, asked = stored(vectors, "vectors"), stored(queries, "queries")
+    table = stored(vectors.where("vec_id is not null").select("vec_id", "vector"), "vectors")
+    asked = stored(queries.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
     size = table.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_queries, widest = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = max(1, size[1] or 0, widest or 0)

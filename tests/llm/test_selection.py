@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm import known_licences, licences, mixing, toxicity, url_trust, vector_search
 from mercato.llm.url_trust import Rule
+from mercato.sources.tables import read_table
 
 
 def test_mix_meets_its_targets(spark):
@@ -31,6 +32,37 @@ def test_mix_meets_its_targets(spark):
     assert mixing.plan_mix(docs.limit(0), F.col("words"), shards=3).count() == 0
 
 
+def test_mix_targets_follow_the_weights(spark):
+    """Weights 5, 2, 1, 5 by source name, NULL last; no target above 3 times its source."""
+    sizes = {"a": 100, "b": 5000, "c": 900, None: 4000}
+    left, targets, pool = dict(zip(sizes, (5, 2, 1, 5))), {}, float(sum(sizes.values()))
+    while full := [s for s, w in left.items() if pool * w / sum(left.values()) > 3 * sizes[s]]:
+        for s in full:
+            targets[s] = 3.0 * sizes[s]
+            del left[s]
+        pool = sum(sizes.values()) - sum(targets.values())
+    targets |= {s: pool * w / sum(left.values()) for s, w in left.items()}
+    rows = [(i, s, n // 10) for s, n in sizes.items() for i in range(10)]
+    planned = mixing.plan_mix(spark.createDataFrame(rows, "doc_id bigint, source string, words bigint"), F.col("words"), shards=2)
+    got = {r.source: r.target for r in planned.collect()}
+    assert got.keys() == targets.keys() and all(math.isclose(got[s], t) for s, t in targets.items())
+
+
+def test_mixed_documents_are_what_the_plan_draws(spark):
+    """Column names clash with helpers; each shard is one partition."""
+    rows = [(i, "ab"[i % 2], " ".join(["w"] * (i % 50)), i, i, i, i, i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string, target int, repeats int, n_blocks int, draw int, place int")
+    planned = mixing.plan_mix(docs, F.size(F.split("text", " ")) - (F.col("text") == "").cast("int"), shards=7)
+    mixed = mixing.mixed_documents(planned, shards=7).select("*", F.spark_partition_id().alias("part")).collect()
+    assert {(r.draw.shard, r.part) for r in mixed} == {(s, s) for s in range(7)}
+    assert all(r.place == r.repeats == r.n_blocks == r.doc_id and len(r.text.split()) == r.draw.words for r in mixed)
+    planned_words = Counter({r.doc_id: sum(d.words for d in r.draws) for r in planned.collect()})
+    drawn = Counter()
+    for r in mixed:
+        drawn[r.doc_id] += len(r.text.split())
+    assert +planned_words == +drawn
+
+
 def test_hypergeometric_frequencies(spark):
     n = 5000
     drawn = spark.range(n).select(mixing.hypergeometric(
@@ -75,6 +107,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.severity(docs, blank).where("toxic").count() == 0
 
 
+def test_toxicity_in_every_language_of_labelled_documents(spark, data_root):
+    """Half of the labels train the model, the other half tests it."""
+    docs = read_table(spark, f"{data_root}/sf0.1", "documents")
+    labels = read_table(spark, f"{data_root}/sf0.1", "labels")
+    half = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(2)) == 0
+    judged = toxicity.severity(docs.select("doc_id", "lang", "text"), toxicity.train(docs, labels.where(half)))
+    found = judged.join(labels.where(~half).select("doc_id", F.col("toxic").alias("truth")), "doc_id").groupBy("lang").agg(
+        F.count_if(F.expr("truth = 1 and toxic")).alias("caught"), F.count_if(F.expr("truth = 1")).alias("toxic"),
+        F.count_if(F.expr("truth = 0 and toxic")).alias("wrong"), F.count_if(F.expr("truth = 0")).alias("clean")).collect()
+    assert sum(r.caught for r in found) >= 0.9 * sum(r.toxic for r in found)
+    assert all(r.caught >= 0.6 * r.toxic for r in found)
+    assert sum(r.wrong for r in found) <= 0.02 * sum(r.clean for r in found)
+
+
 def test_toxic_words_that_clean_texts_also_hold(spark):
     """The insult is a placeholder made up for the test; an eighth of the clean texts hold it."""
     rows = [(i, "one two three" + " zonk" * (i % 4 == 0 or i % 32 == 1 or i % 32 in (2, 3)), int(i % 4 == 0))
@@ -141,6 +187,24 @@ def test_url_rules_and_links(spark):
         8: ("com", "", None, "allow")}
 
 
+def test_distrust_follows_long_chains(spark):
+    """Forty made-up hosts link on to the next, the last one to a blocked host; names clash."""
+    rows = [(i, f"http://h{i}.org/", f'<a href="http://h{i + 1}.org/">', 1) for i in range(40)] + [
+        (40, "http://h40.org/", "", 1), (41, "http://apart.org/", "", 1)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, bad_host int")
+    got = {r.page_id: r.verdict for r in url_trust.judge_pages(pages, [Rule("block", "h40.org")]).collect()}
+    assert got == {i: "block" for i in range(41)} | {41: "allow"}
+    assert url_trust.judge_pages(pages.limit(0), []).count() == 0
+
+
+def test_vector_search_with_missing_and_repeated_ids(spark):
+    rows = [(None, [9.0]), (0, [1.0]), (0, [1.0]), (1, [2.0]), (2 ** 60 + 1, [3.0])]
+    vectors = vector_search.quantised(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    got = vector_search.top_products(vectors, vectors.where("vec_id is null or vec_id = 0")).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 2 ** 60 + 1, 768 * 256), (0, 2, 1, 512 * 256)]
+    assert vector_search.top_products(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [rng.gauss(0, 1) for _ in range(rng.choice([8, 8, 5]))]) for i in range(700)]
