@@ -32,10 +32,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    surplus = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "surplus")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, the first row, of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, as ids may be missing or shared.
+    """
+    numbered = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = simhash.near_duplicates(numbered.select("row", "document.text"), id_column="row")
+    surplus = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row")), "surplus")
+    return numbered.join(surplus, "row", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
