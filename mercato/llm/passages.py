@@ -23,7 +23,7 @@ from mercato.llm.storage import stored
 from mercato.session import new_run_dir
 from mercato.sources.files import delete_tree
 
-WORDS_PER_CUT = 12
+WORDS_PER_CUT = 8
 _RUN_SCHEMA = "doc_id bigint, text_key bigint, first int, last int, run bigint, again boolean"
 # An odd number and its inverse modulo 2^64: the hash of a run is a sum of powers of it.
 _BASE = 0x9E3779B97F4A7C15
