@@ -6,11 +6,12 @@ They report and never raise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import date_key
 from mercato.operators import profiling as P
+from mercato.operators.discovery import find_candidate_keys, find_references
 from mercato.operators.star import dim_date
 from mercato.sources import tables as T
 
@@ -189,3 +190,13 @@ def _orphans_sql(name: str, child: str, child_key: str, parent: str, parent_key:
 
 AUDIT_ALL_FOREIGN_KEYS_SQL = _STAR_CHILDREN + "\nUNION ALL\n".join(
     _orphans_sql(*r) for r in _ALL_RELATIONS)
+
+
+def foreign_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the raw tables refer to which, found from their values."""
+    return find_references(T.read_tables(spark, folder, T.RAW_TABLES))
+
+
+def candidate_key_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row of each raw table."""
+    return find_candidate_keys(spark, T.read_tables(spark, folder, T.RAW_TABLES))
