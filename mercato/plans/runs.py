@@ -25,6 +25,7 @@ from mercato.operators import star as S
 from mercato.operators.upsert import keyed_upsert, version_history
 from mercato.plans import analytics as A
 from mercato.plans import audits as AU
+from mercato.plans import backlog
 from mercato.plans import behaviour as B
 from mercato.plans import kpis as K
 from mercato.plans import layers as L
@@ -238,6 +239,10 @@ def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.delivery_time_percentiles(m.orders, m.items, m.customers)
 
 
+def order_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.order_backlog_daily(Marketplace(spark, folder).orders)
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return B.customer_lifetime_value(m.orders, m.customers, m.payments)
