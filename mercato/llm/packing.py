@@ -10,6 +10,8 @@ of the last sequences.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,10 @@ from mercato.llm.encoding import encoder
 # (document number in the group, first id, number of ids)
 Piece = tuple[int, int, int]
 
+# Text that is encoded at a time, and pieces that are returned at a time.
+_ENCODED_BYTES = 2 << 20
+_RETURNED_ROWS = 500
+
 _SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
            "sequence_id bigint, offset bigint, ids binary")
 
@@ -104,11 +110,31 @@ def pack(sizes: list[int], capacity: int) -> list[list[Piece]]:
     return bins if full else bins[:-1] + _split_by_powers(bins[-1])
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows of about ``_ENCODED_BYTES`` each."""
+    rows = max(1, batch.num_rows * _ENCODED_BYTES // max(1, batch.nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def _group_packer(tokenizer_file: str, end_id: int | None, capacity: int):
-    def run(key: tuple, group: pa.Table) -> pa.Table:
-        ids, sizes = encoder(tokenizer_file).encode(group.column("text"), end_id)
-        data, first = ids.tobytes(), (np.cumsum(sizes) - sizes).tolist()
-        doc_ids, sizes = group.column("doc_id").to_pylist(), sizes.tolist()
+    """A function that packs one group.
+
+    It encodes a few texts at a time and returns a few sequences at a time, so that of a whole
+    group it holds nothing but the ids.
+    """
+    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+    types = [pa.int64()] * 6 + [pa.binary()]
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded, sizes, doc_ids = bytearray(), [], []
+        for batch in batches:
+            for part in _slices(batch):
+                ids, counts = encoder(tokenizer_file).encode(part.column("text"), end_id)
+                encoded += ids.data
+                sizes += counts.tolist()
+                doc_ids += part.column("doc_id").to_pylist()
+        first, data = (np.cumsum(sizes) - sizes).tolist(), memoryview(encoded)
         rows = []
         for number, pieces in enumerate(pack(sizes, capacity)):
             offset = 0
@@ -117,10 +143,11 @@ def _group_packer(tokenizer_file: str, end_id: int | None, capacity: int):
                 rows.append((doc_ids[document], start, length, sizes[document],
                              (key[0].as_py() << 32) + number, offset, data[at:at + 4 * length]))
                 offset += length
-        columns = list(zip(*rows)) or [[]] * 7
-        types = [pa.int64()] * 6 + [pa.binary()]
-        names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names)
+            if len(rows) >= _RETURNED_ROWS:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                rows = []
+        if rows:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
     return run
 
 

@@ -74,3 +74,19 @@ def test_packed_documents(spark):
         ids = [*tokenizer.encode(ODD[row.doc_id] or "", add_special_tokens=False).ids, 2]
         assert np.frombuffer(row.ids, "<u4").tolist() == ids[row.start:row.start + row.length]
     assert packing.pack_documents(docs.limit(0), _file("word_bpe_49k.json")).count() == 0
+
+
+def test_packing_encodes_a_large_group_in_small_parts(monkeypatch):
+    encoder, seen = TextEncoder(_file("word_bpe_49k.json")), []
+
+    class Recorder:
+        def encode(self, texts, end_id=None):
+            seen.append(texts.nbytes)
+            return encoder.encode(texts, end_id)
+
+    monkeypatch.setattr(packing, "encoder", lambda _: Recorder())
+    texts = [f"text {i} " + "some words of it " * 500 for i in range(1500)]
+    group = pa.record_batch({"doc_id": pa.array(range(1500)), "text": texts})
+    out = pa.Table.from_batches(packing._group_packer("", 2, 4096)((pa.scalar(3),), iter([group])))
+    assert len(seen) > 4 and max(seen) < 3 << 20 < group.nbytes
+    assert sum(out["length"].to_pylist()) == sum(encoder.encode(group.column("text"), 2)[1])
