@@ -69,13 +69,12 @@ def find_references(tables: Mapping[str, DataFrame], ignored: Collection[str] =
 _ColumnSet = frozenset[str]
 
 
-def _distinct_counts(tables: Mapping[str, DataFrame],
-                     wanted: Collection[tuple[str, _ColumnSet]]) -> dict[tuple[str, _ColumnSet], tuple[int, bool]]:
-    """Distinct values of each wanted column set, and whether any of them holds a NULL.
+# One value in so many is looked at first, which rules out most column sets.
+_SLICES = 64
 
-    One job measures all sets.  It shuffles a 128-bit digest of each distinct value, not the rows.
-    """
-    numbered = list(wanted)
+
+def _values(tables: Mapping[str, DataFrame], numbered: list[tuple[str, _ColumnSet]]) -> DataFrame | None:
+    """For each row and column set of its table: a 128-bit digest of the value, and those of the row's columns."""
     parts = []
     for name, table in tables.items():
         sets = [(i, sorted(columns)) for i, (owner, columns) in enumerate(numbered) if owner == name]
@@ -89,10 +88,43 @@ def _distinct_counts(tables: Mapping[str, DataFrame],
         parts.append(table.selectExpr(f"array({', '.join(digests)}) as digests", f"inline(array({', '.join(members)}))")
                      .selectExpr("set", *[f"xxhash64(transform(members, i -> digests[i].{half})) as {half}"
                                           for half in ("high", "low")],
-                                 "exists(members, i -> digests[i].is_null) as has_null"))
-    if not parts:
+                                 "exists(members, i -> digests[i].is_null) as has_null", "digests"))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _agreements(tables: Mapping[str, DataFrame], wanted: Collection[tuple[str, _ColumnSet]]) -> set[tuple[str, _ColumnSet]]:
+    """Column sets in which different rows agree, each holding one of the wanted sets.
+
+    Only one in ``_SLICES`` of the values of a set is shuffled.  What is found is certain, but a
+    set for which nothing is found may still repeat.
+    """
+    numbered = list(wanted)
+    values = _values(tables, numbered)
+    if values is None:
+        return set()
+    places = range(max(len(tables[name].columns) for name, _ in numbered))
+    groups = values.where(F.pmod("high", F.lit(_SLICES)) == 0).select(
+        "set", "high", "low", *[F.coalesce(F.get("digests", F.lit(i))["high"], F.lit(0)).alias(f"c{i}") for i in places]
+    ).groupBy("set", "high", "low").agg(F.array_compact(F.array(*[
+        F.when(F.min(f"c{i}") == F.max(f"c{i}"), F.lit(i)) for i in places])).alias("agreed"))
+    found = groups.where(F.size("agreed") < len(places)).groupBy("set").agg(F.max_by("agreed", F.size("agreed")))
+    return {(name, frozenset(c for i, c in enumerate(tables[name].columns) if i in agreed))
+            for name, agreed in ((numbered[i][0], agreed) for i, agreed in found.collect())}
+
+
+def _distinct_counts(tables: Mapping[str, DataFrame],
+                     wanted: Collection[tuple[str, _ColumnSet]],
+                     halves: Collection[str] = ("high", "low")) -> dict[tuple[str, _ColumnSet], tuple[int, bool]]:
+    """Distinct values of each wanted column set, and whether any of them holds a NULL.
+
+    One job measures all sets.  It shuffles a 128-bit digest of each distinct value, not the rows.
+    With one of the ``halves`` it shuffles half as much, but may count a few values too few.
+    """
+    numbered = list(wanted)
+    values = _values(tables, numbered)
+    if values is None:
         return {}
-    counts = reduce(DataFrame.unionByName, parts).distinct().groupBy("set").agg(F.count("*"), F.bool_or("has_null"))
+    counts = values.select("set", *halves, "has_null").distinct().groupBy("set").agg(F.count("*"), F.bool_or("has_null"))
     return {numbered[i]: (count, has_null) for i, count, has_null in counts.collect()}
 
 
@@ -104,27 +136,31 @@ def find_candidate_keys(spark: SparkSession, tables: Mapping[str, DataFrame],
     in alphabetical order by ","; ``has_null`` marks keys with a NULL in some row.  A table
     without rows has no key.
 
-    Column sets are searched by size, those of all tables in one job.  A set is left out if it
-    contains a key, and not measured if its parts have too few distinct values to tell the rows
-    apart.  Only counts per column set reach the driver.
+    Column sets are searched by size, those of all tables together.  A set is left out if it
+    contains a key, and no set is a key if different rows are known to agree in its columns.  Such
+    rows are first sought in a slice of the values, and only the sets that are left are measured on
+    all values.  Only counts and column sets reach the driver.
     """
-    everything = {(name, frozenset(c for c in table.columns if c not in ignored)) for name, table in tables.items()}
-    level = {(name, frozenset([c])) for name, columns in everything for c in columns}
-    measured = _distinct_counts(tables, everything | level)
-    rows = {name: measured[name, columns][0] for name, columns in everything if (name, columns) in measured}
-    level = {s for s in level if s[0] in rows}
-    most = {s: count for s, (count, _) in measured.items()}
-    keys = []
+    tables = {name: table.drop(*ignored) for name, table in tables.items()}
+    rows = {name: count for (name, _), (count, _) in _distinct_counts(
+        tables, {(name, frozenset(table.columns)) for name, table in tables.items() if table.columns}).items()}
+    level = {(name, frozenset([c])) for name in rows for c in tables[name].columns}
+    agreeing, keys = set(), []
+
+    def unsettled() -> set[tuple[str, _ColumnSet]]:
+        return {(name, columns) for name, columns in level
+                if not any(owner == name and columns <= agreed for owner, agreed in agreeing)}
+
     while level:
-        found = {s for s in level if s in measured and measured[s][0] == rows[s[0]]}
+        agreeing |= _agreements(tables, unsettled())
+        # As many digests as rows prove a key, however short they are.  If a few are missing in a large
+        # table, short digests may have met by chance, so that whole ones are counted.
+        measured = _distinct_counts(tables, unsettled(), ["high"])
+        measured |= _distinct_counts(tables, {s for s, (count, _) in measured.items()
+                                              if 0 < rows[s[0]] - count <= rows[s[0]] ** 2 / 2 ** 40})
+        found = {s for s, (count, _) in measured.items() if count == rows[s[0]]}
         keys += [(name, ",".join(sorted(columns)), measured[name, columns][1]) for name, columns in found]
         repeated = level - found
-        level = {(name, columns | single) for name, columns in repeated
-                 for owner, single in most if owner == name and len(single) == 1 and not single <= columns}
+        level = {(name, columns | {c}) for name, columns in repeated for c in tables[name].columns if c not in columns}
         level = {(name, columns) for name, columns in level if all((name, columns - {c}) in repeated for c in columns)}
-        for name, columns in level - most.keys():
-            most[name, columns] = min(most[name, columns - {c}] * most[name, frozenset([c])] for c in columns)
-        news = _distinct_counts(tables, {s for s in level - measured.keys() if most[s] >= rows[s[0]]})
-        measured |= news
-        most |= {s: count for s, (count, _) in news.items()}
     return spark.createDataFrame(sorted(keys), "table_name string, key_columns string, has_null boolean")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.functions.text import NULL_TOKENS
+from mercato.operators import discovery
 from mercato.operators.discovery import find_candidate_keys, find_references
 from mercato.plans import audits, buyers
 from mercato.sources.tables import ORDER_COLUMN, RAW_TABLES, Marketplace, table_path
@@ -95,3 +96,17 @@ def test_buyers_of_every_span(spark, data_root, scratch_dir):
         buyers.merge_sketches(spark, pieces.where(F.month("month") % 2 == odd), scratch_dir)
     again = buyers.buyers_by_span(buyers.stored_sketches(spark, scratch_dir)).collect()
     assert {(r.first_month, r.last_month): r.buyers for r in again} == got
+
+
+def test_only_likely_keys_are_measured_on_all_values(spark, monkeypatch):
+    measured, count = set(), discovery._distinct_counts
+
+    def recorded(tables, wanted, *more):
+        measured.update(columns for _, columns in wanted)
+        return count(tables, wanted, *more)
+
+    monkeypatch.setattr(discovery, "_distinct_counts", recorded)
+    table = spark.range(20_000).selectExpr("id", "id div 2 as pair", "id % 2 as side", "id div 4 as four")
+    got = {r.key_columns for r in find_candidate_keys(spark, {"t": table}).collect()}
+    assert got == {"id", "pair,side"}
+    assert {"pair"} not in measured and {"four"} not in measured and {"four", "pair"} not in measured
