@@ -31,6 +31,24 @@ def test_encoder_equals_tokenizer(name):
             [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in ODD]
 
 
+# Made up for the test: punctuation in and after words.
+PUNCTUATED = ["a,b.\nC", "x.,!y z...", "one.\nTwo,three;\nFour", "nul \x00 a.b", "e\u0301. ü: 3,4.5", "don't. 'll.s",
+              "\n", "\na.", "ab\n\ncd?\r\nEf", "日本.語,한국", "a.\u0338 b;\u0301"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_apart_from_punctuation(name, monkeypatch):
+    tokenizer, encoder = Tokenizer.from_file(_file(name)), TextEncoder(_file(name))
+    ids, sizes = encoder.encode(pa.array(PUNCTUATED))
+    assert [p.tolist() for p in np.split(ids, np.cumsum(sizes)[:-1])] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in PUNCTUATED]
+    seen = []
+    monkeypatch.setattr(encoder, "_ids", lambda text, ids=encoder._ids: seen.append(text) or ids(text))
+    encoder.encode(pa.array([" word other . , ;"]))
+    encoder.encode(pa.array([" word, other. word; other, word."]))
+    assert len("".join(seen[1:])) < 20
+
+
 @pytest.mark.parametrize("bits", [False, True])
 @pytest.mark.parametrize("count", [0, 1, 7, token_files.BLOCK_IDS, token_files.BLOCK_IDS + 3])
 def test_planes_round_trip(count, bits):
