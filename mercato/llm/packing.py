@@ -134,6 +134,8 @@ def _group_packer(tokenizer_file: str, end_id: int | None, capacity: int):
                 encoded += ids.data
                 sizes += counts.tolist()
                 doc_ids += part.column("doc_id").to_pylist()
+        # Other tasks of the executor may need the memory that encoding no longer does.
+        pa.default_memory_pool().release_unused()
         first, data = (np.cumsum(sizes) - sizes).tolist(), memoryview(encoded)
         rows = []
         for number, pieces in enumerate(pack(sizes, capacity)):
@@ -141,7 +143,7 @@ def _group_packer(tokenizer_file: str, end_id: int | None, capacity: int):
             for document, start, length in pieces:
                 at = 4 * (first[document] + start)
                 rows.append((doc_ids[document], start, length, sizes[document],
-                             (key[0].as_py() << 32) + number, offset, data[at:at + 4 * length]))
+                             (key[0].as_py() << 32) + number, offset, bytes(data[at:at + 4 * length])))
                 offset += length
             if len(rows) >= _RETURNED_ROWS:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)

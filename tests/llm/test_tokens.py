@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -108,3 +109,17 @@ def test_packing_encodes_a_large_group_in_small_parts(monkeypatch):
     out = pa.Table.from_batches(packing._group_packer("", 2, 4096)((pa.scalar(3),), iter([group])))
     assert len(seen) > 4 and max(seen) < 3 << 20 < group.nbytes
     assert sum(out["length"].to_pylist()) == sum(encoder.encode(group.column("text"), 2)[1])
+
+
+def test_packing_lets_go_of_the_ids_of_a_finished_group():
+    group = pa.record_batch({"doc_id": pa.array(range(300)), "text": ["some words of it " * 500] * 300})
+    run = packing._group_packer(_file("word_bpe_49k.json"), 2, 4096)
+    held = []
+    tracemalloc.start()
+    try:
+        for _ in range(4):
+            size = sum(sum(part["length"].to_pylist()) for part in run((pa.scalar(0),), iter([group])))
+            held.append(tracemalloc.get_traced_memory()[0])
+    finally:
+        tracemalloc.stop()
+    assert held[-1] - held[0] < 4 * size
