@@ -262,7 +262,7 @@ def read_csv_extract(spark: SparkSession, csv_dir: str, prefix: str = "",
                      suffix: str = "", single_line: Collection[str] = ()) -> dict[str, DataFrame]:
     """The raw tables of a folder of CSV files (named prefix + table + suffix + .csv),
     all text, with null tokens as NULL and extract positions where they matter.  Name in
-    ``single_line`` the tables without line breaks in their fields, to read them in parallel."""
+    ``single_line`` the tables without line breaks in their fields, to save a scan for them."""
     tables = directory_ingest(spark, csv_dir, prefix, suffix, single_line=single_line)
     return {name: (with_file_position(df) if name in POSITIONED else df)
             for name, df in tables.items() if name in T.SOURCE_TABLES}

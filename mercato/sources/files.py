@@ -29,6 +29,15 @@ def list_children(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int | None]:
+    """Bytes of the file ``path``, or of each entry directly under the folder ``path``
+    (None for a folder)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [None if s.isDirectory() else s.getLen() for s in fs.listStatus(p)]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """A Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

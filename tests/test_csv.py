@@ -89,3 +89,44 @@ def test_file_without_line_breaks_in_fields_is_split_between_tasks(spark, scratc
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert parts["notes"] == 1 < parts["long"]
     assert positions == [str(i) for i in range(20_000)]
+
+
+def test_large_file_with_line_breaks_in_fields_is_read_by_several_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "notes.csv")
+    # Made up for the test: every kind of field that may hide or feign a record's end.
+    notes = ["plain", 'two\nlines, "quoted"', 'a 5" pipe', "ends, here\r\n\r\n", '"', "\n,\n",
+             "long\n" * 400]
+    expected = [(str(i), notes[i % len(notes)], f"end {i}") for i in range(300)]
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write('\ufeffn, "note", last\r\n')
+        for n, note, last in expected:
+            field = note if note.startswith(("plain", "a 5")) else '"' + note.replace('"', '""') + '"'
+            out.write(f"{n},{field},{last}\r\n")
+    for part_bytes in (700, 5_000):
+        df = CSV.read_csv_table(spark, path, part_bytes=part_bytes)
+        assert df.columns == ["n", "note", "last"]
+        assert df.rdd.getNumPartitions() >= os.path.getsize(path) // part_bytes
+        assert [tuple(r) for r in df.collect()] == expected
+
+
+def test_large_file_without_line_breaks_in_fields_is_found_and_split(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "long.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("n,text\n" + "".join(f'{i},"row, {i}"\n' for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = CSV.read_csv_table(spark, path, part_bytes=65536)
+        assert df.rdd.getNumPartitions() > 1
+        assert [tuple(r) for r in df.collect()] == [(str(i), f"row, {i}") for i in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_folder_with_a_large_file_keeps_files_and_headers_apart(spark, scratch_dir):
+    for name, rows in (("a", 200), ("b", 3)):
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w", encoding="utf-8") as out:
+            out.write("n,text\n" + "".join(f'{name}{i},"x\ny"\n' for i in range(rows)))
+    df = CSV.read_csv_table(spark, scratch_dir, part_bytes=500)
+    assert sorted(map(tuple, df.collect())) == sorted(
+        (f"{name}{i}", "x\ny") for name, rows in (("a", 200), ("b", 3)) for i in range(rows))
