candidate_key_search: learn from repeated values which column sets to skip

Symptom: The search read the raw tables again for every size of column set, twice each time, so a table with long keys was scanned over and over.
Evidence: On 2.4 million raw rows it read 20.0 million rows, shuffled 561 MB and used 572 CPU seconds, most of them hashing column sets in an interpreted expression before a filter dropped 63 of 64.
Fix: Where a column set repeats, a few of its rows now show which other columns agree too, and only the smallest sets that no known agreement rules out are measured next; the hashes are plain compiled expressions, and each table has its own shuffle.
Effect: at 1 GB of input CPU 4664 -> 783 s, shuffle 2.97 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 2.56 GB, longest task 47 -> 7 s, peak JVM execution memory of a task 269 -> 336 MB; at 6 GB of input CPU 23549 -> 2176 s, shuffle 22.80 -> 19.05 GB, spill 0.00 -> 0.00 GB, read 44.92 -> 17.88 GB, longest task 97 -> 10 s, peak JVM execution memory of a task 537 -> 738 MB; with hot keys, at 1 GB of input CPU 4380 -> 688 s, shuffle 2.67 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 2.53 GB, longest task 42 -> 5 s, peak JVM execution memory of a task 269 -> 336 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,63 +70,99 @@ def find_references(tables: Mapping[str, DataFrame], ignored: Collection[str] =
 _ColumnSet = frozenset[str]
 
 
-# One value in so many is looked at first, which rules out most column sets.
+# At most one value in so many is looked at first, which rules out most column sets.
 _SLICES = 64
 
 
-def _values(tables: Mapping[str, DataFrame], numbered: list[tuple[str, _ColumnSet]]) -> DataFrame | None:
-    """For each row and column set of its table: a 128-bit digest of the value, and those of the row's columns."""
-    parts = []
-    for name, table in tables.items():
-        sets = [(i, sorted(columns)) for i, (owner, columns) in enumerate(numbered) if owner == name]
-        if not sets:
-            continue
-        place = {c: i for i, c in enumerate(table.columns)}
-        digests = [f"named_struct('high', {_digest([c], 1)}, 'low', {_digest([c], 2)}, 'is_null', {c} is null)"
-                   for c in map(_quoted, table.columns)]
-        members = [f"named_struct('set', {i}, 'members', array({', '.join(str(place[c]) for c in columns)}))"
-                   for i, columns in sets]
-        parts.append(table.selectExpr(f"array({', '.join(digests)}) as digests", f"inline(array({', '.join(members)}))")
-                     .selectExpr("set", *[f"xxhash64(transform(members, i -> digests[i].{half})) as {half}"
-                                          for half in ("high", "low")],
-                                 "exists(members, i -> digests[i].is_null) as has_null", "digests"))
-    return reduce(DataFrame.unionByName, parts) if parts else None
+def _digests(table: DataFrame, halves: Collection[str] = ("high",)) -> DataFrame:
+    """``high0``, ``high1``... with a digest of each column's value, ``null0``... and ``row`` with a digest of the row."""
+    places = range(len(table.columns))
+    digests = [f"{_digest([_quoted(c)], seed)} as {half}{i}"
+               for seed, half in enumerate(halves, 1) for i, c in enumerate(table.columns)]
+    nulls = [f"{_quoted(c)} is null as null{i}" for i, c in enumerate(table.columns)]
+    return table.selectExpr(*digests, *nulls).selectExpr("*", f"xxhash64({', '.join(f'high{i}' for i in places)}) as row")
+
+
+def _values(table: DataFrame, sets: Mapping[int, _ColumnSet], halves: Collection[str] = ("high",)) -> DataFrame:
+    """For each row and numbered column set: a digest of the value, and whether it holds a NULL, beside those of the row."""
+    values = []
+    for number, columns in sets.items():
+        members = [i for i, c in enumerate(table.columns) if c in columns]
+        digests = [f"'{half}', xxhash64({', '.join(f'{half}{i}' for i in members)})" for half in halves]
+        values.append(f"named_struct('set', {number}, {', '.join(digests)}, 'has_null', {' or '.join(f'null{i}' for i in members)})")
+    return _digests(table, halves).selectExpr("*", f"inline(array({', '.join(values)}))")
+
+
+def _by_table(numbered: list[tuple[str, _ColumnSet]]) -> dict[str, dict[int, _ColumnSet]]:
+    return {name: {i: columns for i, (owner, columns) in enumerate(numbered) if owner == name}
+            for name in dict(numbered)}
 
 
 def _agreements(tables: Mapping[str, DataFrame], wanted: Collection[tuple[str, _ColumnSet]]) -> set[tuple[str, _ColumnSet]]:
     """Column sets in which different rows agree, each holding one of the wanted sets.
 
-    Only one in ``_SLICES`` of the values of a set is shuffled.  What is found is certain, but a
-    set for which nothing is found may still repeat.
+    Only a slice of the values of a set is shuffled.  What is found is certain, but a set for
+    which nothing is found may still repeat.
     """
     numbered = list(wanted)
-    values = _values(tables, numbered)
-    if values is None:
+    if not numbered:
         return set()
     places = range(max(len(tables[name].columns) for name, _ in numbered))
-    groups = values.where(F.pmod("high", F.lit(_SLICES)) == 0).select(
-        "set", "high", "low", *[F.coalesce(F.get("digests", F.lit(i))["high"], F.lit(0)).alias(f"c{i}") for i in places]
-    ).groupBy("set", "high", "low").agg(F.array_compact(F.array(*[
-        F.when(F.min(f"c{i}") == F.max(f"c{i}"), F.lit(i)) for i in places])).alias("agreed"))
-    found = groups.where(F.size("agreed") < len(places)).groupBy("set").agg(F.max_by("agreed", F.size("agreed")))
+    parts = [_values(tables[name], sets).where(F.pmod("high", F.lit(max(_SLICES, len(sets)))) == 0).select(
+        "set", "high", *[F.col(f"high{i}") if i < len(tables[name].columns) else F.lit(0).cast("long").alias(f"high{i}")
+                         for i in places]) for name, sets in _by_table(numbered).items()]
+    groups = reduce(DataFrame.unionByName, parts).groupBy("set", "high").agg(F.array_compact(F.array(*[
+        F.when(F.min(f"high{i}") == F.max(f"high{i}"), F.lit(i)) for i in places])).alias("agreed"))
+    # Of each set, the most columns that agree while a certain one differs.
+    found = groups.select("set", "agreed", F.explode(F.array_except(F.array(*map(F.lit, places)), "agreed")).alias("differs")
+                          ).groupBy("set", "differs").agg(F.max_by("agreed", F.size("agreed")))
     return {(name, frozenset(c for i, c in enumerate(tables[name].columns) if i in agreed))
-            for name, agreed in ((numbered[i][0], agreed) for i, agreed in found.collect())}
+            for name, agreed in ((numbered[i][0], agreed) for i, _, agreed in found.collect())}
 
 
-def _distinct_counts(tables: Mapping[str, DataFrame],
-                     wanted: Collection[tuple[str, _ColumnSet]],
-                     halves: Collection[str] = ("high", "low")) -> dict[tuple[str, _ColumnSet], tuple[int, bool]]:
-    """Distinct values of each wanted column set, and whether any of them holds a NULL.
+def _distinct_counts(tables: Mapping[str, DataFrame], wanted: Collection[tuple[str, _ColumnSet]],
+                     halves: Collection[str] = ("high",)) -> dict[tuple[str, _ColumnSet], tuple[int, bool, set[tuple[int, int]]]]:
+    """How many distinct values of each wanted column set belong to different rows, and whether any value holds a NULL.
 
-    One job measures all sets.  It shuffles a 128-bit digest of each distinct value, not the rows.
-    With one of the ``halves`` it shuffles half as much, but may count a few values too few.
+    A few pairs of such rows are named by their digests.  One job measures all sets.  It shuffles
+    digests of each distinct value, not the rows.  With one of the ``halves`` it shuffles less, but
+    different values of a large table may meet by chance.  Sets of a table without rows are left out.
     """
     numbered = list(wanted)
-    values = _values(tables, numbered)
-    if values is None:
+    if not numbered:
         return {}
-    counts = values.select("set", *halves, "has_null").distinct().groupBy("set").agg(F.count("*"), F.bool_or("has_null"))
-    return {numbered[i]: (count, has_null) for i, count, has_null in counts.collect()}
+    # Each table has a shuffle of its own, so that a task holds values of one table only.
+    parts = [_values(tables[name], sets, halves).groupBy("set", *halves, "has_null").agg(
+        F.min("row").alias("first"), F.max("row").alias("last")) for name, sets in _by_table(numbered).items()]
+    shared = F.col("first") != F.col("last")
+    pairs = [F.struct(pick(F.when(shared, F.col(one))), pick_by(other, F.when(shared, F.col(one))))
+             for one, other in (("first", "last"), ("last", "first"))
+             for pick, pick_by in ((F.min, F.min_by), (F.max, F.max_by))]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("set").agg(F.count_if(shared), F.bool_or("has_null"), F.array(*pairs))
+    return {numbered[i]: (count, has_null, {tuple(pair) for pair in found} if count else set())
+            for i, count, has_null, found in counts.collect()}
+
+
+def _common_columns(tables: Mapping[str, DataFrame], pairs: Mapping[str, set[tuple[int, int]]]) -> set[tuple[str, _ColumnSet]]:
+    """The columns in which each pair of rows, named by their digests, agrees."""
+    parts = [_digests(tables[name]).where(F.col("row").isin({row for pair in found for row in pair})).select(
+        F.lit(name).alias("table"), "row", F.array(*[f"high{i}" for i in range(len(tables[name].columns))]).alias("digests"))
+        for name, found in pairs.items() if found]
+    if not parts:
+        return set()
+    rows = {(name, row): digests for name, row, digests in reduce(DataFrame.unionByName, parts).distinct().collect()}
+    return {(name, frozenset(c for c, a, b in zip(tables[name].columns, rows[name, one], rows[name, other], strict=True) if a == b))
+            for name, found in pairs.items() for one, other in found}
+
+
+def _smallest_outside(columns: Collection[str], agreeing: Collection[_ColumnSet]) -> set[_ColumnSet]:
+    """Every smallest set of one or more ``columns`` that none of the agreeing sets contains."""
+    smallest = {frozenset([c]) for c in columns}
+    for agreed in agreeing:
+        within = {s for s in smallest if s <= agreed}
+        smallest -= within
+        smallest |= {s | {c} for s in within for c in set(columns) - agreed if not any(k <= s | {c} for k in smallest)}
+    return smallest
 
 
 def find_candidate_keys(spark: SparkSession, tables: Mapping[str, DataFrame],
@@ -136,31 +173,30 @@ def find_candidate_keys(spark: SparkSession, tables: Mapping[str, DataFrame],
     in alphabetical order by ","; ``has_null`` marks keys with a NULL in some row.  A table
     without rows has no key.
 
-    Column sets are searched by size, those of all tables together.  A set is left out if it
-    contains a key, and no set is a key if different rows are known to agree in its columns.  Such
-    rows are first sought in a slice of the values, and only the sets that are left are measured on
-    all values.  Only counts and column sets reach the driver.
+    No set is a key if different rows are known to agree in its columns.  Such rows are first
+    sought in a slice of the values.  Then only the smallest sets that no known agreement rules out
+    are measured on all values, those of all tables together.  Where one repeats, a few of its rows
+    show which other columns agree too, which rules out larger sets before they are measured.
+    Only counts, column sets and digests of a few rows reach the driver.
     """
     tables = {name: table.drop(*ignored) for name, table in tables.items()}
-    rows = {name: count for (name, _), (count, _) in _distinct_counts(
-        tables, {(name, frozenset(table.columns)) for name, table in tables.items() if table.columns}).items()}
-    level = {(name, frozenset([c])) for name in rows for c in tables[name].columns}
-    agreeing, keys = set(), []
-
-    def unsettled() -> set[tuple[str, _ColumnSet]]:
-        return {(name, columns) for name, columns in level
-                if not any(owner == name and columns <= agreed for owner, agreed in agreeing)}
-
-    while level:
-        agreeing |= _agreements(tables, unsettled())
-        # As many digests as rows prove a key, however short they are.  If a few are missing in a large
-        # table, short digests may have met by chance, so that whole ones are counted.
-        measured = _distinct_counts(tables, unsettled(), ["high"])
-        measured |= _distinct_counts(tables, {s for s, (count, _) in measured.items()
-                                              if 0 < rows[s[0]] - count <= rows[s[0]] ** 2 / 2 ** 40})
-        found = {s for s, (count, _) in measured.items() if count == rows[s[0]]}
-        keys += [(name, ",".join(sorted(columns)), measured[name, columns][1]) for name, columns in found]
-        repeated = level - found
-        level = {(name, columns | {c}) for name, columns in repeated for c in tables[name].columns if c not in columns}
-        level = {(name, columns) for name, columns in level if all((name, columns - {c}) in repeated for c in columns)}
+    tables = {name: table for name, table in tables.items() if table.columns}
+    agreeing = _agreements(tables, {(name, frozenset(some)) for name, table in tables.items()
+                                    for size in (1, 2) for some in combinations(table.columns, size)})
+    measured = {}
+    while True:
+        smallest = {(name, columns) for name, table in tables.items()
+                    for columns in _smallest_outside(table.columns, {c for owner, c in agreeing if owner == name})}
+        wanted = {s for s in smallest if s not in measured or measured[s][0]}
+        if not wanted:
+            break
+        # A set measured before is back if its digests met by chance, so that whole ones are compared.
+        found = _distinct_counts(tables, wanted - measured.keys())
+        found |= _distinct_counts(tables, wanted & measured.keys(), ("high", "low"))
+        measured |= found
+        empty = {name for name, _ in wanted - found.keys()}
+        tables = {name: table for name, table in tables.items() if name not in empty}
+        agreeing |= _common_columns(tables, {name: {pair for (owner, _), (_, _, pairs) in found.items() if owner == name
+                                                    for pair in pairs} for name in tables})
+    keys = [(name, ",".join(sorted(columns)), measured[name, columns][1]) for name, columns in smallest]
     return spark.createDataFrame(sorted(keys), "table_name string, key_columns string, has_null boolean")

@@ -110,3 +110,38 @@ def test_only_likely_keys_are_measured_on_all_values(spark, monkeypatch):
     got = {r.key_columns for r in find_candidate_keys(spark, {"t": table}).collect()}
     assert got == {"id", "pair,side"}
     assert {"pair"} not in measured and {"four"} not in measured and {"four", "pair"} not in measured
+
+
+def test_a_key_of_many_columns_needs_few_passes(spark):
+    digits = spark.range(10_000).selectExpr(*[f"id div {10 ** i} % 10 as digit{i}" for i in range(4)])
+    spark.sparkContext.setJobGroup("long-key", "search for a key of four columns")
+    try:
+        got = [tuple(r) for r in find_candidate_keys(spark, {"t": digits}).collect()]
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long-key")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == [("t", "digit0,digit1,digit2,digit3", False)]
+    assert len(jobs) <= 12
+
+
+def test_keys_with_repeated_rows_and_rare_repeats(spark):
+    """Two rows of many share a and b; identical rows, a hot value and NULLs do not hide or make a key."""
+    table = spark.range(5_000).selectExpr(
+        "if(id = 7, 8, id) as a", "if(id < 4000, null, id) as b", "if(id = 7, null, 'x') as c", "id % 3 as d")
+    table = table.unionByName(table.where("a % 2 = 0"))
+    rows = {tuple(r) for r in table.collect()}
+    expected = _expected_keys({"t": (table.columns, rows)})
+    assert {tuple(r) for r in find_candidate_keys(spark, {"t": table}).collect()} == expected
+    assert expected == {("t", "a,c", True), ("t", "a,d", False)}
+
+
+def test_digests_that_meet_by_chance_do_not_hide_a_key(spark, monkeypatch):
+    table, count = spark.range(100).selectExpr("id", "id % 7 as week"), discovery._distinct_counts
+    one, other = (r.row for r in discovery._digests(table.where("id < 2")).collect())
+
+    def meeting(tables, wanted, halves=("high",)):
+        found = count(tables, wanted, halves)
+        return found if len(halves) == 2 else {s: (1, has_null, {(one, other)}) for s, (_, has_null, _) in found.items()}
+
+    monkeypatch.setattr(discovery, "_distinct_counts", meeting)
+    assert [tuple(r) for r in find_candidate_keys(spark, {"t": table}).collect()] == [("t", "id", False)]
