@@ -227,13 +227,14 @@ def union_reports(reports: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def enforce(report: DataFrame) -> list[tuple]:
+def enforce(report: DataFrame, observed: Sequence[tuple] = ()) -> list[tuple]:
     """Raise :class:`ContractViolation` if any rule has violations; else return rows.
 
+    ``observed`` adds rules found broken while writing (see :func:`observed_failures`).
     Only the report (one row per rule) reaches the driver.
     """
     rows = [tuple(r) for r in report.collect()]
-    failures = [r for r in rows if r[3]]
+    failures = [*observed, *[r for r in rows if r[3]]]
     if failures:
         listed = "; ".join(f"{t}.{c} {rule}: {n}" for t, c, rule, n in failures)
         raise ContractViolation(f"contract violations: {listed}", failures)

@@ -307,12 +307,16 @@ TYPE_COUNTS = MapType(StringType(), LongType())
 
 def table_presence(spark: SparkSession, names: Sequence[str], database: str | None = None
                    ) -> DataFrame:
-    """Whether each catalog table exists and its row count (NULL when absent)."""
-    rows = []
+    """Whether each catalog table exists and its row count (NULL when absent).
+
+    The rows are counted when the report is read, so a report that nobody reads costs no scan.
+    """
+    report = spark.createDataFrame([], SANITY_SCHEMA)
     for name in names:
         qualified = f"{database}.{name}" if database else name
-        if spark.catalog.tableExists(qualified):
-            rows.append((name, True, spark.table(qualified).count()))
-        else:
-            rows.append((name, False, None))
-    return spark.createDataFrame(rows, SANITY_SCHEMA)
+        present = spark.catalog.tableExists(qualified)
+        rows = (spark.table(qualified).agg(F.count(F.lit(1)).alias("rows")) if present
+                else spark.range(1).select(F.lit(None).cast("long").alias("rows")))
+        report = report.unionByName(
+            rows.select(F.lit(name).alias("table_name"), F.lit(present).alias("present"), "rows"))
+    return report

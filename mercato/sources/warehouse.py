@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mercato.operators.contracts import contract_report, enforce
+from mercato.operators.contracts import contract_report, enforce, observe_rules, observed_failures
 from mercato.operators.profiling import table_presence
 from mercato.operators.star import GOLD_TABLES
 from mercato.plans.contracts import gold_contracts
@@ -106,12 +107,18 @@ def _check_external(spark: SparkSession, target: str) -> None:
         raise RuntimeError(f"{name} was not made by a warehouse load; dropping it would delete its rows")
 
 
-def _insert(df: DataFrame, name: str, target: str, buckets: int) -> None:
-    """Add rows to a Gold table; each bucket is written by one task, as one file."""
-    rows = df.select(*gold_contracts()[name].columns)
+def _insert(df: DataFrame, name: str, target: str, buckets: int) -> list[tuple]:
+    """Add rows to a Gold table; each bucket is written by one task, as one file.
+
+    The rules on single rows are checked during the write.  Returns those that are broken.
+    """
+    contract = gold_contracts()[name]
+    rows = df.select(*contract.columns)
     if name in BUCKETED:
         rows = rows.repartition(buckets, BUCKETED[name])
+    rows, observation, rules = observe_rules(rows, name, contract.rules)
     rows.write.insertInto(target.replace("`", ""))
+    return observed_failures(name, observation, rules, df.sparkSession.table(target))
 
 
 def bucket_count(spark: SparkSession, target: str) -> int:
@@ -134,8 +141,10 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], names: list[st
     def build(name: str) -> None:
         spark.sql(f"CREATE TABLE {staged[name]} ({_column_list(name)}) "
                   f"{_table_options(name, f'{root}/{name}', buckets)}")
-        _insert(tables[name], name, staged[name], buckets)
-        enforce(contract_report(spark.table(staged[name]), gold_contracts()[name]))
+        broken = _insert(tables[name], name, staged[name], buckets)
+        contract = gold_contracts()[name]
+        keys = replace(contract, rules=[rule for rule in contract.rules if rule.is_unique])
+        enforce(contract_report(spark.table(staged[name]), keys), broken)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators.contracts import ContractViolation
+from mercato.operators.star import GOLD_TABLES
 from mercato.plans import layers as L
 from mercato.plans import runs
 from mercato.session import local_path, shared_dir
@@ -92,6 +93,35 @@ def test_gold_load_modes(spark, sf0001, scratch_dir):
     assert report and not any(report.values())
 
 
+def test_report_counts_rows_when_it_is_read(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lazy_db")
+    spark.range(3).write.mode("overwrite").saveAsTable("lazy_db.dim_sellers")
+    spark.sparkContext.setJobGroup("report", "presence of the warehouse tables")
+    try:
+        report = W.load_sanity_report(spark, "lazy_db")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("report")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.table_name: (r.present, r.rows) for r in report.collect()} == {
+        name: (True, 3) if name == "dim_sellers" else (False, None) for name in GOLD_TABLES}
+    spark.sql("DROP TABLE lazy_db.dim_sellers")
+
+
+def test_load_reads_written_tables_for_their_keys_only(spark, monkeypatch):
+    """Rules on single rows are checked during the write, and a failed load still names every broken rule."""
+    read_for, report = [], W.contract_report
+    monkeypatch.setattr(W, "contract_report", lambda df, contract: read_for.extend(contract.rules) or report(df, contract))
+    schema = "seller_id string, seller_zip_code_prefix bigint, seller_city string, seller_state string"
+    good = spark.createDataFrame([("a", 1, None, None)], schema)
+    bad = spark.createDataFrame([("a", 1, "x", "y"), ("a", 2, "x", "y"), (None, 3, "x", "y")], schema)
+    for sellers, rows in ((good, 1), (good.limit(0), 0)):
+        assert _counts(W.gold_load(spark, {"dim_sellers": sellers}, "replace", "checked_db")) == {"dim_sellers": rows}
+    with pytest.raises(ContractViolation) as broken:
+        W.gold_load(spark, {"dim_sellers": bad}, "replace", "checked_db")
+    assert broken.value.failures == [("dim_sellers", "seller_id", "not_null", 1), ("dim_sellers", "seller_id", "unique", 1)]
+    assert read_for and all(rule.is_unique for rule in read_for)
+
+
 def _parquet_files(folder):
     return [f for f in os.listdir(folder) if f.endswith(".parquet")]
 
