@@ -58,7 +58,10 @@ def _upserted(current: DataFrame, incoming: DataFrame, key: list[str], path: str
     return TableChange(rows, inserted, total - inserted)
 
 
-def _replaced(current: DataFrame, new: DataFrame, key: list[str]) -> TableChange:
+def _replaced(current: DataFrame, new: DataFrame, key: list[str], path: str) -> TableChange:
+    """``new`` in place of ``current``; it is written once, to be compared and loaded from there."""
+    new.write.parquet(path)
+    new = current.sparkSession.read.parquet(path)
     inserted, total = _differing(new, current, key).agg(F.count_if("_new"), F.count("*")).first()
     return TableChange(new, inserted, total - inserted, current.join(new, key, "left_anti").count())
 
@@ -89,7 +92,7 @@ def apply_order_updates(spark: SparkSession, updates: DataFrame, database: str |
             current["fact_order_items"], lines, ["order_id", "order_item_id"], f"{work}/lines")
         if any(change.any for change in changes.values()):
             days = star.dim_date(changes["fact_orders"].rows, changes["fact_order_items"].rows)
-            changes["dim_date"] = _replaced(current["dim_date"], days, ["date_id"])
+            changes["dim_date"] = _replaced(current["dim_date"], days, ["date_id"], f"{work}/days")
         changed = {name: change.rows for name, change in changes.items() if change.any}
         if changed:
             warehouse.publish(spark, changed, [n for n in star.GOLD_TABLES if n in changed], database,

@@ -48,7 +48,7 @@ def test_repeated_feed_changes_nothing(spark, refreshed):
     assert _same_rows(spark.table("updated_db.fact_orders"), gold["fact_orders"])
 
 
-def test_moved_orders_change_lines_and_days(spark, refreshed):
+def test_moved_orders_change_lines_and_days(spark, refreshed, monkeypatch):
     """A made-up feed moves every order of one day to a day of its own and to another customer."""
     folder, _, _ = refreshed
     W.gold_load(spark, runs.star_tables(spark, folder), "replace", "moved_db")
@@ -58,7 +58,16 @@ def test_moved_orders_change_lines_and_days(spark, refreshed):
     moved = orders.where(F.to_date("order_purchase_timestamp") == F.lit(day)).withColumns({
         "order_purchase_timestamp": F.lit("2015-02-03 04:05:06").cast("timestamp_ntz"),
         "customer_id": F.lit("c" * 32), "extracted_at": F.lit("2019-01-01").cast("timestamp_ntz")})
+    calendar_files, publish = [], incremental.warehouse.publish
+
+    def recorded(spark, tables, *more):
+        calendar_files.extend(tables["dim_date"].inputFiles())
+        publish(spark, tables, *more)
+
+    monkeypatch.setattr(incremental.warehouse, "publish", recorded)
     report = {r.table_name: r for r in incremental.apply_order_updates(spark, moved, "moved_db").collect()}
+    # The new calendar is computed once, not again from the facts for each use.
+    assert calendar_files and all("/days/" in file for file in calendar_files)
     assert report["fact_orders"].updated == moved.count()
     lines = spark.table("moved_db.fact_order_items").where("purchase_date_id = 20150203 and customer_id like 'ccc%'")
     assert report["fact_order_items"].updated == lines.count() > 0
